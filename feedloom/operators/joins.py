@@ -1,0 +1,20 @@
+"""Join helpers whose broadcasts are bounded by a measured size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
+    """Broadcast ``df`` only when it has at most ``max_rows`` rows; else leave it to shuffle.
+
+    The count is one small action; callers use it for sides derived from the listing or
+    from aggregates, never for line tables.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df
+
+
+def semi_join_small(df: DataFrame, small: DataFrame, on: list[str] | str, max_rows: int) -> DataFrame:
+    """Keep rows of ``df`` whose key is in ``small``; broadcast when ``small`` is bounded."""
+    return df.join(bounded_broadcast(small, max_rows), on, "left_semi")
