@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedloom.plans import campaign
+from feedloom.plans import campaign, launch
 from feedloom.sources.tables import FeedTables
 
 
@@ -60,3 +60,59 @@ def campaign_name_lookup(spark: SparkSession, folder: str) -> DataFrame:
 def campaign_daily_report_named(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     return campaign.campaign_daily_report_named(campaign.campaign_daily_report(t), campaign.campaign_name_lookup(t))
+
+
+def launch_content_report(spark: SparkSession, folder: str) -> DataFrame:
+    return launch.launch_content_report(_tables(spark, folder))
+
+
+def launch_content_report_keep_unnamed(spark: SparkSession, folder: str) -> DataFrame:
+    return launch.launch_content_report(_tables(spark, folder), keep_unnamed=True)
+
+
+def distinct_launch_names(spark: SparkSession, folder: str) -> DataFrame:
+    return launch.distinct_launch_names(_tables(spark, folder))
+
+
+def distinct_content_rules(spark: SparkSession, folder: str) -> DataFrame:
+    return launch.distinct_content_rules(_tables(spark, folder))
+
+
+def launch_daily_report(spark: SparkSession, folder: str) -> DataFrame:
+    return launch.launch_daily_report(_tables(spark, folder))
+
+
+def unnamed_launch_report(spark: SparkSession, folder: str) -> DataFrame:
+    return launch.unnamed_launch_report(_tables(spark, folder))
+
+
+def launch_name_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return launch.launch_name_conflicts(_tables(spark, folder))
+
+
+def launch_name_history(spark: SparkSession, folder: str) -> DataFrame:
+    return launch.launch_name_history(_tables(spark, folder))
+
+
+def signature_rule_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return launch.signature_rule_coverage(_tables(spark, folder))
+
+
+def region_rule_sends(spark: SparkSession, folder: str) -> DataFrame:
+    return launch.region_rule_sends(_tables(spark, folder))
+
+
+def region_rule_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    return launch.region_rule_catalog(_tables(spark, folder))
+
+
+def launch_variant_split(spark: SparkSession, folder: str) -> DataFrame:
+    return launch.launch_variant_split(_tables(spark, folder))
+
+
+def campaign_launch_map(spark: SparkSession, folder: str) -> DataFrame:
+    return launch.campaign_launch_map(_tables(spark, folder))
+
+
+def launch_campaign_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return launch.launch_campaign_conflicts(_tables(spark, folder))
