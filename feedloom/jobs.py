@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedloom.plans import campaign, launch
+from feedloom.plans import campaign, extracts, files, launch, quality
+from feedloom.session import work_folder
+from feedloom.sources.listing import log_stray_count
 from feedloom.sources.tables import FeedTables
 
 
@@ -116,3 +118,130 @@ def campaign_launch_map(spark: SparkSession, folder: str) -> DataFrame:
 
 def launch_campaign_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return launch.launch_campaign_conflicts(_tables(spark, folder))
+
+
+def feed_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    return _manifest(spark, folder)
+
+
+def stray_path_report(spark: SparkSession, folder: str) -> DataFrame:
+    return files.stray_path_report(_tables(spark, folder))
+
+
+def anchor_days(spark: SparkSession, folder: str) -> DataFrame:
+    return files.anchor_days(_tables(spark, folder))
+
+
+def feed_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    return files.feed_catalog(_tables(spark, folder))
+
+
+def feed_day_status(spark: SparkSession, folder: str) -> DataFrame:
+    return files.feed_day_status(_tables(spark, folder))
+
+
+def feed_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
+    return files.feed_schema_drift(_tables(spark, folder))
+
+
+def feed_arrival_delay(spark: SparkSession, folder: str) -> DataFrame:
+    return files.feed_arrival_delay(_tables(spark, folder))
+
+
+def feed_daily_volume(spark: SparkSession, folder: str) -> DataFrame:
+    return files.feed_daily_volume(_tables(spark, folder))
+
+
+def sent_file_summary_numeric_ids(spark: SparkSession, folder: str) -> DataFrame:
+    return files.sent_file_summary(_tables(spark, folder), numeric_ids=True)
+
+
+def launch_name_extract(spark: SparkSession, folder: str) -> DataFrame:
+    return extracts.launch_name_extract(_tables(spark, folder))
+
+
+def content_signature_sums(spark: SparkSession, folder: str) -> DataFrame:
+    return extracts.content_signature_sums(_tables(spark, folder))
+
+
+def sent_variant_extract(spark: SparkSession, folder: str) -> DataFrame:
+    return extracts.sent_variant_extract(_tables(spark, folder))
+
+
+def launch_event_extract(spark: SparkSession, folder: str) -> DataFrame:
+    return extracts.launch_event_extract(_tables(spark, folder))
+
+
+def _manifest(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    log_stray_count(t.feed_files, t.layout)
+    return files.manifest_report(t)
+
+
+def sent_file_summary(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Summarise every sent file and write one gzip CSV per input file under ``out``.
+
+    ``out`` defaults to a new folder under the shared checkpoint root.
+    """
+    summary = files.sent_file_summary(_tables(spark, folder))
+    files.write_sent_file_summaries(summary, out or work_folder(spark, "sent-file-summary")).collect()
+    return summary
+
+
+def report_restatement(spark: SparkSession, folder: str, since: str, out: str | None = None) -> DataFrame:
+    """List report days whose input changed after ``since`` and rewrite those days of the
+    campaign report under ``out`` (a fresh computation of each day replaces its output)."""
+    from feedloom.sinks.csv import write_daily_csv
+
+    t = _tables(spark, folder)
+    changed = files.restatement_days(t, since).cache()
+    days = files.day_list(changed)
+    report = campaign.campaign_daily_report(t)
+    if days:
+        write_daily_csv(report.where(report["dt"].isin(days)), out or work_folder(spark, "campaign-report"),
+                        sort_cols=["CAMPAIGN_ID"])
+    return changed
+
+
+def null_token_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.null_token_audit(_tables(spark, folder))
+
+
+def key_format_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.key_format_audit(_tables(spark, folder))
+
+
+def duplicate_event_report(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.duplicate_event_report(_tables(spark, folder))
+
+
+def late_event_report(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.late_event_report(_tables(spark, folder))
+
+
+def orphan_events(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.orphan_events(_tables(spark, folder))
+
+
+def engagement_without_send(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.engagement_without_send(_tables(spark, folder))
+
+
+def campaign_daily_report_deduplicated(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.campaign_daily_report_deduplicated(_tables(spark, folder))
+
+
+def null_key_quarantine(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write clean and quarantined lines under ``out`` in one pass; return the quarantine."""
+    out = out or work_folder(spark, "quarantine")
+    quality.write_quarantine(_tables(spark, folder), out)
+    return spark.read.parquet(f"{out}/table=quarantine")
+
+
+def dedup_events(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write the de-duplicated event table partitioned by feed and dt; return it read back."""
+    out = out or work_folder(spark, "events-dedup")
+    events = quality.dedup_events(_tables(spark, folder))
+    events.write.mode("overwrite").partitionBy("feed", "dt").parquet(out)
+    back = spark.read.parquet(out)
+    return back.select(*events.columns)
