@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedloom.plans import campaign, extracts, files, launch, quality
+from feedloom.plans import campaign, engagement, extracts, files, launch, quality
 from feedloom.session import work_folder
 from feedloom.sources.listing import log_stray_count
 from feedloom.sources.tables import FeedTables
@@ -245,3 +245,43 @@ def dedup_events(spark: SparkSession, folder: str, out: str | None = None) -> Da
     events.write.mode("overwrite").partitionBy("feed", "dt").parquet(out)
     back = spark.read.parquet(out)
     return back.select(*events.columns)
+
+
+def recipient_send_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    return engagement.recipient_send_frequency(_tables(spark, folder))
+
+
+def recipient_engagement_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return engagement.recipient_engagement_summary(_tables(spark, folder))
+
+
+def bounce_suppression_list(spark: SparkSession, folder: str) -> DataFrame:
+    return engagement.bounce_suppression_list(_tables(spark, folder))
+
+
+def click_url_report(spark: SparkSession, folder: str) -> DataFrame:
+    return engagement.click_url_report(_tables(spark, folder))
+
+
+def conversion_lag(spark: SparkSession, folder: str) -> DataFrame:
+    return engagement.conversion_lag(_tables(spark, folder))
+
+
+def approx_conversion_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return engagement.approx_conversion_lag_quantiles(_tables(spark, folder))
+
+
+def top_launches_by_clicks(spark: SparkSession, folder: str) -> DataFrame:
+    return engagement.top_launches_by_clicks(_tables(spark, folder))
+
+
+def launch_lifetime_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    return engagement.launch_lifetime_funnel(_tables(spark, folder))
+
+
+def launch_response_curve(spark: SparkSession, folder: str) -> DataFrame:
+    return engagement.launch_response_curve(_tables(spark, folder))
+
+
+def send_hour_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return engagement.send_hour_profile(_tables(spark, folder))
