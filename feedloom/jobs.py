@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedloom.plans import campaign, engagement, extracts, files, launch, quality
+from feedloom.operators.upsert import VersionedTable
+from feedloom.plans import campaign, dimensions, engagement, extracts, files, incremental, launch, quality
 from feedloom.session import work_folder
 from feedloom.sources.listing import log_stray_count
 from feedloom.sources.tables import FeedTables
@@ -285,3 +286,49 @@ def launch_response_curve(spark: SparkSession, folder: str) -> DataFrame:
 
 def send_hour_profile(spark: SparkSession, folder: str) -> DataFrame:
     return engagement.send_hour_profile(_tables(spark, folder))
+
+
+def campaign_daily_report_incremental(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write the campaign report's unfinished days under ``out``; return the whole output."""
+    return incremental.campaign_daily_report_incremental(_tables(spark, folder), out or work_folder(spark, "campaign-report"))
+
+
+def launch_content_report_incremental(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write the launch report's unfinished days under ``out``; return the whole output."""
+    return incremental.launch_content_report_incremental(_tables(spark, folder), out or work_folder(spark, "launch-report"))
+
+
+def publish_daily_reports(spark: SparkSession, folder: str, dest: str | None = None) -> DataFrame:
+    """Publish each day's campaign report under ``dest/YYYY/MM/DD/``; return what was published."""
+    return incremental.publish_daily_reports(_tables(spark, folder), dest or work_folder(spark, "published"))
+
+
+def launch_dimension_upsert(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Merge all launch_state days into the launch table at ``table``; return the table."""
+    t = _tables(spark, folder)
+    return dimensions.merge_launch_days(VersionedTable(spark, table or work_folder(spark, "launches")), t)
+
+
+def content_rule_upsert(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Merge all dynamic_content days into the current rules table at ``table``; return it."""
+    t = _tables(spark, folder)
+    return dimensions.merge_content_days(VersionedTable(spark, table or work_folder(spark, "content-rules")), t)
+
+
+def distinct_launch_names_written(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write each day's launch dimension as CSV with header under ``out``; return it."""
+    from feedloom.sinks.csv import write_daily_csv
+
+    dim = launch.distinct_launch_names(_tables(spark, folder))
+    write_daily_csv(dim, out or work_folder(spark, "launch-dimension"), sort_cols=["LAUNCH_ID", "CAMPAIGN_NAME"])
+    return dim
+
+
+def distinct_content_rules_written(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write each day's content dimension as CSV with header under ``out``; return it."""
+    from feedloom.sinks.csv import write_daily_csv
+
+    dim = launch.distinct_content_rules(_tables(spark, folder))
+    write_daily_csv(dim, out or work_folder(spark, "content-dimension"),
+                    sort_cols=["LAUNCH_ID", "SIGNATURE_ID", "REGION_NAME", "RULE_NAME"])
+    return dim
