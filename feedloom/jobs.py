@@ -332,3 +332,33 @@ def distinct_content_rules_written(spark: SparkSession, folder: str, out: str |
     write_daily_csv(dim, out or work_folder(spark, "content-dimension"),
                     sort_cols=["LAUNCH_ID", "SIGNATURE_ID", "REGION_NAME", "RULE_NAME"])
     return dim
+
+
+def streaming_campaign_counts(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    from feedloom.streaming import jobs as streaming
+
+    return streaming.campaign_counts(spark, folder, out or work_folder(spark, "stream-campaign-counts"))
+
+
+def streaming_hourly_feed_counts(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    from feedloom.streaming import jobs as streaming
+
+    return streaming.hourly_feed_counts(spark, folder, out or work_folder(spark, "stream-hourly-counts"))
+
+
+def streaming_feed_arrivals(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    from feedloom.streaming import jobs as streaming
+
+    return streaming.feed_arrivals(spark, folder, out or work_folder(spark, "stream-arrivals"))
+
+
+def streaming_suppression_upsert(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    from feedloom.streaming import jobs as streaming
+
+    return streaming.suppression_upsert(spark, folder, out or work_folder(spark, "stream-suppression"))
+
+
+def streaming_event_dedup(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    from feedloom.streaming import jobs as streaming
+
+    return streaming.event_dedup(spark, folder, out or work_folder(spark, "stream-dedup"))
