@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedloom.operators.upsert import VersionedTable
-from feedloom.plans import campaign, dimensions, engagement, extracts, files, incremental, launch, quality
+from feedloom.plans import campaign, dimensions, engagement, estimates, extracts, files, incremental, launch, quality
 from feedloom.session import work_folder
 from feedloom.sources.listing import log_stray_count
 from feedloom.sources.tables import FeedTables
@@ -362,3 +362,23 @@ def streaming_event_dedup(spark: SparkSession, folder: str, out: str | None = No
     from feedloom.streaming import jobs as streaming
 
     return streaming.event_dedup(spark, folder, out or work_folder(spark, "stream-dedup"))
+
+
+def approx_distinct_recipients_by_launch(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.approx_distinct_recipients_by_launch(_tables(spark, folder))
+
+
+def approx_top_campaigns(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.approx_top_campaigns(_tables(spark, folder))
+
+
+def approx_campaign_daily_report(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.approx_campaign_daily_report(_tables(spark, folder))
+
+
+def campaign_identity_components(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.campaign_identity_components(_tables(spark, folder))
+
+
+def feed_volume_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.feed_volume_anomalies(_tables(spark, folder))

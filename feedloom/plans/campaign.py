@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedloom.functions.ids import clean, is_present
-from feedloom.functions.paths import day_of
 from feedloom.operators.counting import null_sum, wide_counts
 from feedloom.operators.joins import bounded_broadcast
 from feedloom.plans import sql_parts as S
@@ -120,10 +119,10 @@ def top_campaigns_per_day(report: DataFrame, k: int = 10) -> DataFrame:
 
 def campaign_name_lookup(t: FeedTables) -> DataFrame:
     """Per campaign id: the name on its latest launch_state line, all names and launches."""
-    ls = t.launch_states
+    ls = t.tag(t.launch_states.select("source_file", "line_no", "LAUNCH_ID", "CAMPAIGN_ID", "CAMPAIGN_NAME"))
     lines = ls.where(is_present("CAMPAIGN_ID") & is_present("CAMPAIGN_NAME")).select(
         "CAMPAIGN_ID", "CAMPAIGN_NAME", clean("LAUNCH_ID").alias("LAUNCH_ID"),
-        F.struct(day_of("source_file", t.layout).alias("dt"), "source_file", "line_no").alias("_ord"))
+        F.struct("dt", "source_file", "line_no").alias("_ord"))
     return lines.groupBy("CAMPAIGN_ID").agg(
         F.max_by("CAMPAIGN_NAME", "_ord").alias("latest_name"),
         F.array_sort(F.collect_set("CAMPAIGN_NAME")).alias("names"),

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedloom.functions.ids import clean, is_present
-from feedloom.functions.paths import with_feed_day
 from feedloom.operators.upsert import VersionedTable
 from feedloom.plans import engagement
 from feedloom.plans import sql_parts as S
@@ -22,8 +21,8 @@ _LAUNCH_STATE = ["LAUNCH_ID", "named_ord", "named_val", "any_ord", "any_val", "f
 
 def launch_state_rows(t: FeedTables) -> DataFrame:
     """launch_state lines in the merge shape: ordering keys and values per line."""
-    ls = with_feed_day(t.launch_states.select("source_file", "line_no", "LAUNCH_ID", "CAMPAIGN_ID", "CAMPAIGN_NAME",
-                                              "LAUNCH_STATUS"), layout=t.layout)
+    ls = t.tag(t.launch_states.select("source_file", "line_no", "LAUNCH_ID", "CAMPAIGN_ID", "CAMPAIGN_NAME",
+                                              "LAUNCH_STATUS"))
     ls = ls.where(F.col("dt").isNotNull() & is_present("LAUNCH_ID"))
     ordkey = F.struct("dt", "source_file", "line_no")
     val = F.struct(clean("CAMPAIGN_ID").alias("CAMPAIGN_ID"), clean("CAMPAIGN_NAME").alias("CAMPAIGN_NAME"),
@@ -67,7 +66,7 @@ _RULE_COLS = ["LAUNCH_ID", "SIGNATURE_ID", "REGION_NAME", "RULE_NAME"]
 
 def content_rule_rows(t: FeedTables) -> DataFrame:
     """Distinct cleaned content rule lines per day, as ``as_of_dt`` rows."""
-    cr = with_feed_day(t.content_rules.select("source_file", *_RULE_COLS), layout=t.layout).where(F.col("dt").isNotNull())
+    cr = t.tag(t.content_rules.select("source_file", *_RULE_COLS)).where(F.col("dt").isNotNull())
     return cr.select(*[clean(c).alias(c) for c in _RULE_COLS], F.col("dt").alias("as_of_dt")).distinct()
 
 

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.functions.ids import clean, is_present, or_sentinel, strict_integer
-from feedloom.functions.paths import with_feed_day
 from feedloom.plans import sql_parts as S
 from feedloom.sources.tables import FeedTables
 
@@ -25,7 +24,7 @@ def launch_name_extract(t: FeedTables) -> DataFrame:
     File order is (source file key, line number). Missing names are skipped; a launch
     whose names are all missing gets NULL. The group is one launch's lines of one day.
     """
-    ls = with_feed_day(t.launch_states.select("source_file", "line_no", "LAUNCH_ID", "CAMPAIGN_NAME"), layout=t.layout)
+    ls = t.tag(t.launch_states.select("source_file", "line_no", "LAUNCH_ID", "CAMPAIGN_NAME"))
     ls = ls.where(F.col("dt").isNotNull() & is_present("LAUNCH_ID"))
     item = F.when(is_present("CAMPAIGN_NAME"), F.struct("source_file", "line_no", "CAMPAIGN_NAME"))
     g = ls.groupBy("dt", "LAUNCH_ID").agg(F.array_sort(F.collect_list(item)).alias("_items"))
@@ -35,8 +34,7 @@ def launch_name_extract(t: FeedTables) -> DataFrame:
 
 def content_signature_sums(t: FeedTables) -> DataFrame:
     """Per day, launch, region and rule: the sum of the integer signature ids, repeats included."""
-    cr = with_feed_day(t.content_rules.select("source_file", "LAUNCH_ID", "SIGNATURE_ID", "REGION_NAME", "RULE_NAME"),
-                       layout=t.layout)
+    cr = t.tag(t.content_rules.select("source_file", "LAUNCH_ID", "SIGNATURE_ID", "REGION_NAME", "RULE_NAME"))
     cr = cr.where(F.col("dt").isNotNull() & is_present("LAUNCH_ID") & is_present("REGION_NAME") & is_present("RULE_NAME"))
     sig = strict_integer(clean("SIGNATURE_ID"), "SIGNATURE_ID")
     return cr.groupBy("dt", "LAUNCH_ID", "REGION_NAME", "RULE_NAME").agg(F.sum(sig).cast("decimal(38,0)").alias("SIGNATURE_ID"))

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedloom.functions.ids import clean, is_present, or_sentinel
-from feedloom.functions.paths import with_feed_day
 from feedloom.operators.counting import wide_counts
 from feedloom.plans import sql_parts as S
 from feedloom.sources.listing import feed_manifest, listing_facts
@@ -27,7 +26,7 @@ def _facts_and_days(t: FeedTables):
 
 def distinct_launch_names(t: FeedTables) -> DataFrame:
     """Per day, the distinct (launch, campaign name) pairs; null tokens read as NULL."""
-    ls = with_feed_day(t.launch_states.select("source_file", "LAUNCH_ID", "CAMPAIGN_NAME"), layout=t.layout)
+    ls = t.tag(t.launch_states.select("source_file", "LAUNCH_ID", "CAMPAIGN_NAME"))
     return (ls.where(F.col("dt").isNotNull())
             .select("dt", clean("LAUNCH_ID").alias("LAUNCH_ID"), clean("CAMPAIGN_NAME").alias("CAMPAIGN_NAME"))
             .distinct())
@@ -35,8 +34,7 @@ def distinct_launch_names(t: FeedTables) -> DataFrame:
 
 def distinct_content_rules(t: FeedTables) -> DataFrame:
     """Per day, the distinct content rule lines; null tokens (RULE_NAME 'NULL' too) read as NULL."""
-    cr = with_feed_day(t.content_rules.select("source_file", "LAUNCH_ID", "SIGNATURE_ID", "REGION_NAME", "RULE_NAME"),
-                       layout=t.layout)
+    cr = t.tag(t.content_rules.select("source_file", "LAUNCH_ID", "SIGNATURE_ID", "REGION_NAME", "RULE_NAME"))
     cols = ["LAUNCH_ID", "SIGNATURE_ID", "REGION_NAME", "RULE_NAME"]
     return cr.where(F.col("dt").isNotNull()).select("dt", *[clean(c).alias(c) for c in cols]).distinct()
 
@@ -101,7 +99,7 @@ def unnamed_launch_report(t: FeedTables) -> DataFrame:
 
 
 def _named_lines(t: FeedTables) -> DataFrame:
-    ls = with_feed_day(t.launch_states.select("source_file", "LAUNCH_ID", "CAMPAIGN_NAME"), layout=t.layout)
+    ls = t.tag(t.launch_states.select("source_file", "LAUNCH_ID", "CAMPAIGN_NAME"))
     return ls.where(F.col("dt").isNotNull() & is_present("CAMPAIGN_NAME")).select("dt", "LAUNCH_ID", "CAMPAIGN_NAME")
 
 
@@ -156,8 +154,7 @@ def region_rule_sends(t: FeedTables) -> DataFrame:
 
 def region_rule_catalog(t: FeedTables) -> DataFrame:
     """Per region and rule in use: launches, signatures and the span of days."""
-    cr = with_feed_day(t.content_rules.select("source_file", "LAUNCH_ID", "SIGNATURE_ID", "REGION_NAME", "RULE_NAME"),
-                       layout=t.layout)
+    cr = t.tag(t.content_rules.select("source_file", "LAUNCH_ID", "SIGNATURE_ID", "REGION_NAME", "RULE_NAME"))
     cr = cr.where(F.col("dt").isNotNull() & is_present("REGION_NAME") & is_present("RULE_NAME"))
     return cr.groupBy("REGION_NAME", "RULE_NAME").agg(
         F.count_distinct(clean("LAUNCH_ID")).alias("launches"),

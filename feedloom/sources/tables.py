@@ -9,13 +9,13 @@ tables straight from gzip CSV files.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.config import DEFAULT_LAYOUT, FeedLayout
-from feedloom.functions.paths import with_feed_day
+from feedloom.functions.paths import day_of, feed_of, with_feed_day
 
 TABLE_NAMES = ("sends", "engagements", "launch_states", "content_rules", "feed_files")
 
@@ -30,6 +30,7 @@ class FeedTables:
     content_rules: DataFrame
     feed_files: DataFrame
     layout: FeedLayout = DEFAULT_LAYOUT
+    _file_map: list = field(default_factory=list, repr=False)
 
     @classmethod
     def parquet(cls, spark: SparkSession, folder: str, layout: FeedLayout = DEFAULT_LAYOUT) -> "FeedTables":
@@ -42,6 +43,37 @@ class FeedTables:
     def spark(self) -> SparkSession:
         return self.sends.sparkSession
 
+    def file_map(self) -> DataFrame | None:
+        """Feed and day of every listed file key, parsed once per file, ready to broadcast.
+
+        The listing has one row per file (about a dozen per day), not per line, so it is
+        broadcast after checking its size; beyond ``layout.broadcast_max_rows`` files this
+        returns None and keys are parsed on each line instead.
+        """
+        if not self._file_map:
+            listing = self.feed_files.select(F.col("path").alias("source_file")).distinct()
+            if listing.count() > self.layout.broadcast_max_rows:
+                self._file_map.append(None)
+            else:
+                p = F.col("source_file")
+                self._file_map.append(F.broadcast(listing.select(
+                    "source_file", feed_of(p, self.layout).alias("_feed"), day_of(p, self.layout).alias("_dt"),
+                    F.lit(True).alias("_listed"))))
+        return self._file_map[0]
+
+    def tag(self, df: DataFrame) -> DataFrame:
+        """Add ``feed`` and ``dt`` from ``source_file``: a hash lookup in the broadcast file map,
+        with the path parsed on the line only for keys missing from the listing."""
+        fm = self.file_map()
+        if fm is None:
+            return with_feed_day(df, layout=self.layout)
+        p = F.col("source_file")
+        missing = F.col("_listed").isNull()
+        return (df.join(fm, "source_file", "left")
+                .withColumn("feed", F.when(missing, feed_of(p, self.layout)).otherwise(F.col("_feed")))
+                .withColumn("dt", F.when(missing, day_of(p, self.layout)).otherwise(F.col("_dt")))
+                .drop("_feed", "_dt", "_listed"))
+
     def line_tables(self) -> list[DataFrame]:
         """The four line tables (listing excluded)."""
         return [self.sends, self.engagements, self.launch_states, self.content_rules]
@@ -63,16 +95,16 @@ class FeedTables:
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
-        return with_feed_day(out, layout=self.layout)
+        return self.tag(out)
 
     def sent_lines(self, *columns: str) -> DataFrame:
         """Lines of the anchor feed with feed and dt (stray keys left out)."""
-        df = with_feed_day(self.sends.select("source_file", *columns), layout=self.layout)
+        df = self.tag(self.sends.select("source_file", *columns))
         return df.where(F.col("feed") == self.layout.anchor)
 
     def event_lines(self, *columns: str, feeds: list[str] | None = None) -> DataFrame:
         """Lines of the event feeds with feed and dt; optionally only the given feeds."""
-        df = with_feed_day(self.engagements.select("source_file", *columns), layout=self.layout)
+        df = self.tag(self.engagements.select("source_file", *columns))
         df = df.where(F.col("feed").isNotNull())
         if feeds is not None:
             df = df.where(F.col("feed").isin(feeds))
