@@ -256,8 +256,10 @@ def recipient_engagement_summary(spark: SparkSession, folder: str) -> DataFrame:
     return engagement.recipient_engagement_summary(_tables(spark, folder))
 
 
-def bounce_suppression_list(spark: SparkSession, folder: str) -> DataFrame:
-    return engagement.bounce_suppression_list(_tables(spark, folder))
+def bounce_suppression_list(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Merge every day's bounces into the per-recipient, per-day table at ``out`` (a day is
+    replaced whole, so merging it twice changes nothing); return the suppression list."""
+    return dimensions.merge_bounce_days(_tables(spark, folder), out or work_folder(spark, "bounces"))
 
 
 def click_url_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -382,3 +384,17 @@ def campaign_identity_components(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_volume_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     return estimates.feed_volume_anomalies(_tables(spark, folder))
+
+
+def write_campaign_daily_report(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Write the campaign report as one gzip CSV per day under ``out``, replacing those days.
+
+    The per-day feed status is computed first and returned; the write runs only after it.
+    """
+    from feedloom.sinks.csv import write_daily_csv
+
+    t = _tables(spark, folder)
+    status = files.feed_day_status(t).cache()
+    status.count()
+    write_daily_csv(campaign.campaign_daily_report(t), out, sort_cols=["CAMPAIGN_ID"])
+    return status

@@ -9,7 +9,8 @@ from feedloom.config import DEFAULT_LAYOUT, FeedLayout
 from feedloom.functions.ids import clean, is_present
 from feedloom.functions.paths import day_of, feed_of, with_feed_day
 from feedloom.plans import engagement
-from feedloom.plans.quality import EVENT_COLUMNS
+from feedloom.plans import sql_parts as S
+from feedloom.plans.quality import DEDUP_EVENTS_SQL, EVENT_COLUMNS
 from feedloom.session import checkpoint_root
 from feedloom.streaming.io import partition_upsert, run_available, stream_table
 
@@ -124,3 +125,23 @@ def event_dedup(spark: SparkSession, folder: str, out: str, within: str = "6 day
     run_available(distinct.writeStream.outputMode("append").format("parquet").option("path", f"{out}/table"),
                   f"{out}/checkpoint")
     return spark.read.parquet(f"{out}/table")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# What each stream's results table holds once every line has arrived, as a batch query.
+
+STREAMING_CAMPAIGN_COUNTS_SQL = f"""WITH {S.lines_cte('l', ['CAMPAIGN_ID'], tables=('sends', 'engagements', 'launch_states'))}
+SELECT dt, feed, CAMPAIGN_ID, count(*) AS lines FROM l
+WHERE feed IS NOT NULL AND feed NOT IN ('customer', 'program', 'program_state') AND {S.present('CAMPAIGN_ID')} GROUP BY ALL"""
+
+STREAMING_HOURLY_FEED_COUNTS_SQL = f"""WITH {S.lines_cte('l', ['LAUNCH_ID', TS], tables=('sends', 'engagements'))}
+SELECT feed, date_trunc('hour', {TS}) AS window_start, count(*) AS lines, count(DISTINCT {S.clean('LAUNCH_ID')}) AS launches
+FROM l WHERE feed IS NOT NULL AND {TS} IS NOT NULL GROUP BY ALL"""
+
+STREAMING_FEED_ARRIVALS_SQL = f"""WITH {S.MANIFEST_CTE}
+SELECT feed, dt, count(*) AS files, CAST(sum(size_bytes) AS BIGINT) AS bytes, count(*) FILTER (WHERE size_bytes > 0) AS nonempty_files,
+  max(modified_at) AS last_arrival FROM manifest GROUP BY ALL"""
+
+STREAMING_SUPPRESSION_UPSERT_SQL = engagement.BOUNCE_SUPPRESSION_LIST_SQL
+
+STREAMING_EVENT_DEDUP_SQL = f"""SELECT feed, {", ".join(EVENT_COLUMNS)} FROM ({DEDUP_EVENTS_SQL})"""
