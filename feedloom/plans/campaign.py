@@ -46,7 +46,7 @@ def campaign_daily_report(t: FeedTables, first_file_only: bool = False) -> DataF
         first_paths = first.select(F.col("path").alias("source_file"))
         lines = lines.join(bounded_broadcast(first_paths, layout.broadcast_max_rows), "source_file", "left_semi")
     else:
-        facts = listing_facts(manifest, layout)
+        facts = t.facts()
     feeds = [layout.anchor] + layout.counted_feeds(facts.feeds)
     days = F.broadcast(facts.report_days_df(t.spark))
     lines = lines.join(days, "dt", "left_semi")

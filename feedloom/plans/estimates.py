@@ -10,7 +10,6 @@ from feedloom.functions.ids import is_present
 from feedloom.operators.graph import components
 from feedloom.operators.sketches import heavy_hitters, hll_estimate
 from feedloom.plans import files
-from feedloom.sources.listing import feed_manifest, listing_facts
 from feedloom.sources.tables import FeedTables
 
 
@@ -51,8 +50,7 @@ def approx_campaign_daily_report(t: FeedTables, fraction: float = 1.0, seed: int
     sample cannot estimate within a tight relative bound, so the default reads every line.
     """
     lay = t.layout
-    facts = listing_facts(feed_manifest(t.feed_files, lay), lay)
-    days = F.broadcast(facts.report_days_df(t.spark))
+    days = t.report_days()
     lines = (t.lines("CAMPAIGN_ID", tables=[t.sends, t.engagements])
              .where(F.col("feed").isin(lay.anchor, "open") & is_present("CAMPAIGN_ID"))
              .join(days, "dt", "left_semi"))

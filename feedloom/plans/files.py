@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from feedloom.functions.ids import is_present, strict_integer
 from feedloom.plans import sql_parts as S
-from feedloom.sources.listing import feed_manifest, listing_facts, stray_paths
+from feedloom.sources.listing import feed_manifest, stray_paths
 from feedloom.sources.tables import FeedTables
 
 
@@ -64,7 +64,7 @@ def feed_day_status(t: FeedTables, key: str = "CAMPAIGN_ID") -> DataFrame:
     """
     lay = t.layout
     m = feed_manifest(t.feed_files, lay)
-    facts = listing_facts(m, lay)
+    facts = t.facts()
     feeds = [f for f in facts.feeds if lay.role(f) != "skipped"]
     grid = t.spark.createDataFrame([(d, f) for d in facts.report_days for f in feeds], "dt date, feed string")
     per_file = m.join(lines_per_file(t), "path", "left").withColumn("lines", F.coalesce("lines", F.lit(0)))

@@ -13,15 +13,13 @@ from pyspark.sql import functions as F
 from feedloom.functions.ids import clean, is_present, or_sentinel
 from feedloom.operators.counting import wide_counts
 from feedloom.plans import sql_parts as S
-from feedloom.sources.listing import feed_manifest, listing_facts
 from feedloom.sources.tables import FeedTables
 
 SIG = "DYNAMIC_CONTENT_SIGNATURE_ID"
 
 
 def _facts_and_days(t: FeedTables):
-    facts = listing_facts(feed_manifest(t.feed_files, t.layout), t.layout)
-    return facts, F.broadcast(facts.report_days_df(t.spark))
+    return t.facts(), t.report_days()
 
 
 def distinct_launch_names(t: FeedTables) -> DataFrame:

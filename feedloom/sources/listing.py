@@ -71,10 +71,11 @@ def list_landing(spark: SparkSession, root: str, glob: str = "*.csv.gz") -> Data
 
 @dataclass
 class ListingFacts:
-    """Plan-shaping facts of a listing: the feeds present and the report days."""
+    """Plan-shaping facts of a listing: the feeds present, the report days and its size."""
 
     feeds: list[str]
     report_days: list[date]
+    paths: int = 0
 
     def report_days_df(self, spark: SparkSession) -> DataFrame:
         """The report days as a one-column local DataFrame (one row per calendar day)."""
@@ -82,18 +83,24 @@ class ListingFacts:
 
 
 def listing_facts(manifest: DataFrame, layout: FeedLayout = DEFAULT_LAYOUT,
-                  anchor_files: DataFrame | None = None) -> ListingFacts:
-    """Feeds present and report days (days with a non-empty anchor file), in one action.
+                  anchor_files: DataFrame | None = None, listing: DataFrame | None = None) -> ListingFacts:
+    """Feeds present, report days (days with a non-empty anchor file) and, when ``listing``
+    is given, its number of paths, in one action.
 
     ``anchor_files`` narrows the anchor files that make a day (for first-file runs).
     The result has one row per feed, so it stays small however many files there are.
     """
     anchors = (anchor_files if anchor_files is not None else manifest.where(F.col("feed") == layout.anchor))
-    days = anchors.where(F.col("size_bytes") > 0).select(F.lit(layout.anchor).alias("feed"), "dt")
-    rows = (manifest.select("feed", F.lit(None).cast("date").alias("dt"))
-            .unionByName(days)
-            .groupBy("feed").agg(F.array_sort(F.collect_set("dt")).alias("days"))
+    days = anchors.where(F.col("size_bytes") > 0).select(F.lit(layout.anchor).alias("feed"), "dt",
+                                                         F.lit(0).alias("n"))
+    parts = manifest.select("feed", F.lit(None).cast("date").alias("dt"), F.lit(0).alias("n")).unionByName(days)
+    if listing is not None:
+        parts = parts.unionByName(listing.select(F.lit(None).cast("string").alias("feed"),
+                                                 F.lit(None).cast("date").alias("dt"), F.lit(1).alias("n")))
+    rows = (parts.groupBy("feed")
+            .agg(F.array_sort(F.collect_set("dt")).alias("days"), F.sum("n").alias("n"))
             .collect())
-    feeds = sorted(r["feed"] for r in rows)
+    feeds = sorted(r["feed"] for r in rows if r["feed"] is not None)
     report_days = next((list(r["days"]) for r in rows if r["feed"] == layout.anchor), [])
-    return ListingFacts(feeds=feeds, report_days=report_days)
+    paths = sum(int(r["n"] or 0) for r in rows)
+    return ListingFacts(feeds=feeds, report_days=report_days, paths=paths)

@@ -31,6 +31,7 @@ class FeedTables:
     feed_files: DataFrame
     layout: FeedLayout = DEFAULT_LAYOUT
     _file_map: list = field(default_factory=list, repr=False)
+    _facts: list = field(default_factory=list, repr=False)
 
     @classmethod
     def parquet(cls, spark: SparkSession, folder: str, layout: FeedLayout = DEFAULT_LAYOUT) -> "FeedTables":
@@ -43,6 +44,19 @@ class FeedTables:
     def spark(self) -> SparkSession:
         return self.sends.sparkSession
 
+    def facts(self):
+        """Feeds, report days and number of listed paths, gathered once in one small action."""
+        if not self._facts:
+            from feedloom.sources.listing import feed_manifest, listing_facts
+
+            self._facts.append(listing_facts(feed_manifest(self.feed_files, self.layout), self.layout,
+                                             listing=self.feed_files))
+        return self._facts[0]
+
+    def report_days(self) -> DataFrame:
+        """Report days as a broadcast local relation (bounded by calendar days)."""
+        return F.broadcast(self.facts().report_days_df(self.spark))
+
     def file_map(self) -> DataFrame | None:
         """Feed and day of every listed file key, parsed once per file, ready to broadcast.
 
@@ -52,7 +66,7 @@ class FeedTables:
         """
         if not self._file_map:
             listing = self.feed_files.select(F.col("path").alias("source_file")).distinct()
-            if listing.count() > self.layout.broadcast_max_rows:
+            if self.facts().paths > self.layout.broadcast_max_rows:
                 self._file_map.append(None)
             else:
                 p = F.col("source_file")
