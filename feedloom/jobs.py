@@ -243,7 +243,8 @@ def dedup_events(spark: SparkSession, folder: str, out: str | None = None) -> Da
     """Write the de-duplicated event table partitioned by feed and dt; return it read back."""
     out = out or work_folder(spark, "events-dedup")
     events = quality.dedup_events(_tables(spark, folder))
-    events.write.mode("overwrite").partitionBy("feed", "dt").parquet(out)
+    # rebalance: AQE sizes the write tasks, splitting a hot feed-day and merging small ones
+    events.hint("rebalance", "feed", "dt").write.mode("overwrite").partitionBy("feed", "dt").parquet(out)
     back = spark.read.parquet(out)
     return back.select(*events.columns)
 

@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 
 from feedloom.functions.ids import clean, is_present
 from feedloom.operators.counting import null_sum, wide_counts
-from feedloom.operators.joins import bounded_broadcast
 from feedloom.plans import sql_parts as S
-from feedloom.sources.listing import feed_manifest, listing_facts
+from feedloom.sources.listing import ListingFacts, feed_manifest
 from feedloom.sources.tables import FeedTables
 
 KEYS = ["dt", "CAMPAIGN_ID"]
@@ -37,22 +36,27 @@ def campaign_daily_report(t: FeedTables, first_file_only: bool = False) -> DataF
     whose first sent file is empty has no rows.
     """
     layout = t.layout
-    manifest = feed_manifest(t.feed_files, layout)
     lines = t.lines("CAMPAIGN_ID").where(is_present("CAMPAIGN_ID"))
+    facts = t.facts()
     if first_file_only:
-        first = (manifest.groupBy("feed", "dt").agg(F.min("path").alias("path"))
-                 .join(manifest.select("path", "size_bytes"), "path"))
-        facts = listing_facts(manifest, layout, anchor_files=first.where(F.col("feed") == layout.anchor))
-        first_paths = first.select(F.col("path").alias("source_file"))
-        lines = lines.join(bounded_broadcast(first_paths, layout.broadcast_max_rows), "source_file", "left_semi")
-    else:
-        facts = t.facts()
+        first = first_files(t)
+        days = [r["dt"] for r in first if r["feed"] == layout.anchor and r["size_bytes"] > 0]
+        facts = ListingFacts(feeds=facts.feeds, report_days=sorted(days), paths=facts.paths)
+        first_paths = t.spark.createDataFrame([(r["path"],) for r in first], "source_file string")
+        lines = lines.join(F.broadcast(first_paths), "source_file", "left_semi")
     feeds = [layout.anchor] + layout.counted_feeds(facts.feeds)
     days = F.broadcast(facts.report_days_df(t.spark))
     lines = lines.join(days, "dt", "left_semi")
     return wide_counts(lines, KEYS, feeds)
 
 
+def first_files(t: FeedTables) -> list:
+    """The smallest valid key of each feed and day, with its size (one row per feed-day)."""
+    m = feed_manifest(t.feed_files, t.layout)
+    return (m.groupBy("feed", "dt").agg(F.min(F.struct("path", "size_bytes")).alias("f"))
+            .select("feed", "dt", "f.path", "f.size_bytes").collect())
+
+
 def campaign_daily_rates(report: DataFrame) -> DataFrame:
     """Same-day open, click, convert and bounce lines as shares of the day's sends."""
     r = _ensure(report, ["open", "click", "convert", "bounce"]).where(F.col("sent").isNotNull())

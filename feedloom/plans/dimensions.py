@@ -95,7 +95,7 @@ def merge_bounce_days(t: FeedTables, out: str, days: list | None = None) -> Data
     rows = engagement.bounce_days(t)
     if days is not None:
         rows = rows.where(F.col("dt").isin(days))
-    (rows.repartition("dt").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (rows.hint("rebalance", "dt").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("dt").parquet(out))
     return engagement.suppression_list(t.spark.read.parquet(out))
 
