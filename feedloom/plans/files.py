@@ -56,11 +56,13 @@ def _has_column(header: F.Column, name: str) -> F.Column:
     return F.coalesce(F.array_contains(F.split(header, ","), name), F.lit(False))
 
 
-def feed_day_status(t: FeedTables, key: str = "CAMPAIGN_ID") -> DataFrame:
-    """Per report day and reported feed: ok, missing, missing_column or empty, with files and lines.
+def feed_day_status(t: FeedTables, key: str = "CAMPAIGN_ID", probe: DataFrame | None = None) -> DataFrame:
+    """Per report day and reported feed: ok, missing, missing_column, empty or corrupt,
+    with files and lines.
 
-    'corrupt' is given by :func:`feedloom.sources.csv_feeds.probe_files` for unreadable files,
-    which a listing alone cannot reveal.
+    'corrupt' needs the file probe of :func:`feedloom.sources.csv_feeds.read_feed_tables`,
+    since a listing alone cannot tell whether a file is readable; a feed-day with an
+    unreadable file is blanked whole, so it is reported corrupt first.
     """
     lay = t.layout
     m = feed_manifest(t.feed_files, lay)
@@ -68,6 +70,10 @@ def feed_day_status(t: FeedTables, key: str = "CAMPAIGN_ID") -> DataFrame:
     feeds = [f for f in facts.feeds if lay.role(f) != "skipped"]
     grid = t.spark.createDataFrame([(d, f) for d in facts.report_days for f in feeds], "dt date, feed string")
     per_file = m.join(lines_per_file(t), "path", "left").withColumn("lines", F.coalesce("lines", F.lit(0)))
+    if probe is not None:
+        per_file = per_file.join(probe.select("path", (F.col("status") == "corrupt").alias("_bad")), "path", "left")
+    else:
+        per_file = per_file.withColumn("_bad", F.lit(False))
     nonempty = F.col("size_bytes") > 0
     with_key = nonempty & _has_column(F.col("header"), key)
     stats = per_file.groupBy("dt", "feed").agg(
@@ -75,9 +81,11 @@ def feed_day_status(t: FeedTables, key: str = "CAMPAIGN_ID") -> DataFrame:
         F.count(F.when(nonempty, 1)).alias("nonempty"),
         F.count(F.when(with_key, 1)).alias("with_key"),
         F.sum(F.when(with_key, F.col("lines")).otherwise(0)).alias("key_lines"),
-        F.sum("lines").cast("bigint").alias("lines"))
+        F.sum("lines").cast("bigint").alias("lines"),
+        F.max(F.coalesce("_bad", F.lit(False))).alias("corrupt"))
     g = grid.join(stats, ["dt", "feed"], "left")
-    status = (F.when(F.coalesce("nonempty", F.lit(0)) == 0, "missing")
+    status = (F.when(F.coalesce("corrupt", F.lit(False)), "corrupt")
+              .when(F.coalesce("nonempty", F.lit(0)) == 0, "missing")
               .when(F.col("with_key") == 0, "missing_column")
               .when(F.col("key_lines") == 0, "empty")
               .otherwise("ok"))

@@ -60,14 +60,12 @@ def landing(tmp_path):
 
 def test_probe_statuses(spark, landing):
     _, probe = read_feed_tables(spark, landing)
-    status = {r["path"].split("/")[3] + r["path"][-10:]: r["status"] for r in probe.collect()}
     by_feed = {}
     for r in probe.collect():
         by_feed.setdefault(r["path"].split("/")[3], set()).add(r["status"])
     assert by_feed["click"] == {"corrupt"}
     assert by_feed["consent"] == {"empty"}
     assert by_feed["sent"] == {"ok"}
-    assert status
 
 
 def test_campaign_report_from_files(spark, landing):
@@ -87,10 +85,10 @@ def test_launch_report_from_files_keeps_odd_names(spark, landing):
 
 
 def test_status_report_from_files(spark, landing):
-    t, _ = read_feed_tables(spark, landing)
-    st = {r["feed"]: r["status"] for r in files.feed_day_status(t).collect()}
+    t, probe = read_feed_tables(spark, landing)
+    st = {r["feed"]: r["status"] for r in files.feed_day_status(t, probe=probe).collect()}
     assert st["sent"] == "ok" and st["open"] == "ok"
-    assert st["click"] == "missing_column"          # a corrupt file has no readable header
+    assert st["click"] == "corrupt"
     assert st["consent"] == "empty"
     assert st["bounce"] == "missing"
 
