@@ -323,7 +323,8 @@ def distinct_launch_names_written(spark: SparkSession, folder: str, out: str | N
     from feedloom.sinks.csv import write_daily_csv
 
     dim = launch.distinct_launch_names(_tables(spark, folder))
-    write_daily_csv(dim, out or work_folder(spark, "launch-dimension"), sort_cols=["LAUNCH_ID", "CAMPAIGN_NAME"])
+    write_daily_csv(dim, out or work_folder(spark, "launch-dimension"), sort_cols=["LAUNCH_ID", "CAMPAIGN_NAME"],
+                    compression="none")
     return dim
 
 
@@ -333,7 +334,7 @@ def distinct_content_rules_written(spark: SparkSession, folder: str, out: str |
 
     dim = launch.distinct_content_rules(_tables(spark, folder))
     write_daily_csv(dim, out or work_folder(spark, "content-dimension"),
-                    sort_cols=["LAUNCH_ID", "SIGNATURE_ID", "REGION_NAME", "RULE_NAME"])
+                    sort_cols=["LAUNCH_ID", "SIGNATURE_ID", "REGION_NAME", "RULE_NAME"], compression="none")
     return dim
 
 

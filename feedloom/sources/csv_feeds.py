@@ -150,6 +150,28 @@ def read_feed_tables(spark: SparkSession, root: str, layout: FeedLayout = DEFAUL
     return FeedTables(layout=layout, feed_files=listing_table, **tables), probe
 
 
+def scan_prefix(spark: SparkSession, root: str, prefix: str, columns: list[str]) -> DataFrame:
+    """Every readable file under ``prefix`` (a folder below ``root``) as lines with
+    ``source_file`` and ``columns`` picked by header name; files lacking a column give NULL.
+
+    Unlike the daily reports, nothing is left out for its day or feed: this is the input
+    of per-file summaries over any part of the tree.
+    """
+    listing = list_landing(spark, root, prefix=prefix).cache()
+    probe = probe_files(listing)
+    ok = listing.join(probe.where(F.col("status") == "ok").select("path", "header"), "path")
+    groups = ok.groupBy("header").agg(F.collect_list("uri").alias("uris")).collect()
+    parent = root.rstrip("/").rsplit("/", 1)[0] + "/"
+    parent = parent.replace("file://", "").replace("file:", "")
+    parts = [_read_group(spark, list(g["uris"]), g["header"], columns, parent) for g in groups]
+    if not parts:
+        return spark.createDataFrame([], "source_file string, " + ", ".join(f"`{c}` string" for c in columns))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def read_csv_inferred(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Read CSV files with inferred column types (as a quick look at a single feed).
 

@@ -47,17 +47,18 @@ def log_stray_count(listing: DataFrame, layout: FeedLayout = DEFAULT_LAYOUT) ->
     return n
 
 
-def list_landing(spark: SparkSession, root: str, glob: str = "*.csv.gz") -> DataFrame:
+def list_landing(spark: SparkSession, root: str, glob: str = "*.csv.gz", prefix: str | None = None) -> DataFrame:
     """List feed files under a root on any Hadoop file system, as a listing DataFrame.
 
     Only file metadata is read (``binaryFile`` prunes the content column). ``path`` is the
-    key relative to the root's parent, so that it starts with the bucket folder. The
-    header is filled in later by :func:`feedloom.sources.csv_feeds.probe_files`.
+    key relative to the root's parent, so that it starts with the bucket folder. With
+    ``prefix`` (a folder below the root) only that part of the tree is listed. The header
+    is filled in later by :func:`feedloom.sources.csv_feeds.probe_files`.
     """
     base = root.rstrip("/")
     parent = base.rsplit("/", 1)[0] + "/"
     df = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-          .option("pathGlobFilter", glob).load(base)
+          .option("pathGlobFilter", glob).load(prefix or base)
           .select("path", "length", "modificationTime"))
     key = F.regexp_replace(F.col("path"), "^file:(//)?", "")
     parent_plain = parent.replace("file://", "").replace("file:", "")

@@ -9,7 +9,8 @@ tables straight from gzip CSV files.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,8 @@ class FeedTables:
     content_rules: DataFrame
     feed_files: DataFrame
     layout: FeedLayout = DEFAULT_LAYOUT
+    day_range: tuple[date, date] | None = None
+    full_listing: DataFrame | None = field(default=None, repr=False)
     _file_map: list = field(default_factory=list, repr=False)
     _facts: list = field(default_factory=list, repr=False)
 
@@ -40,17 +43,30 @@ class FeedTables:
         frames = {name: spark.read.parquet(f"{folder}/{name}.parquet") for name in TABLE_NAMES}
         return cls(layout=layout, **frames)
 
+    def between(self, start: date, end: date) -> "FeedTables":
+        """The same tables restricted to file days from ``start`` to ``end`` (inclusive).
+
+        Only listed files of those days are considered, and lines are kept by the day of
+        their file, so a run over a range equals the union of single-day runs.
+        """
+        listing = self.feed_files.where(day_of(F.col("path"), self.layout).between(F.lit(start), F.lit(end)))
+        return replace(self, feed_files=listing, day_range=(start, end), _file_map=[], _facts=[],
+                       full_listing=self.full_listing if self.full_listing is not None else self.feed_files)
+
     @property
     def spark(self) -> SparkSession:
         return self.sends.sparkSession
 
     def facts(self):
-        """Feeds, report days and number of listed paths, gathered once in one small action."""
+        """Feeds (from the whole listing), report days (within the day range) and the number
+        of listed paths, gathered once in one small action."""
         if not self._facts:
             from feedloom.sources.listing import feed_manifest, listing_facts
 
-            self._facts.append(listing_facts(feed_manifest(self.feed_files, self.layout), self.layout,
-                                             listing=self.feed_files))
+            every = self.full_listing if self.full_listing is not None else self.feed_files
+            anchors = feed_manifest(self.feed_files, self.layout).where(F.col("feed") == self.layout.anchor)
+            self._facts.append(listing_facts(feed_manifest(every, self.layout), self.layout,
+                                             anchor_files=anchors, listing=every))
         return self._facts[0]
 
     def report_days(self) -> DataFrame:
@@ -65,7 +81,8 @@ class FeedTables:
         returns None and keys are parsed on each line instead.
         """
         if not self._file_map:
-            listing = self.feed_files.select(F.col("path").alias("source_file")).distinct()
+            every = self.full_listing if self.full_listing is not None else self.feed_files
+            listing = every.select(F.col("path").alias("source_file")).distinct()
             if self.facts().paths > self.layout.broadcast_max_rows:
                 self._file_map.append(None)
             else:
@@ -80,13 +97,17 @@ class FeedTables:
         with the path parsed on the line only for keys missing from the listing."""
         fm = self.file_map()
         if fm is None:
-            return with_feed_day(df, layout=self.layout)
-        p = F.col("source_file")
-        missing = F.col("_listed").isNull()
-        return (df.join(fm, "source_file", "left")
-                .withColumn("feed", F.when(missing, feed_of(p, self.layout)).otherwise(F.col("_feed")))
-                .withColumn("dt", F.when(missing, day_of(p, self.layout)).otherwise(F.col("_dt")))
-                .drop("_feed", "_dt", "_listed"))
+            out = with_feed_day(df, layout=self.layout)
+        else:
+            p = F.col("source_file")
+            missing = F.col("_listed").isNull()
+            out = (df.join(fm, "source_file", "left")
+                   .withColumn("feed", F.when(missing, feed_of(p, self.layout)).otherwise(F.col("_feed")))
+                   .withColumn("dt", F.when(missing, day_of(p, self.layout)).otherwise(F.col("_dt")))
+                   .drop("_feed", "_dt", "_listed"))
+        if self.day_range is not None:
+            out = out.where(F.col("dt").between(F.lit(self.day_range[0]), F.lit(self.day_range[1])))
+        return out
 
     def line_tables(self) -> list[DataFrame]:
         """The four line tables (listing excluded)."""

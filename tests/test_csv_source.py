@@ -11,7 +11,7 @@ import os
 import pytest
 
 from feedloom.plans import campaign, files, launch
-from feedloom.sources.csv_feeds import read_feed_tables
+from feedloom.sources.csv_feeds import read_feed_tables, scan_prefix
 from tests.golden import BOUNCE, CONVERT, CUSTOMER, DYNAMIC_CONTENT, OPEN, SENT
 
 ODD_NAME = 'Autumn, "big"\nsale '
@@ -99,3 +99,26 @@ def test_corrupt_sent_fails_before_reading(spark, tmp_path):
     _write(base, _key("open"), ["CAMPAIGN_ID", "LAUNCH_ID"], OPEN)
     with pytest.raises(RuntimeError, match="unreadable sent"):
         read_feed_tables(spark, str(tmp_path / "lake"))
+
+
+def test_scan_prefix_summarises_every_file(spark, landing):
+    from pyspark.sql import functions as F
+
+    lines = scan_prefix(spark, landing, landing + "/group/v1/sent/2019/10/14/", ["CAMPAIGN_ID"])
+    per_file = {(r["source_file"].rsplit("/", 1)[1], r["CAMPAIGN_ID"]): r["n"]
+                for r in lines.where(F.col("CAMPAIGN_ID").isNotNull()).groupBy("source_file", "CAMPAIGN_ID")
+                .agg(F.count(F.lit(1)).alias("n")).collect()}
+    assert per_file == {("20191014_export_sent_v1.csv.gz", "10"): 4, ("20191014_export_sent_v1_2.csv.gz", "20"): 1}
+    assert all(r["source_file"].startswith("lake/group/v1/sent/") for r in lines.collect())
+
+
+def test_date_range_equals_single_days(spark, landing):
+    import datetime as dt
+
+    t, _ = read_feed_tables(spark, landing)
+    whole = sorted(tuple(r) for r in campaign.campaign_daily_report(t).collect())
+    day = dt.date(2019, 10, 14)
+    one = sorted(tuple(r) for r in campaign.campaign_daily_report(t.between(day, day)).collect())
+    assert one == whole
+    none = t.between(dt.date(2019, 10, 15), dt.date(2019, 10, 15))
+    assert campaign.campaign_daily_report(none).count() == 0
