@@ -66,3 +66,24 @@ def with_feed_day(df: DataFrame, path_col: str = "source_file",
     """Add ``feed`` and ``dt`` parsed from a key column (NULL for stray keys)."""
     p = F.col(path_col)
     return df.withColumn("feed", feed_of(p, layout)).withColumn("dt", day_of(p, layout))
+
+
+def file_day_map(listing: DataFrame, layout: FeedLayout = DEFAULT_LAYOUT) -> DataFrame:
+    """Feed and day of each listed key (``path``), parsed once per file, to broadcast."""
+    p = F.col("source_file")
+    keys = listing.select(F.col("path").alias("source_file")).distinct()
+    return F.broadcast(keys.select("source_file", feed_of(p, layout).alias("_feed"), day_of(p, layout).alias("_dt"),
+                                   F.lit(True).alias("_listed")))
+
+
+def tag_by_map(df: DataFrame, file_map: DataFrame | None, layout: FeedLayout = DEFAULT_LAYOUT) -> DataFrame:
+    """Add ``feed`` and ``dt``: a hash lookup of ``source_file`` in ``file_map``; the key is
+    parsed on the line only when it is missing from the map (or when there is no map)."""
+    if file_map is None:
+        return with_feed_day(df, layout=layout)
+    p = F.col("source_file")
+    missing = F.col("_listed").isNull()
+    return (df.join(file_map, "source_file", "left")
+            .withColumn("feed", F.when(missing, feed_of(p, layout)).otherwise(F.col("_feed")))
+            .withColumn("dt", F.when(missing, day_of(p, layout)).otherwise(F.col("_dt")))
+            .drop("_feed", "_dt", "_listed"))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.config import DEFAULT_LAYOUT, FeedLayout
-from feedloom.functions.paths import day_of, feed_of, with_feed_day
+from feedloom.functions.paths import day_of, file_day_map, tag_by_map
 
 TABLE_NAMES = ("sends", "engagements", "launch_states", "content_rules", "feed_files")
 
@@ -82,29 +82,14 @@ class FeedTables:
         """
         if not self._file_map:
             every = self.full_listing if self.full_listing is not None else self.feed_files
-            listing = every.select(F.col("path").alias("source_file")).distinct()
-            if self.facts().paths > self.layout.broadcast_max_rows:
-                self._file_map.append(None)
-            else:
-                p = F.col("source_file")
-                self._file_map.append(F.broadcast(listing.select(
-                    "source_file", feed_of(p, self.layout).alias("_feed"), day_of(p, self.layout).alias("_dt"),
-                    F.lit(True).alias("_listed"))))
+            too_big = self.facts().paths > self.layout.broadcast_max_rows
+            self._file_map.append(None if too_big else file_day_map(every, self.layout))
         return self._file_map[0]
 
     def tag(self, df: DataFrame) -> DataFrame:
         """Add ``feed`` and ``dt`` from ``source_file``: a hash lookup in the broadcast file map,
         with the path parsed on the line only for keys missing from the listing."""
-        fm = self.file_map()
-        if fm is None:
-            out = with_feed_day(df, layout=self.layout)
-        else:
-            p = F.col("source_file")
-            missing = F.col("_listed").isNull()
-            out = (df.join(fm, "source_file", "left")
-                   .withColumn("feed", F.when(missing, feed_of(p, self.layout)).otherwise(F.col("_feed")))
-                   .withColumn("dt", F.when(missing, day_of(p, self.layout)).otherwise(F.col("_dt")))
-                   .drop("_feed", "_dt", "_listed"))
+        out = tag_by_map(df, self.file_map(), self.layout)
         if self.day_range is not None:
             out = out.where(F.col("dt").between(F.lit(self.day_range[0]), F.lit(self.day_range[1])))
         return out

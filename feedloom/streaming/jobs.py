@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedloom.config import DEFAULT_LAYOUT, FeedLayout
 from feedloom.functions.ids import clean, is_present
-from feedloom.functions.paths import day_of, feed_of, with_feed_day
+from feedloom.functions.paths import day_of, feed_of, file_day_map, tag_by_map
 from feedloom.plans import engagement
 from feedloom.plans import sql_parts as S
 from feedloom.plans.quality import DEDUP_EVENTS_SQL, EVENT_COLUMNS
@@ -24,13 +24,27 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
+def _listing_map(spark: SparkSession, folder: str, layout: FeedLayout) -> DataFrame | None:
+    """File map from the landing listing already in ``folder`` (None when there is none or
+    it is larger than the broadcast bound); files listed later are parsed per line."""
+    try:
+        listing = spark.read.option("pathGlobFilter", "feed_files*.parquet").parquet(folder.rstrip("/"))
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return None
+        raise
+    if listing.count() > layout.broadcast_max_rows:
+        return None
+    return file_day_map(listing, layout)
+
+
 def _lines(spark: SparkSession, folder: str, tables: list[str], columns: list[str], layout: FeedLayout) -> DataFrame:
     parts = []
     for name in tables:
         s = stream_table(spark, folder, name)
         parts.append(s.select("source_file", *[F.col(c) if c in s.columns else F.lit(None).cast("string").alias(c)
                                                for c in columns]))
-    return with_feed_day(_union(parts), layout=layout)
+    return tag_by_map(_union(parts), _listing_map(spark, folder, layout), layout)
 
 
 def campaign_counts(spark: SparkSession, folder: str, out: str, layout: FeedLayout = DEFAULT_LAYOUT) -> DataFrame:
