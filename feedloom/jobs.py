@@ -400,3 +400,7 @@ def write_campaign_daily_report(spark: SparkSession, folder: str, out: str) -> D
     status.count()
     write_daily_csv(campaign.campaign_daily_report(t), out, sort_cols=["CAMPAIGN_ID"])
     return status
+
+
+def feed_file_status(spark: SparkSession, folder: str) -> DataFrame:
+    return files.feed_file_status(_tables(spark, folder))

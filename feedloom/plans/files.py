@@ -94,6 +94,18 @@ def feed_day_status(t: FeedTables, key: str = "CAMPAIGN_ID", probe: DataFrame |
                     F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"))
 
 
+def feed_file_status(t: FeedTables, key: str = "CAMPAIGN_ID") -> DataFrame:
+    """Per valid listed file: its feed, day, size, whether its header has the key column,
+    its lines in the feed tables and its status (missing, missing_column, empty or ok)."""
+    m = feed_manifest(t.feed_files, t.layout).join(lines_per_file(t), "path", "left")
+    has_key = _has_column(F.col("header"), key)
+    lines = F.coalesce(F.col("lines"), F.lit(0)).cast("bigint")
+    status = (F.when(F.col("size_bytes") == 0, "missing").when(~has_key, "missing_column")
+              .when(lines == 0, "empty").otherwise("ok"))
+    return m.select("path", "feed", "dt", "size_bytes", has_key.alias("has_campaign_id"), lines.alias("lines"),
+                    status.alias("status"))
+
+
 def feed_schema_drift(t: FeedTables, key: str = "CAMPAIGN_ID") -> DataFrame:
     """Each distinct header layout per feed, with its columns and span of days."""
     m = feed_manifest(t.feed_files, t.layout).where(F.col("header").isNotNull())
@@ -192,6 +204,14 @@ SELECT g.dt, g.feed,
   CAST(coalesce((SELECT sum(lines) FROM pf WHERE pf.dt = g.dt AND pf.feed = g.feed), 0) AS BIGINT) AS lines
 FROM grid g"""
 
+FEED_FILE_STATUS_SQL = f"""WITH {S.MANIFEST_CTE}, {_LINES_PER_FILE},
+f AS (SELECT m.path, m.feed, m.dt, m.size_bytes,
+        coalesce(list_contains(string_split(m.header, ','), 'CAMPAIGN_ID'), false) AS has_campaign_id,
+        CAST(coalesce(l.lines, 0) AS BIGINT) AS lines
+      FROM manifest m LEFT JOIN lpf l ON l.path = m.path)
+SELECT *, CASE WHEN size_bytes = 0 THEN 'missing' WHEN NOT has_campaign_id THEN 'missing_column'
+  WHEN lines = 0 THEN 'empty' ELSE 'ok' END AS status FROM f"""
+
 FEED_SCHEMA_DRIFT_SQL = f"""WITH {S.MANIFEST_CTE}
 SELECT feed, header, string_split(header, ',') AS columns, list_contains(string_split(header, ','), 'CAMPAIGN_ID') AS has_campaign_id,
   min(dt) AS first_dt, max(dt) AS last_dt, count(*) AS files
