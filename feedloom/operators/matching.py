@@ -1,8 +1,9 @@
 """Match each event to the latest earlier event of another kind with the same keys.
 
 Spark has no as-of join. Both kinds are put in one table, ordered per key by time with
-the reference kind first at equal times, and a running ``last(..., ignorenulls)`` carries
-the latest reference time forward. One shuffle on the keys; no pairs are formed.
+the earlier kind (for example sends) first at equal times, and a running
+``last(..., ignorenulls)`` carries its latest time forward to each later event (for
+example a conversion). One shuffle on the keys; no pairs are formed.
 """
 
 from __future__ import annotations
@@ -12,8 +13,9 @@ from pyspark.sql import functions as F
 
 
 def latest_earlier(events: DataFrame, refs: DataFrame, keys: list[str], time_col: str) -> DataFrame:
-    """For each row of ``events``: ``matched_at``, the latest ``time_col`` of ``refs`` with the
-    same keys and a time not after the event's (NULL when none). Event rows keep duplicates."""
+    """For each row of ``events``: ``matched_at``, the latest ``time_col`` among ``refs`` rows
+    with the same keys and a time not after the event's (NULL when none). Event rows keep
+    duplicates."""
     e = events.select(*keys, time_col, F.lit(1).alias("_kind"), F.lit(None).cast(refs.schema[time_col].dataType).alias("_ref"))
     r = refs.select(*keys, time_col, F.lit(0).alias("_kind"), F.col(time_col).alias("_ref"))
     w = (Window.partitionBy(*keys).orderBy(time_col, "_kind")
