@@ -197,9 +197,8 @@ def report_restatement(spark: SparkSession, folder: str, since: str, out: str |
     t = _tables(spark, folder)
     changed = files.restatement_days(t, since).cache()
     days = files.day_list(changed)
-    report = campaign.campaign_daily_report(t)
     if days:
-        write_daily_csv(report.where(report["dt"].isin(days)), out or work_folder(spark, "campaign-report"),
+        write_daily_csv(campaign.campaign_daily_report(t.for_days(days)), out or work_folder(spark, "campaign-report"),
                         sort_cols=["CAMPAIGN_ID"])
     return changed
 

@@ -107,13 +107,19 @@ def _read_group(spark: SparkSession, uris: list[str], header: str, keep: list[st
                      *[F.col(f"`{c}`") if c in names else F.lit(None).cast("string").alias(c) for c in keep])
 
 
-def read_feed_tables(spark: SparkSession, root: str, layout: FeedLayout = DEFAULT_LAYOUT) -> tuple[FeedTables, DataFrame]:
+def read_feed_tables(spark: SparkSession, root: str, layout: FeedLayout = DEFAULT_LAYOUT,
+                     days: list | None = None) -> tuple[FeedTables, DataFrame]:
     """Build the five input tables from the gzip CSV files under ``root``.
 
     Returns the tables and the per-file probe (header, lines, status). The distinct headers
-    and the paths of each header group pass through the driver: one entry per file.
+    and the paths of each header group pass through the driver: one entry per file. With
+    ``days``, only files of those days are probed and read (the listing keeps every file, so
+    feeds are still discovered from the whole tree).
     """
-    listing = list_landing(spark, root).cache()
+    from feedloom.functions.paths import day_of
+
+    full = list_landing(spark, root)
+    listing = (full.where(day_of(F.col("path"), layout).isin(list(days))) if days is not None else full).cache()
     probe = probe_files(listing).cache()
     files = listing.join(probe, "path")
     manifest = feed_manifest(files.select("path", "size_bytes", "modified_at", "header"), layout)
@@ -147,6 +153,10 @@ def read_feed_tables(spark: SparkSession, root: str, layout: FeedLayout = DEFAUL
     tables["sends"] = tables["sends"].withColumn("RIID", F.col("RIID").cast("bigint"))
     tables["engagements"] = tables["engagements"].withColumn("RIID", F.col("RIID").cast("bigint"))
     listing_table = files.select("path", "size_bytes", "modified_at", "header")
+    if days is not None:
+        everything = full.select("path", "size_bytes", "modified_at", F.lit(None).cast("string").alias("header"))
+        return FeedTables(layout=layout, feed_files=listing_table, full_listing=everything, days=tuple(days),
+                          **tables), probe
     return FeedTables(layout=layout, feed_files=listing_table, **tables), probe
 
 

@@ -32,6 +32,8 @@ class FeedTables:
     feed_files: DataFrame
     layout: FeedLayout = DEFAULT_LAYOUT
     day_range: tuple[date, date] | None = None
+    days: tuple[date, ...] | None = None
+    paths: tuple[str, ...] | None = field(default=None, repr=False)
     full_listing: DataFrame | None = field(default=None, repr=False)
     _file_map: list = field(default_factory=list, repr=False)
     _facts: list = field(default_factory=list, repr=False)
@@ -53,6 +55,19 @@ class FeedTables:
         return replace(self, feed_files=listing, day_range=(start, end), _file_map=[], _facts=[],
                        full_listing=self.full_listing if self.full_listing is not None else self.feed_files)
 
+    def for_days(self, days: list[date]) -> "FeedTables":
+        """The same tables restricted to the listed files of the given days.
+
+        The keys of those files (one per file, taken from the listing) become an ``IN`` filter
+        on ``source_file``, which Spark pushes into the line table scans; with a raw-file
+        source only those files are read at all.
+        """
+        every = self.full_listing if self.full_listing is not None else self.feed_files
+        listing = self.feed_files.where(day_of(F.col("path"), self.layout).isin(list(days)))
+        paths = tuple(sorted(r["path"] for r in listing.select("path").collect()))
+        return replace(self, feed_files=listing, days=tuple(days), paths=paths, _file_map=[], _facts=[],
+                       full_listing=every)
+
     @property
     def spark(self) -> SparkSession:
         return self.sends.sparkSession
@@ -89,7 +104,11 @@ class FeedTables:
     def tag(self, df: DataFrame) -> DataFrame:
         """Add ``feed`` and ``dt`` from ``source_file``: a hash lookup in the broadcast file map,
         with the path parsed on the line only for keys missing from the listing."""
+        if self.paths is not None:
+            df = df.where(F.col("source_file").isin(list(self.paths)))
         out = tag_by_map(df, self.file_map(), self.layout)
+        if self.days is not None:
+            out = out.where(F.col("dt").isin(list(self.days)))
         if self.day_range is not None:
             out = out.where(F.col("dt").between(F.lit(self.day_range[0]), F.lit(self.day_range[1])))
         return out

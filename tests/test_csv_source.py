@@ -122,3 +122,15 @@ def test_date_range_equals_single_days(spark, landing):
     assert one == whole
     none = t.between(dt.date(2019, 10, 15), dt.date(2019, 10, 15))
     assert campaign.campaign_daily_report(none).count() == 0
+
+
+def test_reading_only_some_days_keeps_every_feed_column(spark, landing):
+    import datetime as dt
+
+    whole_t, _ = read_feed_tables(spark, landing)
+    some_t, probe = read_feed_tables(spark, landing, days=[dt.date(2019, 10, 14)])
+    whole = campaign.campaign_daily_report(whole_t)
+    some = campaign.campaign_daily_report(some_t)
+    assert some.columns == whole.columns
+    assert sorted(tuple(r) for r in some.collect()) == sorted(tuple(r) for r in whole.collect())
+    assert all("/2019/10/14/" in r["path"] for r in probe.collect())
