@@ -42,6 +42,9 @@ def heavy_hitters(df: DataFrame, column: str, share: float, k: int) -> DataFrame
     at most n / (k + 1) below its true count, so choosing ``k`` sets the error. One pass
     over ``df``; the driver only receives the row total.
     """
+    from feedloom.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
     parts = df.select(F.col(column).cast("string").alias(column)).mapInPandas(
         _misra_gries(column, k), "item string, n long")
     summary = parts.groupBy("item").agg(F.sum("n").alias("n")).checkpoint(eager=True)

@@ -17,6 +17,21 @@ from feedloom.streaming.io import partition_upsert, run_available, stream_table
 TS = "EVENT_CAPTURED_DT"
 
 
+def _epoch() -> F.Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def _instant(wall: F.Column) -> F.Column:
+    """A zone-less capture time as a TIMESTAMP instant read as UTC, for watermarks, so that
+    hour windows follow the wall clock whatever the session time zone."""
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch(), wall))
+
+
+def _wall(instant: F.Column) -> F.Column:
+    """Back from :func:`_instant` to a zone-less time."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), _epoch())
+
+
 def _union(frames: list[DataFrame]) -> DataFrame:
     out = frames[0]
     for f in frames[1:]:
@@ -71,11 +86,11 @@ def hourly_feed_counts(spark: SparkSession, folder: str, out: str, late: str = "
     checkpoint_root(spark)
     lines = _lines(spark, folder, ["sends", "engagements"], ["LAUNCH_ID", TS], layout)
     ev = (lines.where(F.col("feed").isNotNull() & F.col(TS).isNotNull())
-          .withColumn("_t", F.col(TS).cast("timestamp")).withWatermark("_t", late))
+          .withColumn("_t", _instant(F.col(TS))).withWatermark("_t", late))
     agg = ev.groupBy("feed", F.window("_t", "1 hour").alias("w"), clean("LAUNCH_ID").alias("LAUNCH_ID")).agg(
         F.count(F.lit(1)).alias("lines"))
-    rows = agg.select("feed", F.col("w.start").cast("timestamp_ntz").alias("window_start"), "LAUNCH_ID", "lines",
-                      F.to_date(F.col("w.start")).alias("day"))
+    start = _wall(F.col("w.start"))
+    rows = agg.select("feed", start.alias("window_start"), "LAUNCH_ID", "lines", F.to_date(start).alias("day"))
     run_available(rows.writeStream.outputMode("update").foreachBatch(
         partition_upsert(f"{out}/table", "day", ["feed", "window_start", "LAUNCH_ID"])), f"{out}/checkpoint")
     t = spark.read.parquet(f"{out}/table")
@@ -133,7 +148,7 @@ def event_dedup(spark: SparkSession, folder: str, out: str, within: str = "6 day
     lines = _lines(spark, folder, ["sends", "engagements"], EVENT_COLUMNS, layout)
     ev = (lines.where(F.col("feed").isNotNull())
           .withColumn("RIID", F.col("RIID").cast("bigint"))
-          .withColumn("_t", F.coalesce(F.col(TS), F.col("dt").cast("timestamp_ntz")).cast("timestamp"))
+          .withColumn("_t", _instant(F.coalesce(F.col(TS), F.col("dt").cast("timestamp_ntz"))))
           .withWatermark("_t", within))
     distinct = ev.dropDuplicatesWithinWatermark(["feed", *EVENT_COLUMNS]).select("feed", *EVENT_COLUMNS)
     run_available(distinct.writeStream.outputMode("append").format("parquet").option("path", f"{out}/table"),

@@ -53,3 +53,15 @@ def test_hourly_and_arrivals(spark, sf0001, tmp_path):
     out = str(tmp_path / "a")
     assert_same(streaming.feed_arrivals(spark, landing, out), con, streaming.STREAMING_FEED_ARRIVALS_SQL)
     assert streaming.stray_paths_skipped(spark, out) > 0
+
+
+def test_hourly_windows_follow_wall_clock_in_any_session_zone(spark, sf0001, tmp_path):
+    landing = str(tmp_path / "in")
+    _copy_tables(sf0001, landing, ["sends", "engagements"])
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        got = streaming.hourly_feed_counts(spark, landing, str(tmp_path / "h"))
+        assert_same(got, duck(sf0001), streaming.STREAMING_HOURLY_FEED_COUNTS_SQL)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
