@@ -47,6 +47,27 @@ def _header(filesystem, path: str) -> list[str] | None:
     return row
 
 
+def _probe_headers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    from pyarrow import fs
+
+    for batch in batches:
+        out = []
+        for path, uri, size in zip(batch["path"], batch["uri"], batch["size_bytes"]):
+            if not size:
+                out.append((path, None, None, "missing", None))
+                continue
+            try:
+                if "://" in uri:
+                    filesystem, p = fs.FileSystem.from_uri(uri)
+                else:
+                    filesystem, p = fs.LocalFileSystem(), uri.replace("file:", "", 1)
+                names = _header(filesystem, p)
+                out.append((path, ",".join(names) if names else None, None, "ok" if names else "empty", None))
+            except (OSError, EOFError, UnicodeDecodeError) as exc:
+                out.append((path, None, None, "corrupt", str(exc)[:200]))
+        yield pd.DataFrame(out, columns=["path", "header", "lines", "status", "error"])
+
+
 def _probe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     import pyarrow as pa
     from pyarrow import csv as pacsv
@@ -87,14 +108,16 @@ def _probe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(out, columns=["path", "header", "lines", "status", "error"])
 
 
-def probe_files(listing: DataFrame) -> DataFrame:
+def probe_files(listing: DataFrame, full: bool = True) -> DataFrame:
     """Per listed file: its header, number of CSV records and status, read on executors.
 
-    Each file is streamed to its end once (gzip integrity and CSV structure are checked);
-    the work is spread over the files, so it scales with the listing.
+    With ``full`` each file is streamed to its end once (gzip integrity and CSV structure
+    are checked), so a truncated file blanks its feed-day instead of giving a partial
+    count. Without it only the header is read (``lines`` is NULL), and a damaged file
+    makes the later read fail instead. The work is spread over the files.
     """
     files = listing.select("path", "uri", "size_bytes").repartition(max(1, listing.sparkSession.sparkContext.defaultParallelism))
-    return files.mapInPandas(_probe, PROBE_SCHEMA)
+    return files.mapInPandas(_probe if full else _probe_headers, PROBE_SCHEMA)
 
 
 def _read_group(spark: SparkSession, uris: list[str], header: str, keep: list[str], root_parent: str) -> DataFrame:
@@ -108,19 +131,20 @@ def _read_group(spark: SparkSession, uris: list[str], header: str, keep: list[st
 
 
 def read_feed_tables(spark: SparkSession, root: str, layout: FeedLayout = DEFAULT_LAYOUT,
-                     days: list | None = None) -> tuple[FeedTables, DataFrame]:
+                     days: list | None = None, verify: bool = True) -> tuple[FeedTables, DataFrame]:
     """Build the five input tables from the gzip CSV files under ``root``.
 
     Returns the tables and the per-file probe (header, lines, status). The distinct headers
     and the paths of each header group pass through the driver: one entry per file. With
     ``days``, only files of those days are probed and read (the listing keeps every file, so
-    feeds are still discovered from the whole tree).
+    feeds are still discovered from the whole tree). ``verify`` False reads only headers up
+    front (see :func:`probe_files`).
     """
     from feedloom.functions.paths import day_of
 
     full = list_landing(spark, root)
     listing = (full.where(day_of(F.col("path"), layout).isin(list(days))) if days is not None else full).cache()
-    probe = probe_files(listing).cache()
+    probe = probe_files(listing, full=verify).cache()
     files = listing.join(probe, "path")
     manifest = feed_manifest(files.select("path", "size_bytes", "modified_at", "header"), layout)
     bad_sent = manifest.join(probe.where(F.col("status") == "corrupt"), "path").where(F.col("feed") == layout.anchor)

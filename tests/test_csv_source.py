@@ -134,3 +134,14 @@ def test_reading_only_some_days_keeps_every_feed_column(spark, landing):
     assert some.columns == whole.columns
     assert sorted(tuple(r) for r in some.collect()) == sorted(tuple(r) for r in whole.collect())
     assert all("/2019/10/14/" in r["path"] for r in probe.collect())
+
+
+def test_header_only_probe_reads_the_same_report(spark, tmp_path):
+    base = str(tmp_path)
+    _write(base, _key("sent"), ["CAMPAIGN_ID", "LAUNCH_ID", "DYNAMIC_CONTENT_SIGNATURE_ID"], SENT)
+    _write(base, _key("open"), ["LAUNCH_ID", "CAMPAIGN_ID"], [(l, c) for c, l in OPEN])
+    quick, probe = read_feed_tables(spark, str(tmp_path / "lake"), verify=False)
+    full, _ = read_feed_tables(spark, str(tmp_path / "lake"))
+    assert {r["status"] for r in probe.collect()} == {"ok"}
+    assert sorted(tuple(r) for r in campaign.campaign_daily_report(quick).collect()) == \
+        sorted(tuple(r) for r in campaign.campaign_daily_report(full).collect())
