@@ -70,11 +70,17 @@ def click_url_report(t: FeedTables) -> DataFrame:
 
 
 def matched_conversions(t: FeedTables) -> DataFrame:
-    """Every convert line with present launch and time, with the time of its send: the same
-    recipient's latest send of that launch not after the conversion, on any day."""
-    conv = t.event_lines("RIID", "LAUNCH_ID", TS, feeds=["convert"]).where(is_present("LAUNCH_ID") & F.col(TS).isNotNull())
-    sends = t.sent_lines("RIID", "LAUNCH_ID", TS).where(is_present("LAUNCH_ID") & F.col(TS).isNotNull())
-    m = latest_earlier(conv, sends, ["RIID", "LAUNCH_ID"], TS)
+    """Convert lines with present launch and time, with the time of their send: the same
+    recipient's latest send of that launch not after the conversion, on any day.
+
+    One row per distinct (recipient, launch, time) with ``n`` lines: copies are collapsed
+    before the per-key ordering, so duplicated lines never pile up in one window.
+    """
+    conv = (t.event_lines("RIID", "LAUNCH_ID", TS, feeds=["convert"]).where(is_present("LAUNCH_ID") & F.col(TS).isNotNull())
+            .groupBy("RIID", "LAUNCH_ID", TS).agg(F.count(F.lit(1)).alias("n")))
+    sends = (t.sent_lines("RIID", "LAUNCH_ID", TS).where(is_present("LAUNCH_ID") & F.col(TS).isNotNull())
+             .select("RIID", "LAUNCH_ID", TS).distinct())
+    m = latest_earlier(conv, sends, ["RIID", "LAUNCH_ID"], TS, carry=("n",))
     lag = F.timestamp_diff("MICROSECOND", F.col("matched_at"), F.col(TS)) / F.lit(1_000_000.0)
     return m.withColumn("lag_seconds", lag)
 
@@ -82,18 +88,23 @@ def matched_conversions(t: FeedTables) -> DataFrame:
 def conversion_lag(t: FeedTables) -> DataFrame:
     """Per launch: conversions, those matched to a send, and mean and largest lag in seconds."""
     m = matched_conversions(t)
+    matched_n = F.when(F.col("matched_at").isNotNull(), F.col("n"))
     return m.groupBy("LAUNCH_ID").agg(
-        F.count(F.lit(1)).alias("converts"), F.count("matched_at").alias("matched"),
-        F.avg("lag_seconds").alias("avg_lag_seconds"), F.floor(F.max("lag_seconds")).cast("bigint").alias("max_lag_seconds"))
+        F.sum("n").cast("bigint").alias("converts"),
+        F.coalesce(F.sum(matched_n), F.lit(0)).cast("bigint").alias("matched"),
+        (F.sum(F.col("lag_seconds") * F.col("n")) / F.sum(matched_n)).alias("avg_lag_seconds"),
+        F.floor(F.max("lag_seconds")).cast("bigint").alias("max_lag_seconds"))
 
 
 def approx_conversion_lag_quantiles(t: FeedTables, accuracy: int = 10_000) -> DataFrame:
     """Per launch: matched conversions and approximate median and 90th percentile lag.
 
-    ``percentile_approx`` keeps a bounded summary per launch; its rank error is at most
-    ``matched / accuracy``.
+    ``percentile_approx`` keeps a bounded summary per launch (partially aggregated before
+    the shuffle); its rank error is at most ``matched / accuracy``. Collapsed copies are
+    expanded back to lines only after the matching window.
     """
-    m = matched_conversions(t).where(F.col("matched_at").isNotNull())
+    m = (matched_conversions(t).where(F.col("matched_at").isNotNull())
+         .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("n").cast("int")))))
     q = F.percentile_approx("lag_seconds", [0.5, 0.9], accuracy)
     return m.groupBy("LAUNCH_ID").agg(F.count(F.lit(1)).alias("matched"), q.alias("_q")).select(
         "LAUNCH_ID", "matched", F.col("_q")[0].cast("double").alias("p50_lag_seconds"),

@@ -113,6 +113,7 @@ def test_volume_anomalies_against_pandas(spark, tables):
 
 def test_conversion_lag_quantile_ranks(spark, tables):
     m = engagement.matched_conversions(tables).where("matched_at IS NOT NULL").toPandas()
+    m = m.loc[m.index.repeat(m["n"])]
     got = engagement.approx_conversion_lag_quantiles(tables).toPandas().set_index("LAUNCH_ID")
     for launch, g in m.groupby("LAUNCH_ID"):
         lags = sorted(g["lag_seconds"])
