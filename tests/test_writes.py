@@ -113,3 +113,16 @@ def test_bounce_merge_is_idempotent(spark, sf001, tmp_path):
     dimensions.merge_bounce_days(t, out, days[:5])
     merged = dimensions.merge_bounce_days(t, out, days[:3])
     assert _same(merged, engagement.bounce_suppression_list(t))
+
+
+def test_write_campaign_report_job(spark, sf0001, tmp_path):
+    from feedloom import jobs
+
+    out = str(tmp_path / "r1")
+    status = jobs.write_campaign_daily_report(spark, sf0001, out)
+    assert {r["status"] for r in status.collect()} <= {"ok", "missing", "empty", "missing_column"}
+    t = FeedTables.parquet(spark, sf0001)
+    day_folders = [d for d in os.listdir(out) if d.startswith("dt=")]
+    assert len(day_folders) == campaign.campaign_daily_report(t).select("dt").distinct().count()
+    for d in day_folders:
+        assert len([f for f in os.listdir(os.path.join(out, d)) if f.endswith(".csv.gz")]) == 1
