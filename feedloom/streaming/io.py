@@ -41,6 +41,13 @@ def partition_upsert(out: str, part_col: str, keys: list[str]) -> Callable[[Data
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        batch = batch.persist()
+        try:
+            _merge(spark, batch)
+        finally:
+            batch.unpersist()
+
+    def _merge(spark: SparkSession, batch: DataFrame) -> None:
         if batch.isEmpty():
             return
         touched = [r[0] for r in batch.select(part_col).distinct().collect()]
