@@ -174,8 +174,9 @@ def read_feed_tables(spark: SparkSession, root: str, layout: FeedLayout = DEFAUL
         else:
             df = spark.createDataFrame([], "source_file string, " + ", ".join(f"`{c}` string" for c in TABLE_COLUMNS[name]))
         tables[name] = df
-    tables["sends"] = tables["sends"].withColumn("RIID", F.col("RIID").cast("bigint"))
-    tables["engagements"] = tables["engagements"].withColumn("RIID", F.col("RIID").cast("bigint"))
+    # recipient ids are numbers; a malformed one becomes NULL rather than failing the read
+    tables["sends"] = tables["sends"].withColumn("RIID", F.col("RIID").try_cast("bigint"))
+    tables["engagements"] = tables["engagements"].withColumn("RIID", F.col("RIID").try_cast("bigint"))
     listing_table = files.select("path", "size_bytes", "modified_at", "header")
     if days is not None:
         everything = full.select("path", "size_bytes", "modified_at", F.lit(None).cast("string").alias("header"))
