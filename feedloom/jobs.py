@@ -403,3 +403,12 @@ def write_campaign_daily_report(spark: SparkSession, folder: str, out: str) -> D
 
 def feed_file_status(spark: SparkSession, folder: str) -> DataFrame:
     return files.feed_file_status(_tables(spark, folder))
+
+
+def write_launch_content_report(spark: SparkSession, folder: str, out: str) -> None:
+    """Write the launch report as plain CSV with header, one folder per day under ``out``;
+    rerunning replaces the days it writes."""
+    from feedloom.sinks.csv import write_daily_csv
+
+    write_daily_csv(launch.launch_content_report(_tables(spark, folder)), out, compression="none",
+                    sort_cols=["LAUNCH_ID", "DYNAMIC_CONTENT_SIGNATURE_ID", "REGION_NAME", "RULE_NAME", "CAMPAIGN_NAME"])
