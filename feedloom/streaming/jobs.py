@@ -53,20 +53,22 @@ def _listing_map(spark: SparkSession, folder: str, layout: FeedLayout) -> DataFr
     return file_day_map(listing, layout)
 
 
-def _lines(spark: SparkSession, folder: str, tables: list[str], columns: list[str], layout: FeedLayout) -> DataFrame:
+def _lines(spark: SparkSession, folder: str, tables: list[str], columns: list[str], layout: FeedLayout,
+           max_files: int | None = None) -> DataFrame:
     parts = []
     for name in tables:
-        s = stream_table(spark, folder, name)
+        s = stream_table(spark, folder, name, max_files)
         parts.append(s.select("source_file", *[F.col(c) if c in s.columns else F.lit(None).cast("string").alias(c)
                                                for c in columns]))
     return tag_by_map(_union(parts), _listing_map(spark, folder, layout), layout)
 
 
-def campaign_counts(spark: SparkSession, folder: str, out: str, layout: FeedLayout = DEFAULT_LAYOUT) -> DataFrame:
+def campaign_counts(spark: SparkSession, folder: str, out: str, layout: FeedLayout = DEFAULT_LAYOUT,
+                    max_files: int | None = None) -> DataFrame:
     """Keep (dt, feed, campaign) line counts current as lines of sends, engagements and
     launch_states stream in; returns the results table after all available lines."""
     checkpoint_root(spark)
-    lines = _lines(spark, folder, ["sends", "engagements", "launch_states"], ["CAMPAIGN_ID"], layout)
+    lines = _lines(spark, folder, ["sends", "engagements", "launch_states"], ["CAMPAIGN_ID"], layout, max_files)
     counted = lines.where(F.col("feed").isNotNull() & ~F.col("feed").isin(list(layout.skipped))
                           & is_present("CAMPAIGN_ID"))
     agg = counted.groupBy("dt", "feed", "CAMPAIGN_ID").agg(F.count(F.lit(1)).alias("lines"))
@@ -75,18 +77,24 @@ def campaign_counts(spark: SparkSession, folder: str, out: str, layout: FeedLayo
     return spark.read.parquet(f"{out}/table").select("dt", "feed", "CAMPAIGN_ID", "lines")
 
 
-def hourly_feed_counts(spark: SparkSession, folder: str, out: str, late: str = "7 days",
-                       layout: FeedLayout = DEFAULT_LAYOUT) -> DataFrame:
-    """Per feed and hour of capture time: lines and distinct launches, accepting lines up to
-    ``late`` behind the newest capture time seen.
+def hourly_feed_counts(spark: SparkSession, folder: str, out: str, late: str | None = None,
+                       layout: FeedLayout = DEFAULT_LAYOUT, max_files: int | None = None) -> DataFrame:
+    """Per feed and hour of capture time: lines and distinct launches.
+
+    By default no line is ever dropped as late, however long after its capture it arrives
+    and in whatever order files are replayed; the stream's state then holds one row per
+    (feed, hour, launch), the same size as its results table. With ``late`` (for example
+    '7 days') hours further behind the newest capture time seen are closed and their state
+    dropped, which bounds the state but drops lines arriving later than that.
 
     Streaming aggregations cannot count distinct values, so the stream keeps (feed, hour,
     launch) counts and the final figures are summed from that table.
     """
     checkpoint_root(spark)
-    lines = _lines(spark, folder, ["sends", "engagements"], ["LAUNCH_ID", TS], layout)
-    ev = (lines.where(F.col("feed").isNotNull() & F.col(TS).isNotNull())
-          .withColumn("_t", _instant(F.col(TS))).withWatermark("_t", late))
+    lines = _lines(spark, folder, ["sends", "engagements"], ["LAUNCH_ID", TS], layout, max_files)
+    ev = lines.where(F.col("feed").isNotNull() & F.col(TS).isNotNull()).withColumn("_t", _instant(F.col(TS)))
+    if late is not None:
+        ev = ev.withWatermark("_t", late)
     agg = ev.groupBy("feed", F.window("_t", "1 hour").alias("w"), clean("LAUNCH_ID").alias("LAUNCH_ID")).agg(
         F.count(F.lit(1)).alias("lines"))
     start = _wall(F.col("w.start"))
@@ -98,11 +106,12 @@ def hourly_feed_counts(spark: SparkSession, folder: str, out: str, late: str = "
                                                   F.count("LAUNCH_ID").alias("launches"))
 
 
-def feed_arrivals(spark: SparkSession, folder: str, out: str, layout: FeedLayout = DEFAULT_LAYOUT) -> DataFrame:
+def feed_arrivals(spark: SparkSession, folder: str, out: str, layout: FeedLayout = DEFAULT_LAYOUT,
+                  max_files: int | None = None) -> DataFrame:
     """Per feed and day, files, bytes, non-empty files and latest arrival, as listing entries
     stream in. Stray paths are counted under a NULL key and left out of the result."""
     checkpoint_root(spark)
-    listing = stream_table(spark, folder, "feed_files")
+    listing = stream_table(spark, folder, "feed_files", max_files)
     p = F.col("path")
     tagged = listing.select(feed_of(p, layout).alias("feed"), day_of(p, layout).alias("dt"), "size_bytes", "modified_at")
     agg = tagged.groupBy("feed", "dt").agg(
@@ -120,14 +129,15 @@ def stray_paths_skipped(spark: SparkSession, out: str) -> int:
     return int(rows[0][0] or 0)
 
 
-def suppression_upsert(spark: SparkSession, folder: str, out: str, layout: FeedLayout = DEFAULT_LAYOUT) -> DataFrame:
+def suppression_upsert(spark: SparkSession, folder: str, out: str, layout: FeedLayout = DEFAULT_LAYOUT,
+                       max_files: int | None = None) -> DataFrame:
     """Keep the bounce suppression list current as bounce lines stream in.
 
     The table is kept per recipient and file day, with absolute totals from the stream's
     state, so arrival order, batch boundaries and replays do not change it.
     """
     checkpoint_root(spark)
-    ev = _lines(spark, folder, ["engagements"], ["RIID", TS], layout).where(F.col("feed") == "bounce")
+    ev = _lines(spark, folder, ["engagements"], ["RIID", TS], layout, max_files).where(F.col("feed") == "bounce")
     agg = ev.groupBy("RIID", "dt").agg(F.count(F.lit(1)).alias("bounces"), F.min(TS).alias("first_bounce_at"),
                                        F.max(TS).alias("last_bounce_at"))
     run_available(agg.writeStream.outputMode("update").foreachBatch(partition_upsert(f"{out}/table", "dt", ["RIID", "dt"])),
@@ -136,20 +146,20 @@ def suppression_upsert(spark: SparkSession, folder: str, out: str, layout: FeedL
 
 
 def event_dedup(spark: SparkSession, folder: str, out: str, within: str = "6 days",
-                layout: FeedLayout = DEFAULT_LAYOUT) -> DataFrame:
+                layout: FeedLayout = DEFAULT_LAYOUT, max_files: int | None = None) -> DataFrame:
     """Pass each distinct send or event line on once, to an append-only parquet table.
 
-    Copies are equal in feed and every event column (NULL equal to NULL). Their state is
-    kept until the event time (capture time, or file day when it is missing) is ``within``
-    behind the newest seen, so copies arriving up to that far apart are dropped. The file
-    sink's commit log makes a restart emit nothing twice.
+    Copies are equal in feed and every event column (NULL equal to NULL). The state of an
+    event is kept for ``within`` of arrival time (the micro-batch time), so copies arriving
+    up to that far apart are dropped, while a first copy is never dropped as late however
+    old its capture time. The file sink's commit log makes a restart emit nothing twice.
     """
     checkpoint_root(spark)
-    lines = _lines(spark, folder, ["sends", "engagements"], EVENT_COLUMNS, layout)
+    lines = _lines(spark, folder, ["sends", "engagements"], EVENT_COLUMNS, layout, max_files)
     ev = (lines.where(F.col("feed").isNotNull())
           .withColumn("RIID", F.col("RIID").cast("bigint"))
-          .withColumn("_t", _instant(F.coalesce(F.col(TS), F.col("dt").cast("timestamp_ntz"))))
-          .withWatermark("_t", within))
+          .withColumn("_arrived", F.current_timestamp())
+          .withWatermark("_arrived", within))
     distinct = ev.dropDuplicatesWithinWatermark(["feed", *EVENT_COLUMNS]).select("feed", *EVENT_COLUMNS)
     run_available(distinct.writeStream.outputMode("append").format("parquet").option("path", f"{out}/table"),
                   f"{out}/checkpoint")

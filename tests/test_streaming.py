@@ -65,3 +65,51 @@ def test_hourly_windows_follow_wall_clock_in_any_session_zone(spark, sf0001, tmp
         assert_same(got, duck(sf0001), streaming.STREAMING_HOURLY_FEED_COUNTS_SQL)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def _split(spark, src, dst, name, parts):
+    """Write table ``name`` as several parquet files ``<name>-NN.parquet``, in file-day order
+    (files arrive by name, one per micro-batch, as daily files land day after day)."""
+    import glob
+
+    from pyspark.sql import functions as F
+
+    df = spark.read.parquet(os.path.join(src, f"{name}.parquet"))
+    tmp = os.path.join(dst, f"_{name}")
+    day = F.regexp_extract("source_file", r"/([0-9]{4}/[0-9]{2}/[0-9]{2})/", 1)
+    df.repartitionByRange(parts, day).sortWithinPartitions(day).write.parquet(tmp)
+    os.makedirs(dst, exist_ok=True)
+    for i, f in enumerate(sorted(glob.glob(os.path.join(tmp, "part-*.parquet")))):
+        target = os.path.join(dst, f"{name}-{i:02d}.parquet")
+        shutil.copy(f, target)
+        os.utime(target, (1_700_000_000 + 3600 * i, 1_700_000_000 + 3600 * i))   # arrival order
+
+
+def test_streams_over_many_micro_batches(spark, sf0001, tmp_path):
+    landing = str(tmp_path / "in")
+    for name, parts in (("sends", 3), ("engagements", 3), ("launch_states", 2)):
+        _split(spark, sf0001, landing, name, parts)
+    con = duck(sf0001)
+    counts = streaming.campaign_counts(spark, landing, str(tmp_path / "c"), max_files=1)
+    assert_same(counts, con, streaming.STREAMING_CAMPAIGN_COUNTS_SQL)
+    supp = streaming.suppression_upsert(spark, landing, str(tmp_path / "s"), max_files=1)
+    want = engagement.bounce_suppression_list(FeedTables.parquet(spark, sf0001))
+    assert Counter(rows_of_spark(supp)) == Counter(rows_of_spark(want))
+    dedup = streaming.event_dedup(spark, landing, str(tmp_path / "d"), max_files=1)
+    assert_same(dedup, con, streaming.STREAMING_EVENT_DEDUP_SQL)
+    hourly = streaming.hourly_feed_counts(spark, landing, str(tmp_path / "h"), max_files=1)
+    assert_same(hourly, con, streaming.STREAMING_HOURLY_FEED_COUNTS_SQL)
+    bounded = streaming.hourly_feed_counts(spark, landing, str(tmp_path / "hb"), late="7 days", max_files=1)
+    assert_same(bounded, con, streaming.STREAMING_HOURLY_FEED_COUNTS_SQL)
+
+
+def test_hourly_counts_never_drop_lines_replayed_out_of_order(spark, sf0001, tmp_path):
+    landing = str(tmp_path / "in")
+    for name, parts in (("sends", 3), ("engagements", 3)):
+        _split(spark, sf0001, landing, name, parts)
+    for name in ("sends", "engagements"):        # the newest days arrive first
+        for i in range(3):
+            path = os.path.join(landing, f"{name}-{i:02d}.parquet")
+            os.utime(path, (1_700_000_000 - 3600 * i, 1_700_000_000 - 3600 * i))
+    hourly = streaming.hourly_feed_counts(spark, landing, str(tmp_path / "h"), max_files=1)
+    assert_same(hourly, duck(sf0001), streaming.STREAMING_HOURLY_FEED_COUNTS_SQL)
