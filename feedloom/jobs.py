@@ -412,3 +412,7 @@ def write_launch_content_report(spark: SparkSession, folder: str, out: str) -> N
 
     write_daily_csv(launch.launch_content_report(_tables(spark, folder)), out, compression="none",
                     sort_cols=["LAUNCH_ID", "DYNAMIC_CONTENT_SIGNATURE_ID", "REGION_NAME", "RULE_NAME", "CAMPAIGN_NAME"])
+
+
+def variant_engagement_report(spark: SparkSession, folder: str) -> DataFrame:
+    return engagement.variant_engagement_report(_tables(spark, folder))

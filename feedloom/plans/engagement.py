@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedloom.functions.ids import is_present
+from feedloom.functions.ids import is_present, or_sentinel
 from feedloom.operators.matching import latest_earlier
 from feedloom.plans import sql_parts as S
 from feedloom.sources.tables import FeedTables
@@ -158,6 +158,31 @@ def launch_response_curve(t: FeedTables) -> DataFrame:
     return per.withColumn("cum_opens", F.sum("opens").over(w).cast("bigint"))
 
 
+def variant_engagement_report(t: FeedTables) -> DataFrame:
+    """Per launch and content variant: recipients sent that variant, and how many of them
+    opened, clicked or converted on the launch (any day), with the shares.
+
+    Both sides are first reduced to one row per (launch, recipient), so they are joined
+    co-partitioned on that key and a hot launch spreads over its recipients. A recipient
+    sent two variants counts for both; a missing signature is reported as '-1'.
+    """
+    sent = (t.sent_lines("RIID", "LAUNCH_ID", "DYNAMIC_CONTENT_SIGNATURE_ID").where(is_present("LAUNCH_ID"))
+            .groupBy("LAUNCH_ID", "RIID").agg(
+                F.collect_set(or_sentinel("DYNAMIC_CONTENT_SIGNATURE_ID")).alias("variants")))
+    acted = (t.event_lines("RIID", "LAUNCH_ID", feeds=["open", "click", "convert"]).where(is_present("LAUNCH_ID"))
+             .groupBy("LAUNCH_ID", "RIID").agg(*[F.max(F.col("feed") == f).alias(f) for f in ("open", "click", "convert")]))
+    per = (sent.join(acted, ["LAUNCH_ID", "RIID"], "left")
+           .select("LAUNCH_ID", F.explode("variants").alias("DYNAMIC_CONTENT_SIGNATURE_ID"), "open", "click", "convert"))
+    out = per.groupBy("LAUNCH_ID", "DYNAMIC_CONTENT_SIGNATURE_ID").agg(
+        F.count(F.lit(1)).alias("recipients"), F.count_if(F.col("open")).alias("openers"),
+        F.count_if(F.col("click")).alias("clickers"), F.count_if(F.col("convert")).alias("converters"))
+    def share(c: str, name: str) -> F.Column:
+        return (F.col(c) / F.col("recipients")).cast("double").alias(name)
+
+    return out.select("*", share("openers", "open_rate"), share("clickers", "click_rate"),
+                      share("converters", "convert_rate"))
+
+
 def send_hour_profile(t: FeedTables) -> DataFrame:
     """Per campaign and hour of capture: send lines and their share of the campaign's sends."""
     s = t.sent_lines("CAMPAIGN_ID", TS).where(is_present("CAMPAIGN_ID") & F.col(TS).isNotNull())
@@ -227,3 +252,17 @@ SEND_HOUR_PROFILE_SQL = f"""WITH {_EV},
 p AS (SELECT CAMPAIGN_ID, CAST(hour({TS}) AS INTEGER) AS hour, count(*) AS sent FROM ev
       WHERE feed = 'sent' AND {S.present('CAMPAIGN_ID')} AND {TS} IS NOT NULL GROUP BY ALL)
 SELECT *, CAST(sent AS DOUBLE) / sum(sent) OVER (PARTITION BY CAMPAIGN_ID) AS share FROM p"""
+
+VARIANT_ENGAGEMENT_REPORT_SQL = f"""WITH {_EV},
+sl AS (SELECT {S.feed_of('source_file')} AS feed, RIID, LAUNCH_ID, DYNAMIC_CONTENT_SIGNATURE_ID FROM sends),
+sv AS (SELECT DISTINCT LAUNCH_ID, RIID, coalesce({S.clean('DYNAMIC_CONTENT_SIGNATURE_ID')}, '-1') AS sig
+       FROM sl WHERE feed = 'sent' AND {S.present('LAUNCH_ID')}),
+a AS (SELECT LAUNCH_ID, RIID, bool_or(feed = 'open') AS o, bool_or(feed = 'click') AS c, bool_or(feed = 'convert') AS v
+      FROM ev WHERE feed IN ('open', 'click', 'convert') AND {S.present('LAUNCH_ID')} GROUP BY ALL)
+SELECT sv.LAUNCH_ID, sv.sig AS DYNAMIC_CONTENT_SIGNATURE_ID, count(*) AS recipients,
+  count(*) FILTER (WHERE a.o) AS openers, count(*) FILTER (WHERE a.c) AS clickers, count(*) FILTER (WHERE a.v) AS converters,
+  CAST(count(*) FILTER (WHERE a.o) AS DOUBLE) / count(*) AS open_rate,
+  CAST(count(*) FILTER (WHERE a.c) AS DOUBLE) / count(*) AS click_rate,
+  CAST(count(*) FILTER (WHERE a.v) AS DOUBLE) / count(*) AS convert_rate
+FROM sv LEFT JOIN a ON a.LAUNCH_ID = sv.LAUNCH_ID AND a.RIID = sv.RIID
+GROUP BY sv.LAUNCH_ID, sv.sig"""
