@@ -16,6 +16,8 @@ from feedloom.sources.listing import log_stray_count
 from feedloom.sources.tables import FeedTables
 
 
+# ---------------- Campaign report and reports on its rows
+
 def _tables(spark: SparkSession, folder: str) -> FeedTables:
     return FeedTables.parquet(spark, folder)
 
@@ -65,6 +67,22 @@ def campaign_daily_report_named(spark: SparkSession, folder: str) -> DataFrame:
     return campaign.campaign_daily_report_named(campaign.campaign_daily_report(t), campaign.campaign_name_lookup(t))
 
 
+def write_campaign_daily_report(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Write the campaign report as one gzip CSV per day under ``out``, replacing those days.
+
+    The per-day feed status is computed first and returned; the write runs only after it.
+    """
+    from feedloom.sinks.csv import write_daily_csv
+
+    t = _tables(spark, folder)
+    status = files.feed_day_status(t).cache()
+    status.count()
+    write_daily_csv(campaign.campaign_daily_report(t), out, sort_cols=["CAMPAIGN_ID"])
+    return status
+
+
+# ---------------- Launch and content report, launch-grain reports
+
 def launch_content_report(spark: SparkSession, folder: str) -> DataFrame:
     return launch.launch_content_report(_tables(spark, folder))
 
@@ -73,6 +91,15 @@ def launch_content_report_keep_unnamed(spark: SparkSession, folder: str) -> Data
     return launch.launch_content_report(_tables(spark, folder), keep_unnamed=True)
 
 
+def write_launch_content_report(spark: SparkSession, folder: str, out: str) -> None:
+    """Write the launch report as plain CSV with header, one folder per day under ``out``;
+    rerunning replaces the days it writes."""
+    from feedloom.sinks.csv import write_daily_csv
+
+    write_daily_csv(launch.launch_content_report(_tables(spark, folder)), out, compression="none",
+                    sort_cols=["LAUNCH_ID", "DYNAMIC_CONTENT_SIGNATURE_ID", "REGION_NAME", "RULE_NAME", "CAMPAIGN_NAME"])
+
+
 def distinct_launch_names(spark: SparkSession, folder: str) -> DataFrame:
     return launch.distinct_launch_names(_tables(spark, folder))
 
@@ -81,6 +108,26 @@ def distinct_content_rules(spark: SparkSession, folder: str) -> DataFrame:
     return launch.distinct_content_rules(_tables(spark, folder))
 
 
+def distinct_launch_names_written(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write each day's launch dimension as CSV with header under ``out``; return it."""
+    from feedloom.sinks.csv import write_daily_csv
+
+    dim = launch.distinct_launch_names(_tables(spark, folder))
+    write_daily_csv(dim, out or work_folder(spark, "launch-dimension"), sort_cols=["LAUNCH_ID", "CAMPAIGN_NAME"],
+                    compression="none")
+    return dim
+
+
+def distinct_content_rules_written(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write each day's content dimension as CSV with header under ``out``; return it."""
+    from feedloom.sinks.csv import write_daily_csv
+
+    dim = launch.distinct_content_rules(_tables(spark, folder))
+    write_daily_csv(dim, out or work_folder(spark, "content-dimension"),
+                    sort_cols=["LAUNCH_ID", "SIGNATURE_ID", "REGION_NAME", "RULE_NAME"], compression="none")
+    return dim
+
+
 def launch_daily_report(spark: SparkSession, folder: str) -> DataFrame:
     return launch.launch_daily_report(_tables(spark, folder))
 
@@ -121,6 +168,14 @@ def launch_campaign_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return launch.launch_campaign_conflicts(_tables(spark, folder))
 
 
+# ---------------- Listing, feed files and per-file summaries
+
+def _manifest(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    log_stray_count(t.feed_files, t.layout)
+    return files.manifest_report(t)
+
+
 def feed_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return _manifest(spark, folder)
 
@@ -141,6 +196,10 @@ def feed_day_status(spark: SparkSession, folder: str) -> DataFrame:
     return files.feed_day_status(_tables(spark, folder))
 
 
+def feed_file_status(spark: SparkSession, folder: str) -> DataFrame:
+    return files.feed_file_status(_tables(spark, folder))
+
+
 def feed_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     return files.feed_schema_drift(_tables(spark, folder))
 
@@ -153,32 +212,6 @@ def feed_daily_volume(spark: SparkSession, folder: str) -> DataFrame:
     return files.feed_daily_volume(_tables(spark, folder))
 
 
-def sent_file_summary_numeric_ids(spark: SparkSession, folder: str) -> DataFrame:
-    return files.sent_file_summary(_tables(spark, folder), numeric_ids=True)
-
-
-def launch_name_extract(spark: SparkSession, folder: str) -> DataFrame:
-    return extracts.launch_name_extract(_tables(spark, folder))
-
-
-def content_signature_sums(spark: SparkSession, folder: str) -> DataFrame:
-    return extracts.content_signature_sums(_tables(spark, folder))
-
-
-def sent_variant_extract(spark: SparkSession, folder: str) -> DataFrame:
-    return extracts.sent_variant_extract(_tables(spark, folder))
-
-
-def launch_event_extract(spark: SparkSession, folder: str) -> DataFrame:
-    return extracts.launch_event_extract(_tables(spark, folder))
-
-
-def _manifest(spark: SparkSession, folder: str) -> DataFrame:
-    t = _tables(spark, folder)
-    log_stray_count(t.feed_files, t.layout)
-    return files.manifest_report(t)
-
-
 def sent_file_summary(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Summarise every sent file and write one gzip CSV per input file under ``out``.
 
@@ -189,6 +222,10 @@ def sent_file_summary(spark: SparkSession, folder: str, out: str | None = None)
     return summary
 
 
+def sent_file_summary_numeric_ids(spark: SparkSession, folder: str) -> DataFrame:
+    return files.sent_file_summary(_tables(spark, folder), numeric_ids=True)
+
+
 def report_restatement(spark: SparkSession, folder: str, since: str, out: str | None = None) -> DataFrame:
     """List report days whose input changed after ``since`` and rewrite those days of the
     campaign report under ``out`` (a fresh computation of each day replaces its output)."""
@@ -203,32 +240,32 @@ def report_restatement(spark: SparkSession, folder: str, since: str, out: str |
     return changed
 
 
-def null_token_audit(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.null_token_audit(_tables(spark, folder))
+# ---------------- Single-feed extracts
 
+def launch_name_extract(spark: SparkSession, folder: str) -> DataFrame:
+    return extracts.launch_name_extract(_tables(spark, folder))
 
-def key_format_audit(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.key_format_audit(_tables(spark, folder))
 
+def content_signature_sums(spark: SparkSession, folder: str) -> DataFrame:
+    return extracts.content_signature_sums(_tables(spark, folder))
 
-def duplicate_event_report(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.duplicate_event_report(_tables(spark, folder))
 
+def sent_variant_extract(spark: SparkSession, folder: str) -> DataFrame:
+    return extracts.sent_variant_extract(_tables(spark, folder))
 
-def late_event_report(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.late_event_report(_tables(spark, folder))
 
+def launch_event_extract(spark: SparkSession, folder: str) -> DataFrame:
+    return extracts.launch_event_extract(_tables(spark, folder))
 
-def orphan_events(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.orphan_events(_tables(spark, folder))
 
+# ---------------- Data quality
 
-def engagement_without_send(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.engagement_without_send(_tables(spark, folder))
+def null_token_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.null_token_audit(_tables(spark, folder))
 
 
-def campaign_daily_report_deduplicated(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.campaign_daily_report_deduplicated(_tables(spark, folder))
+def key_format_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.key_format_audit(_tables(spark, folder))
 
 
 def null_key_quarantine(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -248,6 +285,28 @@ def dedup_events(spark: SparkSession, folder: str, out: str | None = None) -> Da
     return back.select(*events.columns)
 
 
+def duplicate_event_report(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.duplicate_event_report(_tables(spark, folder))
+
+
+def late_event_report(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.late_event_report(_tables(spark, folder))
+
+
+def orphan_events(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.orphan_events(_tables(spark, folder))
+
+
+def engagement_without_send(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.engagement_without_send(_tables(spark, folder))
+
+
+def campaign_daily_report_deduplicated(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.campaign_daily_report_deduplicated(_tables(spark, folder))
+
+
+# ---------------- Recipients and engagement
+
 def recipient_send_frequency(spark: SparkSession, folder: str) -> DataFrame:
     return engagement.recipient_send_frequency(_tables(spark, folder))
 
@@ -290,6 +349,12 @@ def send_hour_profile(spark: SparkSession, folder: str) -> DataFrame:
     return engagement.send_hour_profile(_tables(spark, folder))
 
 
+def variant_engagement_report(spark: SparkSession, folder: str) -> DataFrame:
+    return engagement.variant_engagement_report(_tables(spark, folder))
+
+
+# ---------------- Incremental runs, publishing and merged tables
+
 def campaign_daily_report_incremental(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write the campaign report's unfinished days under ``out``; return the whole output."""
     return incremental.campaign_daily_report_incremental(_tables(spark, folder), out or work_folder(spark, "campaign-report"))
@@ -317,25 +382,7 @@ def content_rule_upsert(spark: SparkSession, folder: str, table: str | None = No
     return dimensions.merge_content_days(VersionedTable(spark, table or work_folder(spark, "content-rules")), t)
 
 
-def distinct_launch_names_written(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Write each day's launch dimension as CSV with header under ``out``; return it."""
-    from feedloom.sinks.csv import write_daily_csv
-
-    dim = launch.distinct_launch_names(_tables(spark, folder))
-    write_daily_csv(dim, out or work_folder(spark, "launch-dimension"), sort_cols=["LAUNCH_ID", "CAMPAIGN_NAME"],
-                    compression="none")
-    return dim
-
-
-def distinct_content_rules_written(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Write each day's content dimension as CSV with header under ``out``; return it."""
-    from feedloom.sinks.csv import write_daily_csv
-
-    dim = launch.distinct_content_rules(_tables(spark, folder))
-    write_daily_csv(dim, out or work_folder(spark, "content-dimension"),
-                    sort_cols=["LAUNCH_ID", "SIGNATURE_ID", "REGION_NAME", "RULE_NAME"], compression="none")
-    return dim
-
+# ---------------- Streams
 
 def streaming_campaign_counts(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     from feedloom.streaming import jobs as streaming
@@ -367,6 +414,8 @@ def streaming_event_dedup(spark: SparkSession, folder: str, out: str | None = No
     return streaming.event_dedup(spark, folder, out or work_folder(spark, "stream-dedup"))
 
 
+# ---------------- Estimates, components and anomalies
+
 def approx_distinct_recipients_by_launch(spark: SparkSession, folder: str) -> DataFrame:
     return estimates.approx_distinct_recipients_by_launch(_tables(spark, folder))
 
@@ -385,34 +434,3 @@ def campaign_identity_components(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_volume_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     return estimates.feed_volume_anomalies(_tables(spark, folder))
-
-
-def write_campaign_daily_report(spark: SparkSession, folder: str, out: str) -> DataFrame:
-    """Write the campaign report as one gzip CSV per day under ``out``, replacing those days.
-
-    The per-day feed status is computed first and returned; the write runs only after it.
-    """
-    from feedloom.sinks.csv import write_daily_csv
-
-    t = _tables(spark, folder)
-    status = files.feed_day_status(t).cache()
-    status.count()
-    write_daily_csv(campaign.campaign_daily_report(t), out, sort_cols=["CAMPAIGN_ID"])
-    return status
-
-
-def feed_file_status(spark: SparkSession, folder: str) -> DataFrame:
-    return files.feed_file_status(_tables(spark, folder))
-
-
-def write_launch_content_report(spark: SparkSession, folder: str, out: str) -> None:
-    """Write the launch report as plain CSV with header, one folder per day under ``out``;
-    rerunning replaces the days it writes."""
-    from feedloom.sinks.csv import write_daily_csv
-
-    write_daily_csv(launch.launch_content_report(_tables(spark, folder)), out, compression="none",
-                    sort_cols=["LAUNCH_ID", "DYNAMIC_CONTENT_SIGNATURE_ID", "REGION_NAME", "RULE_NAME", "CAMPAIGN_NAME"])
-
-
-def variant_engagement_report(spark: SparkSession, folder: str) -> DataFrame:
-    return engagement.variant_engagement_report(_tables(spark, folder))
