@@ -65,8 +65,12 @@ class FeedTables:
         every = self.full_listing if self.full_listing is not None else self.feed_files
         listing = self.feed_files.where(day_of(F.col("path"), self.layout).isin(list(days)))
         paths = tuple(sorted(r["path"] for r in listing.select("path").collect()))
+        # ingested tables carry a file_day partition column: prune whole days at listing time
+        pruned = {name: (t.where(F.col("file_day").isin(list(days))) if "file_day" in t.columns else t)
+                  for name, t in (("sends", self.sends), ("engagements", self.engagements),
+                                  ("launch_states", self.launch_states), ("content_rules", self.content_rules))}
         return replace(self, feed_files=listing, days=tuple(days), paths=paths, _file_map=[], _facts=[],
-                       full_listing=every)
+                       full_listing=every, **pruned)
 
     @property
     def spark(self) -> SparkSession:

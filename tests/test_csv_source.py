@@ -145,3 +145,26 @@ def test_header_only_probe_reads_the_same_report(spark, tmp_path):
     assert {r["status"] for r in probe.collect()} == {"ok"}
     assert sorted(tuple(r) for r in campaign.campaign_daily_report(quick).collect()) == \
         sorted(tuple(r) for r in campaign.campaign_daily_report(full).collect())
+
+
+def test_ingested_tables_give_the_same_reports_and_prune_days(spark, landing, tmp_path, capsys):
+    import datetime as dt
+
+    from feedloom.sources.ingest import ingest_landing
+    from feedloom.sources.tables import FeedTables
+
+    out = str(tmp_path / "tables")
+    ingest_landing(spark, landing, out, days=[dt.date(2019, 10, 15)])
+    ingest_landing(spark, landing, out, days=[dt.date(2019, 10, 14)])      # days in any order
+    ingest_landing(spark, landing, out, days=[dt.date(2019, 10, 14)])      # a rerun replaces the day
+    raw, _ = read_feed_tables(spark, landing)
+    ingested = FeedTables.parquet(spark, out)
+    for plan in (campaign.campaign_daily_report, launch.launch_content_report):
+        assert sorted(map(tuple, plan(ingested).collect())) == sorted(map(tuple, plan(raw).collect()))
+    day = ingested.for_days([dt.date(2019, 10, 14)])
+    capsys.readouterr()
+    day.sends.explain()
+    plan_text = capsys.readouterr().out
+    assert "PartitionFilters: [isnotnull(file_day" in plan_text or "file_day IN" in plan_text
+    assert sorted(map(tuple, campaign.campaign_daily_report(day).collect())) == \
+        sorted(map(tuple, campaign.campaign_daily_report(raw).collect()))
