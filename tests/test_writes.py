@@ -126,3 +126,25 @@ def test_write_campaign_report_job(spark, sf0001, tmp_path):
     assert len(day_folders) == campaign.campaign_daily_report(t).select("dt").distinct().count()
     for d in day_folders:
         assert len([f for f in os.listdir(os.path.join(out, d)) if f.endswith(".csv.gz")]) == 1
+
+
+def test_day_files_are_sorted_and_byte_stable(spark, sf0001, tmp_path):
+    t = FeedTables.parquet(spark, sf0001)
+    report = campaign.campaign_daily_report(t)
+    a, b = str(tmp_path / "a"), str(tmp_path / "b")
+    write_daily_csv(report, a, sort_cols=["CAMPAIGN_ID"])
+    write_daily_csv(campaign.campaign_daily_report(FeedTables.parquet(spark, sf0001)), b, sort_cols=["CAMPAIGN_ID"])
+
+    def contents(root):
+        out = {}
+        for day in sorted(d for d in os.listdir(root) if d.startswith("dt=")):
+            (name,) = [f for f in os.listdir(os.path.join(root, day)) if f.endswith(".csv.gz")]
+            with gzip.open(os.path.join(root, day, name), "rt") as f:
+                out[day] = f.read()
+        return out
+
+    ca, cb = contents(a), contents(b)
+    assert ca == cb
+    for text in ca.values():
+        keys = [line.split(",")[0] for line in text.splitlines()[1:]]
+        assert keys == sorted(keys)
