@@ -68,10 +68,11 @@ def launch_content_report(t: FeedTables, keep_unnamed: bool = False) -> DataFram
     sends = variant_sends(t, days)
     events = launch_event_counts(t, feeds, days)
     both = sends.join(events, ["dt", "LAUNCH_ID"], "full")
-    content = (distinct_content_rules(t).where(F.col("SIGNATURE_ID") != "-1")
+    # '-1' stands for a missing id in the sends, so it never matches a rule or a name
+    content = (distinct_content_rules(t).where((F.col("SIGNATURE_ID") != "-1") & (F.col("LAUNCH_ID") != "-1"))
                .withColumnRenamed("SIGNATURE_ID", SIG))
     with_rules = both.join(content, ["dt", "LAUNCH_ID", SIG], "left")
-    names = distinct_launch_names(t).where(F.col("LAUNCH_ID").isNotNull())
+    names = distinct_launch_names(t).where(F.col("LAUNCH_ID") != "-1")
     named = with_rules.join(names, ["dt", "LAUNCH_ID"], "left" if keep_unnamed else "inner")
     return named.select("dt", "LAUNCH_ID", SIG, "sent", *feeds, "REGION_NAME", "RULE_NAME", "CAMPAIGN_NAME")
 
@@ -216,7 +217,8 @@ SELECT j2.dt, j2.LAUNCH_ID, j2.sig AS DYNAMIC_CONTENT_SIGNATURE_ID, j2.sent, {",
   c.REGION_NAME, c.RULE_NAME, n.CAMPAIGN_NAME
 FROM j2
 LEFT JOIN c ON c.dt = j2.dt AND c.LAUNCH_ID = j2.LAUNCH_ID AND c.SIGNATURE_ID = j2.sig AND j2.sig <> '-1'
-{join} n ON n.dt = j2.dt AND n.LAUNCH_ID = j2.LAUNCH_ID"""
+  AND j2.LAUNCH_ID <> '-1'
+{join} n ON n.dt = j2.dt AND n.LAUNCH_ID = j2.LAUNCH_ID AND j2.LAUNCH_ID <> '-1'"""
 
 
 LAUNCH_CONTENT_REPORT_SQL = _launch_content_sql(keep_unnamed=False)
