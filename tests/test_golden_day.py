@@ -50,3 +50,17 @@ def test_sent_variant_extract_counts_every_line(spark):
     t = golden_tables(spark)
     df = extracts.sent_variant_extract(t)
     assert sum(int(r[3]) for r in rows(df)) == t.sends.count()
+
+
+def test_sentinel_launch_gets_no_name(spark):
+    from dataclasses import replace
+
+    from tests.golden import TS, key
+
+    t = golden_tables(spark)
+    # made up for the test: a launch_state line whose launch id is literally '-1'
+    ghost = spark.createDataFrame([(key("launch_state"), 9, "-1", None, "Ghost", "RUNNING", TS)], t.launch_states.schema)
+    t = replace(t, launch_states=t.launch_states.unionByName(ghost))
+    left = rows(launch.launch_content_report(t, keep_unnamed=True))
+    assert ("2019-10-14", "-1", "1", "1", None, None, None, None, None, None) in left
+    assert all(r[-1] != "Ghost" for r in left)
