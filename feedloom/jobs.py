@@ -420,6 +420,10 @@ def approx_distinct_recipients_by_launch(spark: SparkSession, folder: str) -> Da
     return estimates.approx_distinct_recipients_by_launch(_tables(spark, folder))
 
 
+def approx_launch_reach(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.approx_launch_reach(_tables(spark, folder))
+
+
 def approx_top_campaigns(spark: SparkSession, folder: str) -> DataFrame:
     return estimates.approx_top_campaigns(_tables(spark, folder))
 

@@ -28,6 +28,19 @@ def approx_distinct_recipients_by_launch(t: FeedTables) -> DataFrame:
     return launch_recipient_sketches(t).select("dt", "LAUNCH_ID", hll_estimate("sketch").alias("recipients_estimate"))
 
 
+def approx_launch_reach(t: FeedTables, sketches: DataFrame | None = None) -> DataFrame:
+    """Per launch over all its days: days with sends and the estimated number of distinct
+    recipients, merged from per-day sketches (``hll_union_agg``).
+
+    ``sketches`` may be stored per-day sketches (as from :func:`launch_recipient_sketches`),
+    so reach over any range of days is answered without rereading lines.
+    """
+    s = sketches if sketches is not None else launch_recipient_sketches(t)
+    return s.groupBy("LAUNCH_ID").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("double").alias("recipients_estimate"))
+
+
 def approx_top_campaigns(t: FeedTables, share: float = 0.01, error: float = 0.0005) -> DataFrame:
     """Campaigns with at least ``share`` of all send lines, found in one bounded-memory pass.
 

@@ -133,3 +133,15 @@ def test_exact_estimate_report_matches_campaign_report(spark, tables):
     j = rep.join(est, ["dt", "CAMPAIGN_ID"], "left").toPandas()
     assert ((j["sent"].fillna(0) - j["sent_estimate"].fillna(0)).abs() < 1e-9).all()
     assert ((j["open"].fillna(0) - j["open_estimate"].fillna(0)).abs() < 1e-9).all()
+
+
+def test_launch_reach_merges_day_sketches(spark, sf001, tables):
+    got = estimates.approx_launch_reach(tables).toPandas()
+    exact = duck(sf001).execute(
+        f"SELECT LAUNCH_ID, count(DISTINCT {S.dt_of('source_file')}) AS d, count(DISTINCT RIID) AS n FROM sends "
+        f"WHERE {S.feed_of('source_file')} = 'sent' AND {S.present('LAUNCH_ID')} GROUP BY ALL").df()
+    m = exact.merge(got, on="LAUNCH_ID", how="outer")
+    assert m["recipients_estimate"].notna().all() and m["n"].notna().all()
+    assert (m["d"] == m["days"]).all()
+    assert (m[m["n"] < 100]["n"] == m[m["n"] < 100]["recipients_estimate"]).all()
+    assert ((m["recipients_estimate"] - m["n"]).abs() <= 0.05 * m["n"]).all()
