@@ -66,7 +66,11 @@ def _lines(spark: SparkSession, folder: str, tables: list[str], columns: list[st
 def campaign_counts(spark: SparkSession, folder: str, out: str, layout: FeedLayout = DEFAULT_LAYOUT,
                     max_files: int | None = None) -> DataFrame:
     """Keep (dt, feed, campaign) line counts current as lines of sends, engagements and
-    launch_states stream in; returns the results table after all available lines."""
+    launch_states stream in; returns the results table after all available lines.
+
+    No line is dropped for arriving late: the stream keeps one state row per (dt, feed,
+    campaign), the size of its results table, and each micro-batch upserts the new totals.
+    """
     checkpoint_root(spark)
     lines = _lines(spark, folder, ["sends", "engagements", "launch_states"], ["CAMPAIGN_ID"], layout, max_files)
     counted = lines.where(F.col("feed").isNotNull() & ~F.col("feed").isin(list(layout.skipped))
@@ -134,7 +138,8 @@ def suppression_upsert(spark: SparkSession, folder: str, out: str, layout: FeedL
     """Keep the bounce suppression list current as bounce lines stream in.
 
     The table is kept per recipient and file day, with absolute totals from the stream's
-    state, so arrival order, batch boundaries and replays do not change it.
+    state (one row per bouncing recipient and day), so arrival order, batch boundaries and
+    replays do not change it.
     """
     checkpoint_root(spark)
     ev = _lines(spark, folder, ["engagements"], ["RIID", TS], layout, max_files).where(F.col("feed") == "bounce")
