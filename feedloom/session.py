@@ -8,6 +8,14 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def _context(spark: SparkSession):
+    """The SparkContext of a classic session; None for a remote (Spark Connect) session."""
+    try:
+        return spark.sparkContext
+    except Exception:  # Spark Connect sessions have no SparkContext on the client
+        return None
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
@@ -15,7 +23,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     registered. On a cluster an unset folder is an error: machine-local folders are not
     visible to every executor and do not survive losing one.
     """
-    sc = spark.sparkContext
+    sc = _context(spark)
+    if sc is None:
+        root = spark.conf.get("spark.checkpoint.dir", None)
+        if not root:
+            raise RuntimeError("spark.checkpoint.dir must name a shared folder")
+        return root.rstrip("/")
     root = sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
         current = sc.getCheckpointDir()
@@ -32,3 +45,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def task_slots(spark: SparkSession) -> int:
+    """A partition count that keeps every task slot busy (shuffle partitions setting)."""
+    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))

@@ -116,7 +116,10 @@ def probe_files(listing: DataFrame, full: bool = True) -> DataFrame:
     count. Without it only the header is read (``lines`` is NULL), and a damaged file
     makes the later read fail instead. The work is spread over the files.
     """
-    files = listing.select("path", "uri", "size_bytes").repartition(max(1, listing.sparkSession.sparkContext.defaultParallelism))
+    from feedloom.session import task_slots
+
+    # an explicit count: files are few but each probe is long, so they must spread out
+    files = listing.select("path", "uri", "size_bytes").repartition(task_slots(listing.sparkSession), "path")
     return files.mapInPandas(_probe if full else _probe_headers, PROBE_SCHEMA)
 
 

@@ -148,3 +148,15 @@ def test_day_files_are_sorted_and_byte_stable(spark, sf0001, tmp_path):
     for text in ca.values():
         keys = [line.split(",")[0] for line in text.splitlines()[1:]]
         assert keys == sorted(keys)
+
+
+def test_uncommitted_version_is_ignored(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path / "t"))
+    rows = spark.createDataFrame([("a", 1)], "k string, v long")
+    table.merge(rows, lambda cur, new: new)
+    # a merge stopped before its commit leaves a folder without _SUCCESS
+    stopped = tmp_path / "t" / "v=000000002"
+    stopped.mkdir()
+    (stopped / "part-00000.parquet").write_bytes(b"partial")
+    assert table.versions() == [1]
+    assert [tuple(r) for r in table.read().collect()] == [("a", 1)]
