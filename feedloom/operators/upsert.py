@@ -30,29 +30,33 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def versions(self) -> list[int]:
+    def _folders(self) -> list[tuple[int, bool]]:
+        """Every version folder with whether its write committed."""
         from pyarrow import fs as pafs
 
         filesystem, path = _fs(self.root)
-        info = filesystem.get_file_info(path)
-        if info.type != pafs.FileType.Directory:
+        if filesystem.get_file_info(path).type != pafs.FileType.Directory:
             return []
         out = []
         for entry in filesystem.get_file_info(pafs.FileSelector(path)):
             name = posixpath.basename(entry.path)
             if entry.type == pafs.FileType.Directory and name.startswith("v="):
                 ok = filesystem.get_file_info(posixpath.join(entry.path, "_SUCCESS"))
-                if ok.type == pafs.FileType.File:
-                    out.append(int(name[2:]))
+                out.append((int(name[2:]), ok.type == pafs.FileType.File))
         return sorted(out)
 
+    def versions(self) -> list[int]:
+        """Committed versions, oldest first."""
+        return [v for v, committed in self._folders() if committed]
+
     def read(self) -> DataFrame | None:
         v = self.versions()
         return self.spark.read.parquet(f"{self.root}/v={v[-1]:09d}") if v else None
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame | None, DataFrame], DataFrame]) -> DataFrame:
         """Write ``combine(current, rows)`` as the next version and return it read back."""
-        v = self.versions()
-        nxt = (v[-1] + 1) if v else 1
+        # number past every folder, committed or not: a stopped merge's folder is never reused
+        folders = self._folders()
+        nxt = (folders[-1][0] + 1) if folders else 1
         combine(self.read(), rows).write.mode("errorifexists").parquet(f"{self.root}/v={nxt:09d}")
         return self.read()

@@ -160,3 +160,7 @@ def test_uncommitted_version_is_ignored(spark, tmp_path):
     (stopped / "part-00000.parquet").write_bytes(b"partial")
     assert table.versions() == [1]
     assert [tuple(r) for r in table.read().collect()] == [("a", 1)]
+    merged = table.merge(spark.createDataFrame([("b", 2)], "k string, v long"),
+                         lambda cur, new: cur.unionByName(new))
+    assert table.versions() == [1, 3]
+    assert sorted(tuple(r) for r in merged.collect()) == [("a", 1), ("b", 2)]
