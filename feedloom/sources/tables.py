@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field, replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,12 @@ TABLE_NAMES = ("sends", "engagements", "launch_states", "content_rules", "feed_f
 
 @dataclass
 class FeedTables:
-    """The five inputs of the reports, as lazily read DataFrames."""
+    """The five inputs of the reports, as lazily read DataFrames.
+
+    A table may be given as a loader (a ``functools.partial`` returning a DataFrame); it is
+    opened the first time a report touches it, so a report reading two tables does not
+    list and open the other three.
+    """
 
     sends: DataFrame
     engagements: DataFrame
@@ -38,12 +44,19 @@ class FeedTables:
     _file_map: list = field(default_factory=list, repr=False)
     _facts: list = field(default_factory=list, repr=False)
 
+    def __getattribute__(self, name: str):
+        value = object.__getattribute__(self, name)
+        if name in TABLE_NAMES and isinstance(value, partial):
+            value = value()
+            object.__setattr__(self, name, value)
+        return value
+
     @classmethod
     def parquet(cls, spark: SparkSession, folder: str, layout: FeedLayout = DEFAULT_LAYOUT) -> "FeedTables":
-        """Read ``<folder>/<table>.parquet`` for the five tables."""
+        """Read ``<folder>/<table>.parquet`` for the five tables, each when first used."""
         folder = folder.rstrip("/")
-        frames = {name: spark.read.parquet(f"{folder}/{name}.parquet") for name in TABLE_NAMES}
-        return cls(layout=layout, **frames)
+        loaders = {name: partial(spark.read.parquet, f"{folder}/{name}.parquet") for name in TABLE_NAMES}
+        return cls(layout=layout, **loaders)
 
     def between(self, start: date, end: date) -> "FeedTables":
         """The same tables restricted to file days from ``start`` to ``end`` (inclusive).
@@ -74,7 +87,7 @@ class FeedTables:
 
     @property
     def spark(self) -> SparkSession:
-        return self.sends.sparkSession
+        return self.feed_files.sparkSession
 
     def facts(self):
         """Feeds (from the whole listing), report days (within the day range) and the number
