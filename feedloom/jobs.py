@@ -200,6 +200,10 @@ def feed_file_status(spark: SparkSession, folder: str) -> DataFrame:
     return files.feed_file_status(_tables(spark, folder))
 
 
+def campaign_daily_report_with_status(spark: SparkSession, folder: str) -> DataFrame:
+    return files.campaign_daily_report_with_status(_tables(spark, folder))
+
+
 def feed_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     return files.feed_schema_drift(_tables(spark, folder))
 

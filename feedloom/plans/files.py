@@ -106,6 +106,23 @@ def feed_file_status(t: FeedTables, key: str = "CAMPAIGN_ID") -> DataFrame:
                     status.alias("status"))
 
 
+def campaign_daily_report_with_status(t: FeedTables) -> DataFrame:
+    """The campaign report with, for each of its feeds, that day's feed status beside the
+    counts (``<feed>_status``), so a NULL count is explained in place.
+
+    The statuses are pivoted to one row per report day before the join, so the join adds
+    a few columns from a table of calendar days to the report rows.
+    """
+    from feedloom.plans.campaign import campaign_daily_report
+
+    report = campaign_daily_report(t)
+    feeds = report.columns[2:]
+    status = feed_day_status(t)
+    per_day = status.groupBy("dt").agg(*[F.max(F.when(F.col("feed") == f, F.col("status"))).alias(f"{f}_status")
+                                         for f in feeds])
+    return report.join(per_day, "dt", "left").select(*report.columns, *[f"{f}_status" for f in feeds])
+
+
 def feed_schema_drift(t: FeedTables, key: str = "CAMPAIGN_ID") -> DataFrame:
     """Each distinct header layout per feed, with its columns and span of days."""
     m = feed_manifest(t.feed_files, t.layout).where(F.col("header").isNotNull())
@@ -212,6 +229,16 @@ f AS (SELECT m.path, m.feed, m.dt, m.size_bytes,
 SELECT *, CASE WHEN size_bytes = 0 THEN 'missing' WHEN NOT has_campaign_id THEN 'missing_column'
   WHEN lines = 0 THEN 'empty' ELSE 'ok' END AS status FROM f"""
 
+def _report_with_status_sql() -> str:
+    from feedloom.plans.campaign import CAMPAIGN_DAILY_REPORT_SQL
+
+    feeds = ("sent",) + S.COUNTED_FEEDS
+    pivot = ", ".join(f"max(CASE WHEN feed = '{f}' THEN status END) AS {S.q(f + '_status')}" for f in feeds)
+    return f"""WITH r AS ({CAMPAIGN_DAILY_REPORT_SQL}), st AS ({FEED_DAY_STATUS_SQL}),
+p AS (SELECT dt, {pivot} FROM st GROUP BY dt)
+SELECT r.*, {", ".join("p." + S.q(f + "_status") for f in feeds)} FROM r LEFT JOIN p ON p.dt = r.dt"""
+
+
 FEED_SCHEMA_DRIFT_SQL = f"""WITH {S.MANIFEST_CTE}
 SELECT feed, header, string_split(header, ',') AS columns, list_contains(string_split(header, ','), 'CAMPAIGN_ID') AS has_campaign_id,
   min(dt) AS first_dt, max(dt) AS last_dt, count(*) AS files
@@ -239,3 +266,6 @@ SELECT dt, count(*) AS changed_files, list_sort(list_distinct(list(feed))) AS fe
 WHERE feed NOT IN ('customer', 'program', 'program_state') AND modified_at > TIMESTAMP '{since}'
   AND dt IN (SELECT dt FROM report_days)
 GROUP BY dt"""
+
+
+CAMPAIGN_DAILY_REPORT_WITH_STATUS_SQL = _report_with_status_sql()
