@@ -168,3 +168,17 @@ def test_ingested_tables_give_the_same_reports_and_prune_days(spark, landing, tm
     assert "PartitionFilters: [isnotnull(file_day" in plan_text or "file_day IN" in plan_text
     assert sorted(map(tuple, campaign.campaign_daily_report(day).collect())) == \
         sorted(map(tuple, campaign.campaign_daily_report(raw).collect()))
+
+
+def test_incremental_report_over_ingested_tables(spark, landing, tmp_path):
+    from feedloom.plans import incremental
+    from feedloom.sources.ingest import ingest_landing
+    from feedloom.sources.tables import FeedTables
+
+    ingest_landing(spark, landing, str(tmp_path / "tables"))
+    tables = FeedTables.parquet(spark, str(tmp_path / "tables"))
+    out = str(tmp_path / "reports")
+    written = incremental.campaign_daily_report_incremental(tables, out)
+    raw, _ = read_feed_tables(spark, landing)
+    assert sorted(map(tuple, written.collect())) == sorted(map(tuple, campaign.campaign_daily_report(raw).collect()))
+    assert incremental.pending_days(FeedTables.parquet(spark, str(tmp_path / "tables")), out) == []
