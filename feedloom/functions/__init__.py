@@ -8,12 +8,14 @@ from feedloom.functions.paths import (
     folder_of,
     is_valid_path,
     day_path,
+    file_day_map,
     sibling_feed_path,
+    tag_by_map,
     with_feed_day,
 )
 
 __all__ = [
     "clean", "is_missing", "is_present", "or_sentinel", "strict_integer",
     "day_of", "feed_of", "file_name_of", "folder_of", "is_valid_path",
-    "day_path", "sibling_feed_path", "with_feed_day",
+    "day_path", "file_day_map", "sibling_feed_path", "tag_by_map", "with_feed_day",
 ]
