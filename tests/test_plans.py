@@ -43,3 +43,17 @@ def test_day_restriction_reaches_the_scan(t, capsys):
 def test_top_launches_limits_before_the_global_ordering(t, capsys):
     plan = _plan(engagement.top_launches_by_clicks(t), capsys)
     assert plan.count("WindowGroupLimit") >= 2
+
+
+def test_funnel_counts_distinct_without_expanding_rows(t, capsys):
+    plan = _plan(engagement.launch_lifetime_funnel(t), capsys)
+    assert "Expand" not in plan
+    assert "partial_count" in plan
+
+
+def test_dedup_collapses_copies_before_the_exchange(t, capsys):
+    from feedloom.plans import quality
+
+    plan = _plan(quality.dedup_events(t), capsys)
+    exchange = plan.index("Exchange hashpartitioning")
+    assert "partial_min" in plan[exchange:] and "partial_count" in plan[exchange:]
