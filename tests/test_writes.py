@@ -164,3 +164,24 @@ def test_uncommitted_version_is_ignored(spark, tmp_path):
                          lambda cur, new: cur.unionByName(new))
     assert table.versions() == [1, 3]
     assert sorted(tuple(r) for r in merged.collect()) == [("a", 1), ("b", 2)]
+
+
+def test_a_report_day_without_rows_is_finished_once(spark, tmp_path):
+    from dataclasses import replace
+
+    from feedloom.plans import incremental as inc
+    from tests.golden import TS, golden_tables
+
+    t = golden_tables(spark)
+    # made up for the test: a header-only sent file makes 2019-10-16 a report day with no rows
+    extra = spark.createDataFrame([("lake/group/v1/sent/2019/10/16/20191016_export_sent_v1.csv.gz", 40, TS,
+                                    "CAMPAIGN_ID,LAUNCH_ID,DYNAMIC_CONTENT_SIGNATURE_ID")], t.feed_files.schema)
+    t = replace(t, feed_files=t.feed_files.unionByName(extra))
+    out = str(tmp_path / "inc")
+    first = inc.campaign_daily_report_incremental(t, out)
+    assert {r["dt"].isoformat() for r in first.collect()} == {"2019-10-14"}
+    assert inc.pending_days(replace(t, _facts=[], _file_map=[]), out) == []
+    log = str(tmp_path / "inc" / inc.FINISHED)
+    before = sorted(os.listdir(log))
+    inc.campaign_daily_report_incremental(replace(t, _facts=[], _file_map=[]), out)
+    assert sorted(os.listdir(log)) == before          # a second run writes nothing
