@@ -68,15 +68,15 @@ def campaign_daily_report_named(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_campaign_daily_report(spark: SparkSession, folder: str, out: str) -> DataFrame:
-    """Write the campaign report as one gzip CSV per day under ``out``, replacing those days.
-
-    The per-day feed status is computed first and returned; the write runs only after it.
-    """
+    """Write the campaign report as one gzip CSV per day under ``out``, replacing those days,
+    and record each day's feed status as parquet under ``out/_status`` (hidden from readers
+    of the report). The status is computed first and returned."""
     from feedloom.sinks.csv import write_daily_csv
 
     t = _tables(spark, folder)
     status = files.feed_day_status(t).cache()
-    status.count()
+    (status.repartition("dt").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("dt").parquet(f"{out.rstrip('/')}/_status"))
     write_daily_csv(campaign.campaign_daily_report(t), out, sort_cols=["CAMPAIGN_ID"])
     return status
 

@@ -126,6 +126,8 @@ def test_write_campaign_report_job(spark, sf0001, tmp_path):
     assert len(day_folders) == campaign.campaign_daily_report(t).select("dt").distinct().count()
     for d in day_folders:
         assert len([f for f in os.listdir(os.path.join(out, d)) if f.endswith(".csv.gz")]) == 1
+    recorded = spark.read.parquet(os.path.join(out, "_status"))
+    assert recorded.count() == status.count()
 
 
 def test_day_files_are_sorted_and_byte_stable(spark, sf0001, tmp_path):
