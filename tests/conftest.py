@@ -7,15 +7,16 @@ from pyspark.sql import SparkSession
 
 @pytest.fixture(scope="session")
 def spark():
-    builder = (SparkSession.builder.master("local[8]").appName("feedloom-tests")
-               .config("spark.sql.shuffle.partitions", "8")
-               .config("spark.ui.enabled", "false")
-               .config("spark.sql.session.timeZone", "UTC")
-               .config("spark.sql.adaptive.enabled", "true"))
-    if not os.environ.get("SPARK_CHECKPOINT_SET"):
-        builder = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="feedloom-ckpt-"))
-    s = builder.getOrCreate()
+    s = (SparkSession.builder.master("local[8]").appName("feedloom-tests")
+         .config("spark.sql.shuffle.partitions", "8")
+         .config("spark.ui.enabled", "false")
+         .config("spark.sql.session.timeZone", "UTC")
+         .config("spark.sql.adaptive.enabled", "true")
+         .getOrCreate())
     s.sparkContext.setLogLevel("ERROR")
+    # use the configured checkpoint folder; only when none is configured make a local one
+    if not s.sparkContext.getConf().get("spark.checkpoint.dir", None) and not s.sparkContext.getCheckpointDir():
+        s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="feedloom-ckpt-"))
     yield s
 
 
