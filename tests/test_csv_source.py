@@ -182,3 +182,13 @@ def test_incremental_report_over_ingested_tables(spark, landing, tmp_path):
     raw, _ = read_feed_tables(spark, landing)
     assert sorted(map(tuple, written.collect())) == sorted(map(tuple, campaign.campaign_daily_report(raw).collect()))
     assert incremental.pending_days(FeedTables.parquet(spark, str(tmp_path / "tables")), out) == []
+
+
+def test_inferred_read_turns_ids_into_numbers(spark, landing):
+    import glob
+
+    from feedloom.sources.csv_feeds import read_csv_inferred
+
+    paths = glob.glob(landing + "/group/v1/sent/2019/10/14/*.csv.gz")
+    df = read_csv_inferred(spark, sorted(paths)[:1])
+    assert dict(df.dtypes)["CAMPAIGN_ID"] in ("int", "bigint")

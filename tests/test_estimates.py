@@ -145,3 +145,16 @@ def test_launch_reach_merges_day_sketches(spark, sf001, tables):
     assert (m["d"] == m["days"]).all()
     assert (m[m["n"] < 100]["n"] == m[m["n"] < 100]["recipients_estimate"]).all()
     assert ((m["recipients_estimate"] - m["n"]).abs() <= 0.05 * m["n"]).all()
+
+
+def test_sampled_estimate_is_close_on_large_cells(spark, data_root):
+    import os
+
+    big = FeedTables.parquet(spark, os.path.join(data_root, "sf0.1"))
+    est = estimates.approx_campaign_daily_report(big, fraction=0.5).toPandas()
+    exact = campaign.campaign_daily_report(big).select("dt", "CAMPAIGN_ID", "sent").toPandas()
+    m = exact.merge(est, on=["dt", "CAMPAIGN_ID"])
+    large = m[m["sent"] >= 1000]
+    assert len(large) > 0
+    # a cell of n >= 1000 lines sampled at one half has a relative standard error under 3.2%
+    assert ((large["sent_estimate"] - large["sent"]).abs() <= 0.16 * large["sent"]).all()
