@@ -123,6 +123,23 @@ def probe_files(listing: DataFrame, full: bool = True) -> DataFrame:
     return files.mapInPandas(_probe if full else _probe_headers, PROBE_SCHEMA)
 
 
+def _key_prefix(root: str) -> str:
+    """What to strip from a file URI to get its key (the root's parent folder)."""
+    parent = root.rstrip("/").rsplit("/", 1)[0] + "/"
+    return parent.replace("file://", "").replace("file:", "")
+
+
+def _read_groups(spark: SparkSession, groups: list, keep: list[str], root: str) -> DataFrame | None:
+    """Union of the header groups (rows with ``uris`` and ``header``), columns by name."""
+    parts = [_read_group(spark, list(g["uris"]), g["header"], keep, _key_prefix(root)) for g in groups]
+    if not parts:
+        return None
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def _read_group(spark: SparkSession, uris: list[str], header: str, keep: list[str], root_parent: str) -> DataFrame:
     names = header.split(",")
     schema = ", ".join(f"`{n}` string" for n in names)
@@ -160,21 +177,15 @@ def read_feed_tables(spark: SparkSession, root: str, layout: FeedLayout = DEFAUL
                 .join(corrupt_days, ["feed", "dt"], "left_anti")
                 .join(listing.select("path", "uri"), "path"))
     groups = readable.groupBy("feed", "header").agg(F.collect_list("uri").alias("uris")).collect()
-    parent = root.rstrip("/").rsplit("/", 1)[0] + "/"
-    parent = parent.replace("file://", "").replace("file:", "")
     role_table = {layout.anchor: "sends", layout.launch_dimension: "launch_states",
                   layout.content_dimension: "content_rules"}
-    frames: dict[str, list[DataFrame]] = {name: [] for name in TABLE_COLUMNS}
+    by_table: dict[str, list] = {name: [] for name in TABLE_COLUMNS}
     for g in groups:
-        table = role_table.get(g["feed"], "engagements")
-        frames[table].append(_read_group(spark, list(g["uris"]), g["header"], TABLE_COLUMNS[table], parent))
+        by_table[role_table.get(g["feed"], "engagements")].append(g)
     tables = {}
-    for name, parts in frames.items():
-        if parts:
-            df = parts[0]
-            for p in parts[1:]:
-                df = df.unionByName(p)
-        else:
+    for name, table_groups in by_table.items():
+        df = _read_groups(spark, table_groups, TABLE_COLUMNS[name], root)
+        if df is None:
             df = spark.createDataFrame([], "source_file string, " + ", ".join(f"`{c}` string" for c in TABLE_COLUMNS[name]))
         tables[name] = df
     # recipient ids are numbers; a malformed one becomes NULL rather than failing the read
@@ -199,14 +210,9 @@ def scan_prefix(spark: SparkSession, root: str, prefix: str, columns: list[str])
     probe = probe_files(listing)
     ok = listing.join(probe.where(F.col("status") == "ok").select("path", "header"), "path")
     groups = ok.groupBy("header").agg(F.collect_list("uri").alias("uris")).collect()
-    parent = root.rstrip("/").rsplit("/", 1)[0] + "/"
-    parent = parent.replace("file://", "").replace("file:", "")
-    parts = [_read_group(spark, list(g["uris"]), g["header"], columns, parent) for g in groups]
-    if not parts:
+    out = _read_groups(spark, groups, columns, root)
+    if out is None:
         return spark.createDataFrame([], "source_file string, " + ", ".join(f"`{c}` string" for c in columns))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
     return out
 
 
