@@ -187,3 +187,27 @@ def test_a_report_day_without_rows_is_finished_once(spark, tmp_path):
     before = sorted(os.listdir(log))
     inc.campaign_daily_report_incremental(replace(t, _facts=[], _file_map=[]), out)
     assert sorted(os.listdir(log)) == before          # a second run writes nothing
+
+
+def test_restatement_rewrites_only_changed_days(spark, sf0001, tmp_path):
+    import time
+
+    from feedloom import jobs
+
+    t = FeedTables.parquet(spark, sf0001)
+    out = str(tmp_path / "r1")
+    write_daily_csv(campaign.campaign_daily_report(t), out, sort_cols=["CAMPAIGN_ID"])
+
+    def stamps():
+        return {d: os.stat(os.path.join(out, d)).st_mtime_ns for d in os.listdir(out) if d.startswith("dt=")}
+
+    before = stamps()
+    time.sleep(0.05)
+    changed = jobs.report_restatement(spark, sf0001, since="2025-06-01 00:00:00", out=out)
+    days = {f"dt={r['dt'].isoformat()}" for r in changed.collect()}
+    after = stamps()
+    assert days and days < set(before)
+    assert {d for d in before if after[d] != before[d]} == days
+    schema = ", ".join(f"`{x.name}` {x.dataType.simpleString()}" for x in campaign.campaign_daily_report(t).schema.fields)
+    back = read_daily_csv(spark, out, schema).select(*campaign.campaign_daily_report(t).columns)
+    assert _same(back, campaign.campaign_daily_report(t))
