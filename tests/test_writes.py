@@ -3,6 +3,7 @@
 import gzip
 import os
 import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -211,3 +212,26 @@ def test_restatement_rewrites_only_changed_days(spark, sf0001, tmp_path):
     schema = ", ".join(f"`{x.name}` {x.dataType.simpleString()}" for x in campaign.campaign_daily_report(t).schema.fields)
     back = read_daily_csv(spark, out, schema).select(*campaign.campaign_daily_report(t).columns)
     assert _same(back, campaign.campaign_daily_report(t))
+
+
+def test_quarantine_split_keeps_every_line(spark, sf0001, tmp_path):
+    from feedloom.plans import quality
+
+    t = FeedTables.parquet(spark, sf0001)
+    out = str(tmp_path / "q")
+    quality.write_quarantine(t, out)
+    clean = spark.read.parquet(os.path.join(out, "table=clean")).count()
+    held = spark.read.parquet(os.path.join(out, "table=quarantine")).count()
+    assert clean + held == t.sends.count() + t.engagements.count()
+    assert held == quality.null_key_quarantine(t).count()
+
+
+def test_dedup_table_rerun_is_identical(spark, sf0001, tmp_path):
+    from feedloom import jobs
+
+    out = str(tmp_path / "d")
+    first = Counter(rows_of_spark(jobs.dedup_events(spark, sf0001, out=out)))
+    second = Counter(rows_of_spark(jobs.dedup_events(spark, sf0001, out=out)))
+    assert first == second
+    assert sum(r[-1] * n for r, n in first.items()) == (FeedTables.parquet(spark, sf0001).sends.count()
+                                                        + FeedTables.parquet(spark, sf0001).engagements.count())
