@@ -113,3 +113,12 @@ def test_hourly_counts_never_drop_lines_replayed_out_of_order(spark, sf0001, tmp
             os.utime(path, (1_700_000_000 - 3600 * i, 1_700_000_000 - 3600 * i))
     hourly = streaming.hourly_feed_counts(spark, landing, str(tmp_path / "h"), max_files=1)
     assert_same(hourly, duck(sf0001), streaming.STREAMING_HOURLY_FEED_COUNTS_SQL)
+
+
+def test_suppression_stream_restart_changes_nothing(spark, sf0001, tmp_path):
+    landing = str(tmp_path / "in")
+    _split(spark, sf0001, landing, "engagements", 2)
+    out = str(tmp_path / "out")
+    first = Counter(rows_of_spark(streaming.suppression_upsert(spark, landing, out, max_files=1)))
+    again = Counter(rows_of_spark(streaming.suppression_upsert(spark, landing, out, max_files=1)))
+    assert first == again
