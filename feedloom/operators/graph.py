@@ -1,9 +1,11 @@
-"""Connected components of a bipartite graph by iterated minimum-label propagation.
+"""Connected components by alternating star contractions.
 
-Each round gives every right node the smallest label of its left nodes, then every left
-node the smallest label of its right nodes; it stops when no label changes, after about
-as many rounds as the graph's diameter. Labels are checkpointed each round to the shared
-checkpoint folder, which keeps the plan short and makes each round restartable.
+Each round first points every node's larger neighbours at the smallest node it sees (large
+star), then every node's smaller neighbours at the smallest of them (small star). The edge
+set shrinks to one star per component in a number of rounds that grows with the logarithm
+of the graph, not with the length of its chains. Minima are found by grouped aggregates and
+joined back, so a node with very many edges is never gathered into one task, and each round
+is checkpointed to the shared checkpoint folder, so a lost executor costs one round.
 """
 
 from __future__ import annotations
@@ -14,21 +16,49 @@ from pyspark.sql import functions as F
 from feedloom.session import checkpoint_root
 
 
-def components(edges: DataFrame, left: str, right: str, max_rounds: int = 100) -> DataFrame:
+def _large_star(edges: DataFrame) -> DataFrame:
+    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+    return both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Expects every edge's ``a`` to be larger than its ``b``."""
+    least = edges.groupBy("a").agg(F.min("b").alias("m"))
+    moved = edges.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    return moved.unionByName(least.withColumnRenamed("m", "b"))
+
+
+def linked_components(links: DataFrame) -> DataFrame:
+    """Label every linked node with the smallest node of its component.
+
+    ``links`` holds pairs in its first two columns, of one orderable type; pairs with a null
+    and links of a node with itself are ignored. Returns (node, component), one row per node
+    that has a link to another node; an empty input gives an empty result.
+    """
+    checkpoint_root(links.sparkSession)
+    a, b = (F.col(f"`{c}`") for c in links.columns[:2])
+    edges = (links.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).where(a.isNotNull() & b.isNotNull())
+             .where("a <> b").distinct().checkpoint(eager=True))
+    mark = None
+    while True:
+        row = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if row == mark or row[0] == 0:
+            break
+        mark = row
+        edges = _small_star(_large_star(edges)).distinct().checkpoint(eager=True)
+    roots = edges.select(F.col("b").alias("node")).distinct().withColumn("component", F.col("node"))
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
+
+
+def components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """Label every ``left`` node with the smallest ``left`` value of its component.
 
-    ``edges`` holds distinct (left, right) pairs; two left nodes are connected when they
-    share a right node. Returns (left, component).
+    ``edges`` holds (left, right) pairs; two left nodes are connected when they share a right
+    node. Returns (left, component), one row per distinct left node.
     """
-    checkpoint_root(edges.sparkSession)
-    edges = edges.select(left, right).distinct().checkpoint(eager=True)
-    labels = edges.select(left).distinct().withColumn("label", F.col(left)).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        right_labels = edges.join(labels, left).groupBy(right).agg(F.min("label").alias("label"))
-        new = (edges.join(right_labels, right).groupBy(left).agg(F.min("label").alias("label"))
-               .checkpoint(eager=True))
-        changed = new.join(labels.withColumnRenamed("label", "old"), left).where(F.col("label") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    edges = edges.select(left, right).where(F.col(left).isNotNull()).distinct()
+    hubs = edges.groupBy(right).agg(F.min(left).alias("_hub"))
+    labels = linked_components(edges.join(hubs, right).select(left, "_hub"))
+    return (edges.select(left).distinct().join(labels.withColumnRenamed("node", left), left, "left")
+            .select(left, F.coalesce("component", left).alias("component")))
