@@ -1,14 +1,14 @@
 """Near-duplicate documents by HyperMinHash sketches.
 
 A document is the set of its distinct word shingles. Its sketch divides the shingles' hashes
-over 256 buckets and keeps, of the smallest hash in each, only the count of leading zeros
+over 160 buckets and keeps, of the smallest hash in each, only the count of leading zeros
 and the next ten bits: 16 bits a register. A bucket without a shingle borrows the register
-of another bucket, in an order fixed for all documents. Bands of six registers are hashed;
+of another bucket, in an order fixed for all documents. Bands of five registers are hashed;
 documents that share a band are candidates. A pair with a similarity of 0.8 shares at least
-one of the 42 bands with a probability of 0.999997, and more similar pairs more often.
+one of the 32 bands with a probability of 0.999997, and more similar pairs more often.
 
 Documents with equal sets are one node from the start. In each band's bucket every node is
-paired with one centre, never with all others. The similarity estimated from the registers,
+paired with one centre, the node that shares most buckets with others, never with all. The similarity estimated from the registers,
 corrected for registers that agree by chance, drops clearly different pairs; the full sets
 decide the rest. Buckets whose nodes are then still in different components go on: a few
 nodes outside the largest component are compared with all others, and a bucket with more of
@@ -26,48 +26,54 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.llm.text import WordHashes, mixed, window_hashes
+from feedloom.llm.text import mixed, window_hashes, word_hashes
 from feedloom.operators.graph import linked_components
 from feedloom.session import checkpoint_root
 
-REGISTERS, ROWS, MANTISSA = 256, 6, 10
+REGISTERS, ROWS, MANTISSA = 160, 5, 10
 BANDS = REGISTERS // ROWS
 #: With at most so many nodes outside its largest component, a bucket compares each of them
 #: with the other components' nodes; with more, it is split by a second band.
 FEW_OUTSIDE = 12
 
 _random = np.random.default_rng(20240229)
-_ORDER = np.argsort(_random.random((REGISTERS, REGISTERS)), axis=1).argsort(axis=1).astype(np.uint8)
+#: For each bucket, the order in which it tries others when it is empty, and their ranks.
+_TRIES = np.argsort(_random.random((REGISTERS, REGISTERS)), axis=1)
+_RANKS = np.argsort(_TRIES, axis=1).astype(np.uint8)
+_TRIES = np.ascontiguousarray(_TRIES.T)
 _FACTORS = _random.integers(1 << 62, 1 << 63, BANDS * ROWS, dtype=np.uint64) | np.uint64(1)
 _BAND = np.arange(BANDS, dtype=np.uint64) << np.uint64(48)
 
 
-def shingle_set(text: bytes | None, size: int, hashes: WordHashes) -> np.ndarray:
+def shingle_set(text: bytes | None, size: int) -> np.ndarray:
     """Sorted distinct 64-bit hashes of a text's shingles, A-Z lower-cased.
 
     A text with fewer than ``size`` words has its whole sequence as one shingle; one without
     words has none.
     """
-    words = hashes.of(text.lower().split()) if text else np.empty(0, np.uint64)
-    return np.unique(window_hashes(words, min(size, len(words)) or 1))
+    words = word_hashes((text or b"").lower())
+    shingles = np.sort(window_hashes(words, min(size, len(words)) or 1))
+    return shingles[np.diff(shingles, prepend=~shingles[:1]) != 0]
 
 
 def registers(shingles: np.ndarray) -> np.ndarray:
     """The sketch of a set that isn't empty: per bucket, leading zeros and mantissa."""
-    bucket = (shingles >> np.uint64(56)).astype(np.intp)
-    first = np.flatnonzero(np.concatenate(([True], bucket[1:] != bucket[:-1])))
-    fraction, exponent = np.frexp((shingles[first] << np.uint64(8)).astype(np.float64))
-    zeros = np.clip(64 - exponent, 0, 63)
-    mantissa = np.clip((fraction * 2 - 1) * (1 << MANTISSA), 0, (1 << MANTISSA) - 1).astype(np.int64)
+    bucket = ((shingles >> np.uint64(32)) * np.uint64(REGISTERS) >> np.uint64(32)).astype(np.intp)
+    first = np.flatnonzero(np.diff(bucket, prepend=-1))  # the set is sorted, so the least of a bucket comes first
     held = bucket[first]
-    sketch = np.zeros(REGISTERS, np.uint16)
-    sketch[held] = (zeros << MANTISSA) | mantissa
-    if len(held) < REGISTERS:
-        empty = np.ones(REGISTERS, bool)
-        empty[held] = False
-        empty = np.flatnonzero(empty)
-        sketch[empty] = sketch[held[_ORDER[np.ix_(empty, held)].argmin(axis=1)]]
-    return sketch
+    fraction, exponent = np.frexp((shingles[first] * np.uint64(REGISTERS)).astype(np.float64) + 1)
+    mantissa = np.minimum((fraction * 2 - 1) * (1 << MANTISSA), (1 << MANTISSA) - 1).astype(np.int32)
+    sketch = np.full(REGISTERS, -1, np.int32)
+    sketch[held] = (np.clip(65 - exponent, 0, 63) << MANTISSA) | mantissa
+    own = sketch.copy()
+    empty = np.flatnonzero(own < 0)
+    if len(held) > 24:
+        for tries in _TRIES[:6]:  # most find a bucket soon
+            sketch[empty] = own[tries[empty]]
+            empty = empty[sketch[empty] < 0]
+    if len(empty):
+        sketch[empty] = own[held[_RANKS[np.ix_(empty, held)].argmin(axis=1)]]
+    return sketch.astype(np.uint16)
 
 
 def band_keys(sketch: np.ndarray) -> np.ndarray:
@@ -97,11 +103,10 @@ def _sketched(size: int):
     schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("node", pa.int64()), ("bands", pa.list_(pa.int64()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for batch in batches:
             counts, nodes, bands = [], [], []
             for text in batch.column(1):
-                shingles = shingle_set(text.as_py(), size, hashes)
+                shingles = shingle_set(text.as_py(), size)
                 counts.append(len(shingles))
                 nodes.append(_node(shingles))
                 bands.append(band_keys(registers(shingles)).view(np.int64) if len(shingles) else None)
@@ -111,47 +116,59 @@ def _sketched(size: int):
 
 
 def _sets(size: int):
-    """Each node's set; rows that only share the doc_id of a node's text are left out."""
+    """Each node's sketch and set; rows that only share the doc_id of a node's text are left out."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for batch in batches:
-            found = [shingle_set(text.as_py(), size, hashes) for text in batch.column(1)]
+            found = [shingle_set(text.as_py(), size) for text in batch.column(1)]
             same = [_node(shingles) == node.as_py() for shingles, node in zip(found, batch.column(0))]
-            sets = pa.array([shingles.tobytes() for shingles in found], pa.binary())
+            sets = pa.array([registers(s).tobytes() + s.tobytes() if len(s) else b"" for s in found], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column(0), sets], ["node", "shingles"]).filter(pa.array(same, pa.bool_()))
 
     return run
 
 
 def _similar(percent: int):
-    def linked(a: np.ndarray, b: np.ndarray) -> bool:
+    def parts(value: pa.Scalar) -> tuple[np.ndarray, np.ndarray]:
+        data = value.as_buffer()
+        return np.frombuffer(data, np.uint16, REGISTERS), np.frombuffer(data, np.uint64, offset=2 * REGISTERS)
+
+    def linked(left: pa.Scalar, right: pa.Scalar) -> bool:
+        (sketch_a, a), (sketch_b, b) = parts(left), parts(right)
         if 100 * min(len(a), len(b)) < percent * max(len(a), len(b)):
             return False
-        if estimated_similarity(registers(a), registers(b), len(a), len(b)) < 0.0075 * percent:
+        if estimated_similarity(sketch_a, sketch_b, len(a), len(b)) < 0.0075 * percent:
             return False
-        union = len(np.union1d(a, b))
-        return 100 * (len(a) + len(b) - union) >= percent * union
+        both = np.sort(np.concatenate((a, b)))
+        shared = int(np.count_nonzero(both[1:] == both[:-1]))
+        return 100 * shared >= percent * (len(both) - shared)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            left, right = batch.column("left"), batch.column("right")
-            keep = [linked(np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)) for a, b in zip(left, right)]
+            keep = [linked(a, b) for a, b in zip(batch.column("left"), batch.column("right"))]
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     return run
 
 
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The distinct pairs (a, b) whose full sets are similar enough."""
+    """The pairs (a, b) whose full sets are similar enough."""
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("right"))
-    return pairs.distinct().join(left, "a").join(right, "b").mapInArrow(_similar(percent), "a long, b long").checkpoint(eager=True)
+    return pairs.join(left, "a").join(right, "b").mapInArrow(_similar(percent), "a long, b long").checkpoint(eager=True)
 
 
 def _starred(rows: DataFrame) -> DataFrame:
-    """Rows (key, node) of keys that several nodes share, with the key's centre."""
-    centres = rows.groupBy("key").agg(F.min("node").alias("centre"), F.max("node").alias("last")).where("centre < last")
-    return rows.join(centres.select("key", "centre"), "key")
+    """Rows (key, node) of keys that several nodes share, with the key's centre: the node that
+    meets most others over all keys, as the original of many copies does."""
+    shared = rows.join(rows.groupBy("key").agg(F.count("*").alias("nodes")).where("nodes > 1"), "key").checkpoint(eager=True)
+    met = shared.join(shared.groupBy("node").agg(F.sum("nodes").alias("met")), "node")
+    centres = met.groupBy("key").agg(F.max(F.struct("met", "node")).alias("most")).select("key", F.col("most.node").alias("centre"))
+    return shared.select("key", "node").join(centres, "key").checkpoint(eager=True)
+
+
+def _with_centres(rows: DataFrame) -> DataFrame:
+    """Each node with the centres of its keys, as ordered pairs."""
+    return rows.where("node <> centre").select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b"))
 
 
 def _unsettled(rows: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -184,25 +201,26 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
                 .persist(StorageLevel.DISK_ONLY))
     # equal sets have equal sketches, so any one of a node's bands will do
     bands = sketches.where("node is not null").groupBy("node").agg(F.first("bands").alias("bands")).select("node", F.explode("bands").alias("key"))
-    rows = _starred(bands).checkpoint(eager=True)
+    rows = _starred(bands)
 
     # one text for each node that shares a band; texts are read again rather than kept as sets
     wanted = sketches.join(rows.select("node").distinct(), "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     sets = (texts.join(wanted, "doc_id").select("node", "text").mapInArrow(_sets(shingle_words), "node long, shingles binary")
             .persist(StorageLevel.DISK_ONLY))
-    links = _links(rows.where("node <> centre").select(F.col("centre").alias("a"), F.col("node").alias("b")), sets, percent)
+    compared = _with_centres(rows).distinct().checkpoint(eager=True)
+    links = _links(compared, sets, percent)
     left, labels = _unsettled(rows, links)
     while not left.isEmpty():
         few = left.where(F.col("outside") <= FEW_OUTSIDE)
-        outsiders = few.where("component <> main and node <> centre").select("key", F.col("node").alias("a"), F.col("component").alias("own"))
-        pairs = (few.where("node <> centre").select("key", F.col("node").alias("b"), "component").join(outsiders, "key")
-                 .where("component <> own").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
+        outsiders = few.where("component <> main and node <> centre").select("key", F.col("node").alias("x"), F.col("component").alias("own"))
+        pairs = (few.where("node <> centre").join(outsiders, "key").where("component <> own")
+                 .select(F.least("node", "x").alias("a"), F.greatest("node", "x").alias("b")))
         many = left.where(F.col("outside") > FEW_OUTSIDE).select("node", F.col("key").alias("outer"))
-        split = (_starred(many.join(bands, "node").where("key <> outer").select("node", F.xxhash64("outer", "key").alias("key")))
-                 .checkpoint(eager=True))
-        pairs = pairs.unionByName(split.where("node <> centre").select(F.col("centre").alias("a"), F.col("node").alias("b")))
+        rows = _starred(many.join(bands, "node").where("key <> outer").select("node", F.xxhash64(F.least("outer", "key"), F.greatest("outer", "key")).alias("key")).distinct())
+        pairs = pairs.unionByName(_with_centres(rows)).distinct().join(compared, ["a", "b"], "left_anti").checkpoint(eager=True)
+        compared = compared.unionByName(pairs)
         links = links.unionByName(_links(pairs, sets, percent))
-        left, labels = _unsettled(split, links)
+        left, labels = _unsettled(rows, links)
 
     named = sketches.select("doc_id", "n_shingles", "node").join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     names = named.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))

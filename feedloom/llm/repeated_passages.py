@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.llm.text import WordHashes, window_hashes
+from feedloom.llm.text import window_hashes, word_hashes
 from feedloom.session import checkpoint_root
 
 PERIOD = 31
@@ -44,9 +44,8 @@ def _rows(row_ids, values: list[np.ndarray], *more: list[np.ndarray], names: lis
 
 def _emit_anchors(window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for batch in batches:
-            found = [np.unique(_anchors(hashes.of(text.as_py().split()), window)[1]).view(np.int64) for text in batch.column("words")]
+            found = [np.unique(_anchors(word_hashes(text.as_py()), window)[1]).view(np.int64) for text in batch.column("words")]
             yield _rows([batch.column("row")], found, names=["row", "anchor"])
 
     return run
@@ -56,11 +55,10 @@ def _emit_windows(window: int):
     """Hashes of the windows around each text's shared anchors."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for batch in batches:
             found, starts = [], []
             for text, shared in zip(batch.column("words"), batch.column("anchors")):
-                words = hashes.of(text.as_py().split())
+                words = word_hashes(text.as_py())
                 at, anchors = _anchors(words, window)
                 at = at[np.isin(anchors.view(np.int64), shared.values.to_numpy())]
                 ends = np.zeros(len(words) + 2, np.int64)

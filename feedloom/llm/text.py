@@ -1,4 +1,4 @@
-"""Words of whole texts and their hashes, for use inside tasks.
+"""Hashes of the words of whole texts, for use inside tasks.
 
 A word is a run of bytes other than the space and the characters tab to carriage return,
 which is what ``bytes.split()`` yields.
@@ -6,28 +6,54 @@ which is what ``bytes.split()`` yields.
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
-import xxhash
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _FINAL = np.uint64(0xD6E8FEB86659FD93)
 _HALF = np.uint64(32)
+_SPACES = np.isin(np.arange(256), [32, *range(9, 14)])
+_BYTES = np.random.default_rng(7).integers(0, 1 << 64, 256, np.uint64)
+_space = re.compile(rb"[\x20\x09-\x0D]").search
+#: A longer text is hashed in parts of about this many bytes.
+_PART = 1 << 16
+
+
+def _powers(base: int, count: int) -> np.ndarray:
+    factors = np.full(count, base, np.uint64)
+    factors[0] = 1
+    return np.cumprod(factors)
+
 
+class _Scale:
+    """Powers of an odd number and of its inverse modulo 2^64, as many as were needed yet."""
 
-class WordHashes(dict):
-    """The 64-bit hash of each word, remembered until ``limit`` words are held."""
+    base = 0x5851F42D4C957F2D
+    up = down = np.ones(1, np.uint64)
 
-    def __init__(self, limit: int = 1 << 18):
-        self.limit = limit
+    @classmethod
+    def reach(cls, count: int) -> None:
+        if len(cls.up) < count:
+            cls.up, cls.down = _powers(cls.base, 2 * count), _powers(pow(cls.base, -1, 1 << 64), 2 * count)
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= self.limit:
-            self.clear()
-        value = self[word] = xxhash.xxh64_intdigest(word)
-        return value
 
-    def of(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+def word_hashes(text: bytes) -> np.ndarray:
+    """A 64-bit hash for each word of a text, in order, in a few passes over its bytes."""
+    if len(text) > _PART and (cut := _space(text, _PART)):
+        parts, at = [], 0
+        while cut:
+            parts.append(word_hashes(text[at : cut.start()]))
+            at = cut.end()
+            cut = _space(text, at + _PART)
+        return np.concatenate((*parts, word_hashes(text[at:])))
+    data = np.frombuffer(text, np.uint8)
+    _Scale.reach(len(data) + 1)
+    edges = np.flatnonzero(np.diff(_SPACES[data], prepend=True, append=True))
+    starts, ends = edges[::2], edges[1::2]
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTES[data] * _Scale.up[: len(data)], out=sums[1:])
+    return mixed((sums[ends] - sums[starts]) * _Scale.down[starts])
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
