@@ -12,7 +12,7 @@ paired with one centre, the node that shares most buckets with others, never wit
 corrected for registers that agree by chance, drops clearly different pairs; the full sets
 decide the rest. Buckets whose nodes are then still in different components go on: a few
 nodes outside the largest component are compared with all others, and a bucket with more of
-them is split by a second band. Nothing is capped.
+them is split by a second band before the same is done in its parts. Nothing is capped.
 """
 
 from __future__ import annotations
@@ -35,6 +35,8 @@ BANDS = REGISTERS // ROWS
 #: With at most so many nodes outside its largest component, a bucket compares each of them
 #: with the other components' nodes; with more, it is split by a second band.
 FEW_OUTSIDE = 12
+#: At most so many rows of one or two numbers (16 MB) are broadcast.
+FEW_ROWS = 1 << 20
 
 _random = np.random.default_rng(20240229)
 #: For each bucket, the order in which it tries others when it is empty, and their ranks.
@@ -150,11 +152,17 @@ def _similar(percent: int):
     return run
 
 
+def _checked(rows: DataFrame) -> DataFrame:
+    """Short checkpointed rows, sent to every executor if they are few; else joined by a shuffle."""
+    return F.broadcast(rows) if rows.count() <= FEW_ROWS else rows
+
+
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full sets are similar enough."""
+    """The pairs (a, b) whose full sets are similar enough; only sets that are needed move."""
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("left"))
-    right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("right"))
-    return pairs.join(left, "a").join(right, "b").mapInArrow(_similar(percent), "a long, b long").checkpoint(eager=True)
+    right = sets.join(_checked(pairs.select(F.col("b").alias("node")).distinct().checkpoint(eager=True)), "node", "left_semi")
+    right = right.select(F.col("node").alias("b"), F.col("shingles").alias("right"))
+    return left.join(_checked(pairs), "a").join(right, "b").mapInArrow(_similar(percent), "a long, b long").checkpoint(eager=True)
 
 
 def _starred(rows: DataFrame) -> DataFrame:
@@ -204,20 +212,26 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     rows = _starred(bands)
 
     # one text for each node that shares a band; texts are read again rather than kept as sets
-    wanted = sketches.join(rows.select("node").distinct(), "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    sets = (texts.join(wanted, "doc_id").select("node", "text").mapInArrow(_sets(shingle_words), "node long, shingles binary")
+    wanted = (sketches.join(_checked(rows.select("node").distinct().checkpoint(eager=True)), "node").groupBy("node")
+              .agg(F.min("doc_id").alias("doc_id")).checkpoint(eager=True))
+    sets = (texts.join(_checked(wanted), "doc_id").select("node", "text").mapInArrow(_sets(shingle_words), "node long, shingles binary")
             .persist(StorageLevel.DISK_ONLY))
     compared = _with_centres(rows).distinct().checkpoint(eager=True)
     links = _links(compared, sets, percent)
     left, labels = _unsettled(rows, links)
-    while not left.isEmpty():
-        few = left.where(F.col("outside") <= FEW_OUTSIDE)
+    for most in (FEW_OUTSIDE, None):  # large buckets are split first, and compared when split
+        if left.isEmpty():
+            break
+        few = left if most is None else left.where(F.col("outside") <= most)
         outsiders = few.where("component <> main and node <> centre").select("key", F.col("node").alias("x"), F.col("component").alias("own"))
         pairs = (few.where("node <> centre").join(outsiders, "key").where("component <> own")
                  .select(F.least("node", "x").alias("a"), F.greatest("node", "x").alias("b")))
-        many = left.where(F.col("outside") > FEW_OUTSIDE).select("node", F.col("key").alias("outer"))
-        rows = _starred(many.join(bands, "node").where("key <> outer").select("node", F.xxhash64(F.least("outer", "key"), F.greatest("outer", "key")).alias("key")).distinct())
-        pairs = pairs.unionByName(_with_centres(rows)).distinct().join(compared, ["a", "b"], "left_anti").checkpoint(eager=True)
+        if most is not None:
+            many = left.where(F.col("outside") > most).select("node", F.col("key").alias("outer"))
+            rows = _starred(many.join(bands, "node").where("key <> outer")
+                            .select("node", F.xxhash64(F.least("outer", "key"), F.greatest("outer", "key")).alias("key")).distinct())
+            pairs = pairs.unionByName(_with_centres(rows))
+        pairs = pairs.distinct().join(compared, ["a", "b"], "left_anti").checkpoint(eager=True)
         compared = compared.unionByName(pairs)
         links = links.unionByName(_links(pairs, sets, percent))
         left, labels = _unsettled(rows, links)
