@@ -14,6 +14,7 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import io
 import re
 import uuid
 from collections.abc import Iterator
@@ -33,7 +34,7 @@ _PIECES = "origin string, number int, total long, record_type string, page_id lo
 
 def _record(headers: dict[str, object], block: bytes) -> bytes:
     lines = "".join(f"{name}: {value}\r\n" for name, value in headers.items() if value is not None)
-    return gzip.compress(f"WARC/1.1\r\n{lines}Content-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n", 6, mtime=0)
+    return gzip.compress(f"WARC/1.1\r\n{lines}Content-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n", 1, mtime=0)
 
 
 def _response(payload: bytes) -> bytes:
@@ -68,8 +69,7 @@ def _write(folder: str, date: str, segment: int):
         address, row = f"{folder}/part-{TaskContext.get().partitionId():06d}.warc.gz", 0
         with NewFile(address) as out:
             for batch in batches:
-                for i in range(batch.num_rows):
-                    page = batch.slice(i, 1).to_pylist()[0]
+                for page in batch.to_pylist():
                     name = str(uuid.uuid5(uuid.NAMESPACE_URL, f"{address}#{row}"))
                     for record in _page_records(page, name, date, segment):
                         out.write(record)
@@ -133,7 +133,7 @@ def _pieces(segmented: bool):
             for address in batch.column("path").to_pylist():
                 store, path = open_store(address)
                 held, size = [], 0
-                with store.open_input_stream(path, compression=None) as raw, gzip.GzipFile(fileobj=raw) as stream:
+                with store.open_input_stream(path, compression=None) as raw, io.BufferedReader(gzip.GzipFile(fileobj=raw), 1 << 18) as stream:
                     for headers, block in _parsed(stream, address):
                         if headers.get("warc-type") in ("response", "revisit", "continuation") and ("warc-segment-number" in headers) == segmented:
                             held.append(row(headers, block))
