@@ -31,9 +31,6 @@ class FeedLayout:
     content_dimension: str = "dynamic_content"
     skipped: tuple[str, ...] = ("customer", "program", "program_state")
     null_tokens: tuple[str, ...] = field(default=NULL_TOKENS)
-    # Most listed files whose parsed keys are broadcast (about 150 bytes each in the hash
-    # table); a larger listing makes every line parse its own key instead.
-    broadcast_max_rows: int = 500_000
 
     @property
     def path_regex(self) -> str:

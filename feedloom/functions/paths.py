@@ -69,11 +69,10 @@ def with_feed_day(df: DataFrame, path_col: str = "source_file",
 
 
 def file_day_map(listing: DataFrame, layout: FeedLayout = DEFAULT_LAYOUT) -> DataFrame:
-    """Feed and day of each listed key (``path``), parsed once per file, to broadcast."""
+    """Feed and day of each listed key (``path``), parsed once per file."""
     p = F.col("source_file")
     keys = listing.select(F.col("path").alias("source_file")).distinct()
-    return F.broadcast(keys.select("source_file", feed_of(p, layout).alias("_feed"), day_of(p, layout).alias("_dt"),
-                                   F.lit(True).alias("_listed")))
+    return keys.select("source_file", feed_of(p, layout).alias("_feed"), day_of(p, layout).alias("_dt"), F.lit(True).alias("_listed"))
 
 
 def tag_by_map(df: DataFrame, file_map: DataFrame | None, layout: FeedLayout = DEFAULT_LAYOUT) -> DataFrame:

@@ -276,7 +276,7 @@ def null_key_quarantine(spark: SparkSession, folder: str, out: str | None = None
     """Write clean and quarantined lines under ``out`` in one pass; return the quarantine."""
     out = out or work_folder(spark, "quarantine")
     quality.write_quarantine(_tables(spark, folder), out)
-    return spark.read.parquet(f"{out}/table=quarantine")
+    return spark.read.parquet(out).where("table = 'quarantine'").drop("table")
 
 
 def dedup_events(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

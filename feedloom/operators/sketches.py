@@ -1,59 +1,23 @@
-"""Bounded-memory summaries: heavy hitters (Misra-Gries) and distinct counts (HLL sketches).
-
-A Misra-Gries summary with ``k`` counters estimates every item's count from below with
-error at most n / (k + 1). Summaries of disjoint parts add up with the same guarantee, so
-each Spark partition builds one in a single pass over Arrow batches, and the per-partition
-summaries (at most ``k`` rows each) are summed by an ordinary aggregate.
-"""
+"""Bounded-memory summaries: heavy hitters and distinct counts, by Spark's built-in sketches."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-TOTAL_KEY = "\u0000total"
-
-
-def _misra_gries(column: str, k: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        total = 0
-        for batch in batches:
-            values = batch[column]
-            total += len(values)
-            counters = counters.add(values.value_counts(), fill_value=0).astype("int64")
-            if len(counters) > k:
-                cut = counters.nlargest(k + 1).iloc[-1]
-                counters = counters - cut
-                counters = counters[counters > 0]
-        keys = [str(x) for x in counters.index] + [TOTAL_KEY]
-        yield pd.DataFrame({"item": keys, "n": list(counters.astype("int64")) + [total]})
-
-    return summarise
-
 
 def heavy_hitters(df: DataFrame, column: str, share: float, k: int) -> DataFrame:
-    """Items holding at least ``share`` of the rows, with lower-bound estimates.
+    """Items holding at least ``share`` of the rows, with estimated counts.
 
-    Every item with a true share of at least ``share`` is returned; an item's estimate is
-    at most n / (k + 1) below its true count, so choosing ``k`` sets the error. One pass
-    over ``df``; the driver only receives the row total.
+    One aggregate builds a frequent-items sketch of ``4 * k`` counters or more, whose
+    estimates are off by less than n / ``k``; items up to that much below ``share`` may
+    appear too.
     """
-    from feedloom.session import checkpoint_root
-
-    checkpoint_root(df.sparkSession)
-    parts = df.select(F.col(column).cast("string").alias(column)).mapInPandas(
-        _misra_gries(column, k), "item string, n long")
-    summary = parts.groupBy("item").agg(F.sum("n").alias("n")).checkpoint(eager=True)
-    total_row = summary.where(F.col("item") == TOTAL_KEY).collect()
-    total = int(total_row[0]["n"]) if total_row else 0
-    slack = total / (k + 1)
-    return (summary.where((F.col("item") != TOTAL_KEY) & (F.col("n") >= share * total - slack))
-            .select(F.col("item").alias(column), F.col("n").cast("double").alias("estimate"),
-                    F.lit(total).alias("total")))
+    top = F.expr(f"approx_top_k(`{column}`, {int(1 / share) + 1}, {max(4 * k, 10_000)})")
+    summary = df.select(F.col(column).cast("string").alias(column)).agg(top.alias("top"), F.count("*").alias("total"))
+    return (summary.select(F.explode("top").alias("found"), "total")
+            .select(F.col("found.item").alias(column), F.col("found.count").cast("double").alias("estimate"), "total")
+            .where((F.col("estimate") >= (share - 1 / k) * F.col("total")) & F.col(column).isNotNull()))
 
 
 def hll_estimate(sketch: str) -> F.Column:

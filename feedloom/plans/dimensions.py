@@ -97,7 +97,7 @@ def merge_bounce_days(t: FeedTables, out: str, days: list | None = None) -> Data
         rows = rows.where(F.col("dt").isin(days))
     (rows.hint("rebalance", "dt").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("dt").parquet(out))
-    return engagement.suppression_list(t.spark.read.parquet(out))
+    return engagement.suppression_list(t.spark.read.schema(rows.schema).parquet(out))
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

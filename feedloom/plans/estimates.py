@@ -44,8 +44,7 @@ def approx_launch_reach(t: FeedTables, sketches: DataFrame | None = None) -> Dat
 def approx_top_campaigns(t: FeedTables, share: float = 0.01, error: float = 0.0005) -> DataFrame:
     """Campaigns with at least ``share`` of all send lines, found in one bounded-memory pass.
 
-    The summary keeps ``1 / error`` counters per partition; estimates are at most
-    ``error`` times the number of lines below the true counts.
+    Estimates are off by less than ``error`` times the number of lines.
     """
     s = t.sent_lines("CAMPAIGN_ID").where(is_present("CAMPAIGN_ID"))
     k = int(1 / error)
@@ -81,8 +80,9 @@ def campaign_identity_components(t: FeedTables) -> DataFrame:
     """Campaign ids connected through shared launches in the sent feed, with component size."""
     s = t.sent_lines("CAMPAIGN_ID", "LAUNCH_ID").where(is_present("CAMPAIGN_ID") & is_present("LAUNCH_ID"))
     labels = components(s.select("CAMPAIGN_ID", "LAUNCH_ID"), "CAMPAIGN_ID", "LAUNCH_ID")
-    size = F.count(F.lit(1)).over(Window.partitionBy("component"))
-    return labels.select("CAMPAIGN_ID", "component", size.alias("size"))
+    labels = labels.checkpoint(eager=True)
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "component").select("CAMPAIGN_ID", "component", "size")
 
 
 def feed_volume_anomalies(t: FeedTables, history: int = 7, min_history: int = 3,

@@ -105,17 +105,15 @@ class FeedTables:
         """Report days as a broadcast local relation (bounded by calendar days)."""
         return F.broadcast(self.facts().report_days_df(self.spark))
 
-    def file_map(self) -> DataFrame | None:
-        """Feed and day of every listed file key, parsed once per file, ready to broadcast.
+    def file_map(self) -> DataFrame:
+        """Feed and day of every listed file key, parsed once per file.
 
-        The listing has one row per file (about a dozen per day), not per line, so it is
-        broadcast after checking its size; beyond ``layout.broadcast_max_rows`` files this
-        returns None and keys are parsed on each line instead.
+        The listing has one row per file (about a dozen per day), not per line; Spark
+        broadcasts it when its size allows and joins it by a shuffle otherwise.
         """
         if not self._file_map:
             every = self.full_listing if self.full_listing is not None else self.feed_files
-            too_big = self.facts().paths > self.layout.broadcast_max_rows
-            self._file_map.append(None if too_big else file_day_map(every, self.layout))
+            self._file_map.append(file_day_map(every, self.layout))
         return self._file_map[0]
 
     def tag(self, df: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trig
     return reader.parquet(folder)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def table_exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).limit(0).collect()
         return True
@@ -52,7 +52,7 @@ def partition_upsert(out: str, part_col: str, keys: list[str]) -> Callable[[Data
             return
         touched = [r[0] for r in batch.select(part_col).distinct().collect()]
         merged = batch
-        if _exists(spark, out):
+        if table_exists(spark, out):
             cond = F.col(part_col).isin([v for v in touched if v is not None])
             if None in touched:
                 cond = cond | F.col(part_col).isNull()
@@ -60,7 +60,7 @@ def partition_upsert(out: str, part_col: str, keys: list[str]) -> Callable[[Data
             on = reduce(lambda a, b: a & b, [current[k].eqNullSafe(batch[k]) for k in keys])
             merged = current.join(batch, on, "left_anti").unionByName(batch)
         merged = merged.checkpoint(eager=True)
-        (merged.repartition(part_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (merged.hint("rebalance", part_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(part_col).parquet(out))
 
     return upsert

@@ -12,7 +12,7 @@ from feedloom.plans import engagement
 from feedloom.plans import sql_parts as S
 from feedloom.plans.quality import DEDUP_EVENTS_SQL, EVENT_COLUMNS
 from feedloom.session import checkpoint_root
-from feedloom.streaming.io import partition_upsert, run_available, stream_table
+from feedloom.streaming.io import partition_upsert, run_available, stream_table, table_exists
 
 TS = "EVENT_CAPTURED_DT"
 
@@ -40,16 +40,14 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 
 def _listing_map(spark: SparkSession, folder: str, layout: FeedLayout) -> DataFrame | None:
-    """File map from the landing listing already in ``folder`` (None when there is none or
-    it is larger than the broadcast bound); files listed later are parsed per line."""
+    """File map from the landing listing already in ``folder`` (None when there is none);
+    files listed later are parsed per line."""
     try:
         listing = spark.read.option("pathGlobFilter", "feed_files*.parquet").parquet(folder.rstrip("/"))
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
             return None
         raise
-    if listing.count() > layout.broadcast_max_rows:
-        return None
     return file_day_map(listing, layout)
 
 
@@ -147,7 +145,8 @@ def suppression_upsert(spark: SparkSession, folder: str, out: str, layout: FeedL
                                        F.max(TS).alias("last_bounce_at"))
     run_available(agg.writeStream.outputMode("update").foreachBatch(partition_upsert(f"{out}/table", "dt", ["RIID", "dt"])),
                   f"{out}/checkpoint")
-    return engagement.suppression_list(spark.read.parquet(f"{out}/table"))
+    table = spark.read.parquet(f"{out}/table") if table_exists(spark, f"{out}/table") else spark.createDataFrame([], agg.schema)
+    return engagement.suppression_list(table)
 
 
 def event_dedup(spark: SparkSession, folder: str, out: str, within: str = "6 days",

@@ -6,6 +6,7 @@ import random
 import pandas as pd
 import pytest
 
+from feedloom.operators.graph import components
 from feedloom.operators.sketches import heavy_hitters
 from feedloom.plans import campaign, engagement, estimates, files
 from feedloom.plans import sql_parts as S
@@ -158,3 +159,10 @@ def test_sampled_estimate_is_close_on_large_cells(spark, data_root):
     assert len(large) > 0
     # a cell of n >= 1000 lines sampled at one half has a relative standard error under 3.2%
     assert ((large["sent_estimate"] - large["sent"]).abs() <= 0.16 * large["sent"]).all()
+
+
+def test_components_of_a_long_chain(spark):
+    """A chain of 300 ids, each sharing one launch with the next."""
+    links = [(f"c{i:03d}", f"l{j}") for i in range(300) for j in (i, i + 1)]
+    got = components(spark.createDataFrame(links, "c string, l string"), "c", "l").collect()
+    assert len(got) == 300 and {r["component"] for r in got} == {"c000"}
