@@ -23,7 +23,7 @@ from feedloom.session import checkpoint_root
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: Words in a block, and blocks in an output shard, about.
-BLOCK_WORDS, SHARD_BLOCKS = 1 << 15, 1 << 10
+BLOCK_WORDS, SHARD_BLOCKS = 1 << 15, 1 << 6
 
 
 def target_sizes(sizes: list[int], weights: list[float], most: float) -> list[float]:

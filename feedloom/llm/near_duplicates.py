@@ -35,6 +35,9 @@ BANDS = REGISTERS // ROWS
 #: With at most so many nodes outside its largest component, a bucket compares each of them
 #: with the other components' nodes; with more, it is split by a second band.
 FEW_OUTSIDE = 12
+#: A large bucket is split by each of so many of its nodes' next bands. A similar pair shares
+#: one of them with a probability of 0.96, in each of the ten buckets it shares on average.
+SECOND_BANDS = 8
 #: At most so many rows of one or two numbers (16 MB) are broadcast.
 FEW_ROWS = 1 << 20
 
@@ -208,8 +211,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     sketches = (texts.mapInArrow(_sketched(shingle_words), "doc_id long, n_shingles long, node long, bands array<long>")
                 .persist(StorageLevel.DISK_ONLY))
     # equal sets have equal sketches, so any one of a node's bands will do
-    bands = sketches.where("node is not null").groupBy("node").agg(F.first("bands").alias("bands")).select("node", F.explode("bands").alias("key"))
-    rows = _starred(bands)
+    nodes = sketches.where("node is not null").groupBy("node").agg(F.first("bands").alias("bands"))
+    rows = _starred(nodes.select("node", F.explode("bands").alias("key")))
 
     # one text for each node that shares a band; texts are read again rather than kept as sets
     wanted = (sketches.join(_checked(rows.select("node").distinct().checkpoint(eager=True)), "node").groupBy("node")
@@ -228,8 +231,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
                  .select(F.least("node", "x").alias("a"), F.greatest("node", "x").alias("b")))
         if most is not None:
             many = left.where(F.col("outside") > most).select("node", F.col("key").alias("outer"))
-            rows = _starred(many.join(bands, "node").where("key <> outer")
-                            .select("node", F.xxhash64(F.least("outer", "key"), F.greatest("outer", "key")).alias("key")).distinct())
+            place = F.array_position("bands", F.col("outer")).cast("int")
+            next_bands = F.slice(F.concat("bands", "bands"), place + 1, F.lit(SECOND_BANDS))
+            rows = _starred(many.join(nodes, "node").select("node", "outer", F.explode(next_bands).alias("key")).select("node", F.xxhash64("outer", "key").alias("key")))
             pairs = pairs.unionByName(_with_centres(rows))
         pairs = pairs.distinct().join(compared, ["a", "b"], "left_anti").checkpoint(eager=True)
         compared = compared.unionByName(pairs)
