@@ -1,20 +1,49 @@
-"""Connected components by alternating star contractions.
-
-Each round first points every node's larger neighbours at the smallest node it sees (large
-star), then every node's smaller neighbours at the smallest of them (small star). The edge
-set shrinks to one star per component in a number of rounds that grows with the logarithm
-of the graph, not with the length of its chains. Minima are found by grouped aggregates and
-joined back, so a node with very many edges is never gathered into one task, and each round
-is checkpointed to the shared checkpoint folder, so a lost executor costs one round.
+"""Connected components by contraction within partitions and alternating stars.
+
+Each round first contracts the links of every partition in memory to stars around their
+smallest nodes. Links that fill only one partition are then done. Otherwise every node's
+larger neighbours are pointed at the smallest node it sees (large star), then its smaller
+neighbours at the smallest of them (small star). The number of rounds grows with the
+logarithm of the graph, not with the length of its chains. Partitions hold a fixed number of
+links, and minima are found by grouped aggregates, so a node with very many links is never
+gathered into one task. Each round is checkpointed to the shared checkpoint folder, so a lost
+executor costs one round.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.session import checkpoint_root
 
+#: Links that one task contracts in memory.
+LINKS_TOGETHER = 1 << 20
+
+
+def _contracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One link from each node to the smallest node that the partition's links connect it with."""
+    batches = list(batches)
+    if not batches:
+        return
+    links = pa.Table.from_batches(batches)
+    ends = np.concatenate([links[name].to_numpy() for name in ("a", "b")])
+    nodes, ends = np.unique(ends, return_inverse=True)
+    a, b = ends.reshape(2, -1)
+    least = np.arange(len(nodes))
+    while (differ := least[a] != least[b]).any():
+        a, b = a[differ], b[differ]
+        np.minimum.at(least, np.maximum(least[a], least[b]), np.minimum(least[a], least[b]))
+        while (further := least[least] != least).any():
+            least[further] = least[least[further]]
+    linked = np.flatnonzero(least != np.arange(len(nodes)))
+    kind = links.schema.field("a").type
+    yield from pa.table({"a": pa.array(nodes[linked], kind), "b": pa.array(nodes[least[linked]], kind)}).to_batches(1 << 16)
+
 
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -29,24 +58,30 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.unionByName(least.withColumnRenamed("m", "b"))
 
 
-def linked_components(links: DataFrame) -> DataFrame:
+def linked_components(links: DataFrame, together: int = LINKS_TOGETHER) -> DataFrame:
     """Label every linked node with the smallest node of its component.
 
     ``links`` holds pairs in its first two columns, of one orderable type; pairs with a null
     and links of a node with itself are ignored. Returns (node, component), one row per node
-    that has a link to another node; an empty input gives an empty result.
+    that has a link to another node; an empty input gives an empty result. A task contracts
+    about ``together`` links in memory.
     """
     checkpoint_root(links.sparkSession)
     a, b = (F.col(f"`{c}`") for c in links.columns[:2])
     edges = (links.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).where(a.isNotNull() & b.isNotNull())
-             .where("a <> b").distinct().checkpoint(eager=True))
+             .where("a <> b").checkpoint(eager=True))
     mark = None
     while True:
         row = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if row == mark or row[0] == 0:
             break
         mark = row
-        edges = _small_star(_large_star(edges)).distinct().checkpoint(eager=True)
+        parts = row[0] // together + 1
+        edges = edges.repartition(parts, "a", "b").mapInArrow(_contracted, edges.schema)
+        if parts == 1:
+            edges = edges.checkpoint(eager=True)
+            break
+        edges = _small_star(_large_star(edges.checkpoint(eager=True))).distinct().checkpoint(eager=True)
     roots = edges.select(F.col("b").alias("node")).distinct().withColumn("component", F.col("node"))
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
 
