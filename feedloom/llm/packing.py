@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.llm.tokens import TokenIds
+from feedloom.llm.tokens import token_ids
 
 #: Documents whose pieces are packed together in one task.
 DOCUMENTS_TOGETHER = 50_000
@@ -91,7 +91,7 @@ def _cut(tokenizer: str, end: int, room: int):
     names = ["doc_id", "piece", "start", "length", "ids_crc32"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, last = TokenIds(tokenizer), struct.pack("<I", end)
+        encoder, last = token_ids(tokenizer), struct.pack("<I", end)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):

@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedloom.llm.tokens import TokenIds
+from feedloom.llm.tokens import token_ids
 from feedloom.session import task_slots
 from feedloom.sources.storage import NewFile, open_store, qualified
 
@@ -70,7 +70,7 @@ class TokenFile:
 def _write(folder: str, tokenizer: str, end: int, level: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         address = f"{folder}/part-{TaskContext.get().partitionId():06d}.tokens.zst"
-        encoder, pack, last = TokenIds(tokenizer), zstandard.ZstdCompressor(level=level).compress, struct.pack("<I", end)
+        encoder, pack, last = token_ids(tokenizer), zstandard.ZstdCompressor(level=level).compress, struct.pack("<I", end)
         entries, names = [], []
         with NewFile(address) as out:
             for batch in batches:

@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import re
 from array import array
+from functools import lru_cache
 
 import regex
 from tokenizers import Tokenizer
@@ -75,3 +76,9 @@ class TokenIds(dict):
         if _WIDE_SPACE.search(text):
             return self._whole(text)
         return b"".join(map(self.__getitem__, _WORDS.findall(text)))
+
+
+@lru_cache(maxsize=1)
+def token_ids(path: str) -> TokenIds:
+    """The encoder of a tokenizer file, which a Python worker keeps with its words for later tasks."""
+    return TokenIds(path)
