@@ -7,7 +7,10 @@ jobs run their writes first and return what was written).
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedloom.operators.upsert import VersionedTable
 from feedloom.plans import campaign, dimensions, engagement, estimates, extracts, files, incremental, launch, quality
@@ -18,12 +21,14 @@ from feedloom.sources.tables import FeedTables
 
 # ---------------- Campaign report and reports on its rows
 
-def _tables(spark: SparkSession, folder: str) -> FeedTables:
-    return FeedTables.parquet(spark, folder)
+def _tables(spark: SparkSession, folder: str, start: date | None = None, end: date | None = None) -> FeedTables:
+    """The folder's tables; with ``start`` or ``end``, only the files of those days."""
+    t = FeedTables.parquet(spark, folder)
+    return t if start is None and end is None else t.between(start or date.min, end or date.max)
 
 
-def campaign_daily_report(spark: SparkSession, folder: str) -> DataFrame:
-    return campaign.campaign_daily_report(_tables(spark, folder))
+def campaign_daily_report(spark: SparkSession, folder: str, start: date | None = None, end: date | None = None) -> DataFrame:
+    return campaign.campaign_daily_report(_tables(spark, folder, start, end))
 
 
 def campaign_daily_report_first_file(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,8 +88,8 @@ def write_campaign_daily_report(spark: SparkSession, folder: str, out: str) -> D
 
 # ---------------- Launch and content report, launch-grain reports
 
-def launch_content_report(spark: SparkSession, folder: str) -> DataFrame:
-    return launch.launch_content_report(_tables(spark, folder))
+def launch_content_report(spark: SparkSession, folder: str, start: date | None = None, end: date | None = None) -> DataFrame:
+    return launch.launch_content_report(_tables(spark, folder, start, end))
 
 
 def launch_content_report_keep_unnamed(spark: SparkSession, folder: str) -> DataFrame:
@@ -221,8 +226,10 @@ def sent_file_summary(spark: SparkSession, folder: str, out: str | None = None)
 
     ``out`` defaults to a new folder under the shared checkpoint root.
     """
-    summary = files.sent_file_summary(_tables(spark, folder))
-    files.write_sent_file_summaries(summary, out or work_folder(spark, "sent-file-summary")).collect()
+    t = _tables(spark, folder)
+    summary = files.sent_file_summary(t)
+    # counting the written files runs the write without a row per file on the driver
+    files.write_sent_file_summaries(t, summary, out or work_folder(spark, "sent-file-summary")).agg(F.sum("rows")).collect()
     return summary
 
 

@@ -14,13 +14,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-
-def _fs(root: str):
-    from pyarrow import fs
-
-    if "://" in root:
-        return fs.FileSystem.from_uri(root)
-    return fs.LocalFileSystem(), root.replace("file:", "", 1) if root.startswith("file:") else root
+from feedloom.sources.storage import open_store, qualified
 
 
 class VersionedTable:
@@ -34,7 +28,7 @@ class VersionedTable:
         """Every version folder with whether its write committed."""
         from pyarrow import fs as pafs
 
-        filesystem, path = _fs(self.root)
+        filesystem, path = open_store(qualified(self.spark, self.root))
         if filesystem.get_file_info(path).type != pafs.FileType.Directory:
             return []
         out = []

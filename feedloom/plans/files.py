@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from feedloom.functions.ids import is_present, strict_integer
 from feedloom.plans import sql_parts as S
 from feedloom.sources.listing import feed_manifest, stray_paths
+from feedloom.sources.storage import qualified
 from feedloom.sources.tables import FeedTables
 
 
@@ -60,9 +61,10 @@ def feed_day_status(t: FeedTables, key: str = "CAMPAIGN_ID", probe: DataFrame |
     """Per report day and reported feed: ok, missing, missing_column, empty or corrupt,
     with files and lines.
 
-    'corrupt' needs the file probe of :func:`feedloom.sources.csv_feeds.read_feed_tables`,
-    since a listing alone cannot tell whether a file is readable; a feed-day with an
-    unreadable file is blanked whole, so it is reported corrupt first.
+    'corrupt' needs the file probe of :func:`feedloom.sources.csv_feeds.read_feed_tables`, or
+    the status that ingestion keeps in the listing, since a plain listing cannot tell whether
+    a file is readable; a feed-day with an unreadable file is blanked whole, so it is reported
+    corrupt first.
     """
     lay = t.layout
     m = feed_manifest(t.feed_files, lay)
@@ -70,6 +72,8 @@ def feed_day_status(t: FeedTables, key: str = "CAMPAIGN_ID", probe: DataFrame |
     feeds = [f for f in facts.feeds if lay.role(f) != "skipped"]
     grid = t.spark.createDataFrame([(d, f) for d in facts.report_days for f in feeds], "dt date, feed string")
     per_file = m.join(lines_per_file(t), "path", "left").withColumn("lines", F.coalesce("lines", F.lit(0)))
+    if probe is None and "status" in t.feed_files.columns:
+        probe = t.feed_files
     if probe is not None:
         per_file = per_file.join(probe.select("path", (F.col("status") == "corrupt").alias("_bad")), "path", "left")
     else:
@@ -161,13 +165,17 @@ def sent_file_summary(t: FeedTables, numeric_ids: bool = False) -> DataFrame:
     return s.groupBy("source_file", cid.alias("CAMPAIGN_ID")).agg(F.count(F.lit(1)).alias("emails_sent"))
 
 
-def write_sent_file_summaries(summary: DataFrame, out: str) -> DataFrame:
-    """Write one gzip CSV per input file at ``out/<input key>``; header 'CAMPAIGN_ID,emails sent'."""
+def write_sent_file_summaries(t: FeedTables, summary: DataFrame, out: str) -> DataFrame:
+    """Write one gzip CSV per sent file at ``out/<input key>``; header 'CAMPAIGN_ID,emails sent'.
+
+    A listed file without counted lines gets a file with the header alone.
+    """
     from feedloom.sinks.csv import write_named_csv
 
-    target = F.concat(F.lit(out.rstrip("/") + "/"), F.col("source_file"))
-    return write_named_csv(summary.withColumn("_target", target), "_target", ["CAMPAIGN_ID", "emails_sent"],
-                           header=["CAMPAIGN_ID", "emails sent"])
+    target = F.concat(F.lit(qualified(t.spark, out).rstrip("/") + "/"), F.col("source_file")).alias("_target")
+    inputs = feed_manifest(t.feed_files, t.layout).where(F.col("feed") == t.layout.anchor).select(F.col("path").alias("source_file"))
+    return write_named_csv(summary.select(target, "CAMPAIGN_ID", "emails_sent"), "_target", ["CAMPAIGN_ID", "emails_sent"],
+                           header=["CAMPAIGN_ID", "emails sent"], targets=inputs.select(target))
 
 
 def restatement_days(t: FeedTables, since: str) -> DataFrame:

@@ -16,11 +16,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedloom.config import DEFAULT_LAYOUT, FeedLayout
 from feedloom.sources.listing import feed_manifest, list_landing
+from feedloom.sources.storage import open_store
 from feedloom.sources.tables import FeedTables
 
 CSV_READ = {"header": "true", "multiLine": "true", "escape": '"', "quote": '"', "mode": "FAILFAST",
@@ -28,7 +29,8 @@ CSV_READ = {"header": "true", "multiLine": "true", "escape": '"', "quote": '"',
 
 PROBE_SCHEMA = "path string, header string, lines long, status string, error string"
 
-# Columns each line table keeps, in addition to source_file.
+# Columns each line table keeps, in addition to source_file; the tables of the two dimension
+# feeds also have line_no, as the order of their lines matters.
 TABLE_COLUMNS = {
     "sends": ["RIID", "CAMPAIGN_ID", "LAUNCH_ID", "DYNAMIC_CONTENT_SIGNATURE_ID", "EVENT_CAPTURED_DT"],
     "engagements": ["RIID", "CAMPAIGN_ID", "LAUNCH_ID", "EVENT_CAPTURED_DT", "LINK_URL"],
@@ -48,8 +50,6 @@ def _header(filesystem, path: str) -> list[str] | None:
 
 
 def _probe_headers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    from pyarrow import fs
-
     for batch in batches:
         out = []
         for path, uri, size in zip(batch["path"], batch["uri"], batch["size_bytes"]):
@@ -57,10 +57,7 @@ def _probe_headers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 out.append((path, None, None, "missing", None))
                 continue
             try:
-                if "://" in uri:
-                    filesystem, p = fs.FileSystem.from_uri(uri)
-                else:
-                    filesystem, p = fs.LocalFileSystem(), uri.replace("file:", "", 1)
+                filesystem, p = open_store(uri)
                 names = _header(filesystem, p)
                 out.append((path, ",".join(names) if names else None, None, "ok" if names else "empty", None))
             except (OSError, EOFError, UnicodeDecodeError) as exc:
@@ -71,7 +68,6 @@ def _probe_headers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _probe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     import pyarrow as pa
     from pyarrow import csv as pacsv
-    from pyarrow import fs
 
     for batch in batches:
         out = []
@@ -81,10 +77,7 @@ def _probe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 continue
             names = None
             try:
-                if "://" in uri:
-                    filesystem, p = fs.FileSystem.from_uri(uri)
-                else:
-                    filesystem, p = fs.LocalFileSystem(), uri.replace("file:", "", 1)
+                filesystem, p = open_store(uri)
                 names = _header(filesystem, p)
                 if not names:
                     out.append((path, None, 0, "empty", None))
@@ -150,6 +143,19 @@ def _read_group(spark: SparkSession, uris: list[str], header: str, keep: list[st
                      *[F.col(f"`{c}`") if c in names else F.lit(None).cast("string").alias(c) for c in keep])
 
 
+def _typed(lines: DataFrame) -> DataFrame:
+    """Recipient ids as numbers and times as timestamps; a malformed one becomes NULL."""
+    kinds = {c: "bigint" if c == "RIID" else "timestamp_ntz" for c in lines.columns if c == "RIID" or c.endswith("_DT")}
+    return lines.withColumns({c: F.col(c).try_cast(kind) for c, kind in kinds.items()})
+
+
+def _numbered(lines: DataFrame) -> DataFrame:
+    """Add line_no, from 1 in each file. A gzip file is read by one task, from start to end."""
+    in_file = Window.partitionBy("source_file").orderBy("_at")
+    return (lines.withColumn("_at", F.monotonically_increasing_id())
+            .withColumn("line_no", F.row_number().over(in_file).cast("bigint")).drop("_at"))
+
+
 def read_feed_tables(spark: SparkSession, root: str, layout: FeedLayout = DEFAULT_LAYOUT,
                      days: list | None = None, verify: bool = True) -> tuple[FeedTables, DataFrame]:
     """Build the five input tables from the gzip CSV files under ``root``.
@@ -187,13 +193,11 @@ def read_feed_tables(spark: SparkSession, root: str, layout: FeedLayout = DEFAUL
         df = _read_groups(spark, table_groups, TABLE_COLUMNS[name], root)
         if df is None:
             df = spark.createDataFrame([], "source_file string, " + ", ".join(f"`{c}` string" for c in TABLE_COLUMNS[name]))
-        tables[name] = df
-    # recipient ids are numbers; a malformed one becomes NULL rather than failing the read
-    tables["sends"] = tables["sends"].withColumn("RIID", F.col("RIID").try_cast("bigint"))
-    tables["engagements"] = tables["engagements"].withColumn("RIID", F.col("RIID").try_cast("bigint"))
-    listing_table = files.select("path", "size_bytes", "modified_at", "header")
+        tables[name] = _numbered(_typed(df)) if name in ("launch_states", "content_rules") else _typed(df)
+    listing_table = files.select("path", "size_bytes", "modified_at", "header", "status")
     if days is not None:
-        everything = full.select("path", "size_bytes", "modified_at", F.lit(None).cast("string").alias("header"))
+        everything = full.select("path", "size_bytes", "modified_at", F.lit(None).cast("string").alias("header"),
+                                 F.lit(None).cast("string").alias("status"))
         return FeedTables(layout=layout, feed_files=listing_table, full_listing=everything, days=tuple(days),
                           **tables), probe
     return FeedTables(layout=layout, feed_files=listing_table, **tables), probe

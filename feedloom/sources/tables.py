@@ -13,7 +13,7 @@ from dataclasses import dataclass, field, replace
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.config import DEFAULT_LAYOUT, FeedLayout
@@ -39,7 +39,6 @@ class FeedTables:
     layout: FeedLayout = DEFAULT_LAYOUT
     day_range: tuple[date, date] | None = None
     days: tuple[date, ...] | None = None
-    paths: tuple[str, ...] | None = field(default=None, repr=False)
     full_listing: DataFrame | None = field(default=None, repr=False)
     _file_map: list = field(default_factory=list, repr=False)
     _facts: list = field(default_factory=list, repr=False)
@@ -66,24 +65,24 @@ class FeedTables:
         """
         listing = self.feed_files.where(day_of(F.col("path"), self.layout).between(F.lit(start), F.lit(end)))
         return replace(self, feed_files=listing, day_range=(start, end), _file_map=[], _facts=[],
-                       full_listing=self.full_listing if self.full_listing is not None else self.feed_files)
+                       full_listing=self.full_listing if self.full_listing is not None else self.feed_files,
+                       **self._pruned(F.col("file_day").between(F.lit(start), F.lit(end))))
+
+    def _pruned(self, days: Column) -> dict[str, DataFrame]:
+        """Line tables whose ``file_day`` partitions, where ingestion made them, are filtered."""
+        tables = {name: getattr(self, name) for name in TABLE_NAMES if name != "feed_files"}
+        return {name: t.where(days) if "file_day" in t.columns else t for name, t in tables.items()}
 
     def for_days(self, days: list[date]) -> "FeedTables":
         """The same tables restricted to the listed files of the given days.
 
-        The keys of those files (one per file, taken from the listing) become an ``IN`` filter
-        on ``source_file``, which Spark pushes into the line table scans; with a raw-file
-        source only those files are read at all.
+        Ingested tables are pruned to those days' partitions. Other tables are filtered by the
+        day of each line's file before anything is grouped or shuffled.
         """
         every = self.full_listing if self.full_listing is not None else self.feed_files
         listing = self.feed_files.where(day_of(F.col("path"), self.layout).isin(list(days)))
-        paths = tuple(sorted(r["path"] for r in listing.select("path").collect()))
-        # ingested tables carry a file_day partition column: prune whole days at listing time
-        pruned = {name: (t.where(F.col("file_day").isin(list(days))) if "file_day" in t.columns else t)
-                  for name, t in (("sends", self.sends), ("engagements", self.engagements),
-                                  ("launch_states", self.launch_states), ("content_rules", self.content_rules))}
-        return replace(self, feed_files=listing, days=tuple(days), paths=paths, _file_map=[], _facts=[],
-                       full_listing=every, **pruned)
+        return replace(self, feed_files=listing, days=tuple(days), _file_map=[], _facts=[], full_listing=every,
+                       **self._pruned(F.col("file_day").isin(list(days))))
 
     @property
     def spark(self) -> SparkSession:
@@ -119,8 +118,6 @@ class FeedTables:
     def tag(self, df: DataFrame) -> DataFrame:
         """Add ``feed`` and ``dt`` from ``source_file``: a hash lookup in the broadcast file map,
         with the path parsed on the line only for keys missing from the listing."""
-        if self.paths is not None:
-            df = df.where(F.col("source_file").isin(list(self.paths)))
         out = tag_by_map(df, self.file_map(), self.layout)
         if self.days is not None:
             out = out.where(F.col("dt").isin(list(self.days)))

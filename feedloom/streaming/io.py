@@ -10,14 +10,17 @@ from pyspark.sql import functions as F
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the parquet files of table ``name`` landing in ``folder`` (``<name>.parquet`` or
-    ``<name>*.parquet`` files), with the schema of the files already there."""
-    folder = folder.rstrip("/")
-    schema = spark.read.option("pathGlobFilter", f"{name}*.parquet").parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    """Stream table ``name`` of ``folder``, with the schema of what is already there.
+
+    The table is one or more ``<name>*.parquet`` files, or a ``<name>.parquet`` folder that
+    ingestion has written by day.
+    """
+    files = f"{folder.rstrip('/')}/{name}*.parquet"
+    schema = spark.read.parquet(files).schema
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(files)
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:

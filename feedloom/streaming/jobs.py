@@ -43,7 +43,7 @@ def _listing_map(spark: SparkSession, folder: str, layout: FeedLayout) -> DataFr
     """File map from the landing listing already in ``folder`` (None when there is none);
     files listed later are parsed per line."""
     try:
-        listing = spark.read.option("pathGlobFilter", "feed_files*.parquet").parquet(folder.rstrip("/"))
+        listing = spark.read.parquet(f"{folder.rstrip('/')}/feed_files*.parquet")
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
             return None

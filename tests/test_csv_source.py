@@ -192,3 +192,43 @@ def test_inferred_read_turns_ids_into_numbers(spark, landing):
     paths = glob.glob(landing + "/group/v1/sent/2019/10/14/*.csv.gz")
     df = read_csv_inferred(spark, sorted(paths)[:1])
     assert dict(df.dtypes)["CAMPAIGN_ID"] in ("int", "bigint")
+
+
+def test_ingested_files_feed_extracts_streams_and_status(spark, landing, tmp_path):
+    import datetime as dt
+
+    from feedloom import jobs
+    from feedloom.sources.ingest import ingest_landing
+
+    base = str(tmp_path)
+    _write(base, _key("bounce"), ["RIID", "CAMPAIGN_ID", "LAUNCH_ID", "EVENT_CAPTURED_DT"],
+           [("7", "10", "100", "2019-10-14 08:30:00"), ("8", "10", "100", "soon")])
+    _write(base, _key("launch_state"), ["LAUNCH_ID", "CAMPAIGN_ID", "CAMPAIGN_NAME", "LAUNCH_STARTED_DT"],
+           [("100", "10", "Autumn", "2019-10-14 07:00:00")] * 2 + [("300", "30", ODD_NAME, "2019-10-14 09:00:00")])
+    tables = str(tmp_path / "tables")
+    ingest_landing(spark, landing, tables)
+    states = spark.read.parquet(tables + "/launch_states.parquet")
+    assert [(r.line_no, r.CAMPAIGN_NAME) for r in states.orderBy("line_no").collect()] == [(1, "Autumn"), (2, "Autumn"), (3, ODD_NAME)]
+    times = {r.RIID: r.EVENT_CAPTURED_DT for r in spark.read.parquet(tables + "/engagements.parquet").where("RIID > 1").collect()}
+    assert times == {7: dt.datetime(2019, 10, 14, 8, 30), 8: None}
+    status = {r.feed: r.status for r in jobs.feed_day_status(spark, tables).collect()}
+    assert (status["click"], status["consent"], status["sent"]) == ("corrupt", "empty", "ok")
+    for job in (jobs.launch_name_extract, jobs.campaign_name_lookup, jobs.campaign_daily_report_named, jobs.launch_dimension_upsert,
+                jobs.bounce_suppression_list, jobs.streaming_campaign_counts, jobs.streaming_hourly_feed_counts,
+                jobs.streaming_suppression_upsert):
+        assert job(spark, tables).count() > 0, job.__name__
+
+
+def test_every_sent_file_and_report_day_gets_a_file(spark, landing, tmp_path):
+    from feedloom.plans import incremental
+
+    _write(str(tmp_path), _key("sent", "2019/10/16"), ["CAMPAIGN_ID", "LAUNCH_ID", "DYNAMIC_CONTENT_SIGNATURE_ID"], [])
+    t, _ = read_feed_tables(spark, landing)
+    out = "file:" + str(tmp_path / "summaries")
+    written = {r.path.rsplit("/", 1)[1]: r.rows for r in files.write_sent_file_summaries(t, files.sent_file_summary(t), out).collect()}
+    assert written == {"20191014_export_sent_v1.csv.gz": 1, "20191014_export_sent_v1_2.csv.gz": 1, "20191016_export_sent_v1.csv.gz": 0}
+    with gzip.open(tmp_path / "summaries" / _key("sent", "2019/10/16"), "rt") as f:
+        assert f.read() == "CAMPAIGN_ID,emails sent\n"
+    incremental.publish_daily_reports(t, str(tmp_path / "published"))
+    with gzip.open(tmp_path / "published/2019/10/16" / ("20191016" + incremental.REPORT_SUFFIX), "rt") as f:
+        assert f.read().startswith("dt,CAMPAIGN_ID,sent,") and not f.readline()

@@ -60,9 +60,11 @@ def test_sent_file_summaries_are_named_like_their_inputs(spark, sf0001, tmp_path
     t = FeedTables.parquet(spark, sf0001)
     summary = files.sent_file_summary(t)
     out = str(tmp_path / "summaries")
-    written = files.write_sent_file_summaries(summary, out).collect()
+    written = files.write_sent_file_summaries(t, summary, out).collect()
     sources = {r["source_file"] for r in summary.select("source_file").distinct().collect()}
-    assert {w["path"][len(out) + 1:] for w in written} == sources
+    names = {w["path"].split(out + "/")[1]: w["rows"] for w in written}
+    assert {name for name, rows in names.items() if rows} == sources
+    assert set(names) - sources <= {r["path"] for r in t.feed_files.select("path").collect()}
     one = sorted(sources)[0]
     with gzip.open(os.path.join(out, one), "rt") as f:
         lines = f.read().splitlines()
@@ -82,7 +84,7 @@ def test_publish_writes_dated_files(spark, sf0001, tmp_path):
     assert os.path.isfile(name)
     incremental.publish_daily_reports(t, dest)       # republishing replaces the files
     files_now = [f for _, _, fs in os.walk(dest) for f in fs if f.endswith(".csv.gz")]
-    assert len(files_now) == report.select("dt").distinct().count()
+    assert len(files_now) == t.report_days().count()
 
 
 def test_launch_dimension_merge_order_and_repeats(spark, sf001, tmp_path):
