@@ -2,7 +2,8 @@
 
 Pre-tokenizers of the byte-level kind never join text across an ASCII white space that
 follows other text, so a text's ids are those of its words in a row. A word's ids are
-remembered, which spares the tokenizer all words it has seen.
+remembered, which spares the tokenizer all words it has seen. Texts with wide white space or
+with an added token, such as an end marker, go to the tokenizer whole.
 """
 
 from __future__ import annotations
@@ -43,8 +44,10 @@ class TokenIds(dict):
 
     def __init__(self, path: str, limit: int = 1 << 19):
         self.tokenizer, self.limit = Tokenizer.from_file(path), limit
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         plan = json.loads(self.tokenizer.to_str())
+        # the tokenizer finds these anywhere in a text, some of them after lower-casing it
+        added = [re.escape(token["content"].encode()) for token in plan["added_tokens"]]
+        self.joined = re.compile(b"|".join([_WIDE_SPACE.pattern, *added]), re.IGNORECASE).search
         steps = plan["pre_tokenizer"].get("pretokenizers", [plan["pre_tokenizer"]])
         own = [step["pattern"]["Regex"] for step in steps if step["type"] == "Split"]
         # of the usual steps (composing, white space, lower case) only the last alters ASCII words
@@ -73,7 +76,7 @@ class TokenIds(dict):
         """The ids of a text as little-endian unsigned 32-bit integers; none for null."""
         if not text:
             return b""
-        if _WIDE_SPACE.search(text):
+        if self.joined(text):
             return self._whole(text)
         return b"".join(map(self.__getitem__, _WORDS.findall(text)))
 

@@ -96,7 +96,8 @@ def test_repeated_passages_match_every_window(docs, rows):
 def test_token_ids_equal_the_tokenizers_own(rows, name):
     path = tokenizer_file(name)
     encoder, tokenizer = TokenIds(path, limit=500), Tokenizer.from_file(path)
-    for text in [r[1] for r in rows if r[1] and len(r[1]) < 9999] + [" it's  \n\n x\t\u00a0  y I'LL 123 é\u0301 ſ İ ", "a\u2028 \n b"]:
+    markers = ["Texts end with <|endoftext|> here.", "a<|startoftext|>b  <|endoftext|>\n\n c <|ENDOFTEXT|> <|endoftext|"]  # made up for the test
+    for text in [r[1] for r in rows if r[1] and len(r[1]) < 9999] + [" it's  \n\n x\t\u00a0  y I'LL 123 é\u0301 ſ İ ", "a\u2028 \n b", *markers]:
         assert encoder.encode(text.encode()) == array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
 
