@@ -30,15 +30,18 @@ def _letters():
 def learn_dictionaries(labelled: DataFrame, texts: int = 200, characters: int = 1000) -> dict[str, bytes]:
     """One dictionary per value of ``lang``, from labelled ``text``.
 
-    For each language the sample is bounded: the first ``characters`` of at most ``texts``
-    documents, drawn by a hash of their text. Rows without lang or text are ignored. The
-    language with most labelled documents comes first.
+    For each language the sample is bounded: the first ``characters`` of documents, at most
+    ``texts`` different ones, drawn by a hash. However many documents begin alike, they count
+    as one. Rows without lang or text are ignored. The language with most labelled documents
+    comes first.
     """
     labelled = labelled.where("lang is not null and text is not null")
-    rows = labelled.select("lang", F.substring("text", 1, characters).alias("text"), F.xxhash64("text").alias("draw"))
-    drawn = rows.withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("draw", "text"))).where(F.col("n") <= texts)
+    rows = labelled.select("lang", F.substring("text", 1, characters).alias("text")).withColumn("draw", F.xxhash64("text"))
+    order = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
+    drawn = rows.select("lang", "draw").distinct().withColumn("n", order).where(F.col("n") <= texts)
+    sample = rows.join(F.broadcast(drawn), ["lang", "draw"]).groupBy("lang", "n").agg(F.min("text").alias("text"))
     samples: dict[str, list[str]] = {}
-    for row in drawn.orderBy("lang", "n").select("lang", "text").toLocalIterator():
+    for row in sample.orderBy("lang", "n").toLocalIterator():
         samples.setdefault(row["lang"], []).append(row["text"])
     common = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").toLocalIterator()
     return {row["lang"]: b" ".join(map(_letters(), samples[row["lang"]])) for row in common}

@@ -158,6 +158,13 @@ def test_languages_of_held_out_texts(spark, data_root):
     assert right > 0.95 and score <= 1
 
 
+def test_copies_take_one_place_in_a_dictionary(spark):
+    copies = [("en", f"copied text {i % 3}") for i in range(90)]
+    others = [("en", f"text {chr(97 + i)}") for i in range(17)]
+    learned = learn_dictionaries(spark.createDataFrame(copies + others, "lang string, text string"), texts=20)["en"]
+    assert learned.count(b"copied") == 3 and all(b"text " + bytes([97 + i]) in learned for i in range(17))
+
+
 def test_texts_without_letters_have_no_language(spark):
     docs = spark.createDataFrame([(1, None), (2, ""), (3, "12 !"), (4, "hello there")], "doc_id long, text string")
     found = {r.doc_id: r.lang_pred for r in identify_languages(docs, {"en": b"hello there you", "fr": b"bonjour madame"}).collect()}
