@@ -19,6 +19,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
+#: Longer texts are compressed in equal parts of at most so many bytes: a dictionary only helps
+#: near the start, before the text resembles itself more.
+PART_BYTES = 1 << 15
 
 
 def _letters():
@@ -27,6 +30,11 @@ def _letters():
     return lambda text: other.sub(" ", text.lower()).strip().encode()
 
 
+def _parts(content: bytes) -> list[bytes]:
+    length = -(-len(content) // -(-len(content) // PART_BYTES))
+    return [content[at : at + length] for at in range(0, len(content), length)]
+
+
 def learn_dictionaries(labelled: DataFrame, texts: int = 200, characters: int = 1000) -> dict[str, bytes]:
     """One dictionary per value of ``lang``, from labelled ``text``.
 
@@ -53,7 +61,8 @@ def language_of(dictionaries: dict[str, bytes], margin: float = 0.002, level: in
     The score starts at 0, is 0.5 where the second-best dictionary needs ``margin`` more bytes
     than the best, and nears 1 where it needs far more; below 0.5 a text is rejected. A text
     that is null or has no letter is ``und`` and rejected, as is every text when there is no
-    dictionary. Equal sizes go to the language that comes first in ``dictionaries``.
+    dictionary. Equal sizes go to the language that comes first in ``dictionaries``. A text's
+    length does not make it less clear.
     """
 
     @F.pandas_udf("lang_pred string, score double, rejected boolean")
@@ -70,7 +79,8 @@ def language_of(dictionaries: dict[str, bytes], margin: float = 0.002, level: in
                 if not names or not content:
                     found.append((UNDETERMINED, 0.0, True))
                     continue
-                sizes = np.array([len(compress(content)) for compress in compressors])
+                parts = _parts(content)
+                sizes = np.array([sum(map(len, map(compress, parts))) for compress in compressors])
                 best = int(sizes.argmin())
                 gain = float(np.delete(sizes, best).min(initial=2 * sizes[best])) / sizes[best] - 1
                 found.append((names[best], gain / (gain + margin), gain < margin))

@@ -165,6 +165,16 @@ def test_copies_take_one_place_in_a_dictionary(spark):
     assert learned.count(b"copied") == 3 and all(b"text " + bytes([97 + i]) in learned for i in range(17))
 
 
+def test_a_very_long_text_keeps_its_language(spark):
+    draw = random.Random(3)
+    words = {lang: ["".join(draw.choices(letters, k=draw.randint(3, 9))) for _ in range(3000)] for lang, letters in (("en", "abcdefghij"), ("fr", "fghijklmno"))}
+    dictionaries = {lang: " ".join(draw.choices(known, k=25_000)).encode() for lang, known in words.items()}
+    long = " ".join(draw.choices(words["fr"], k=7_300_000))
+    assert len(long) > 50_000_000
+    docs = spark.range(1).select(F.col("id").alias("doc_id"), F.udf(lambda _: long)("id").alias("text"))
+    assert [(r.lang_pred, r.rejected) for r in identify_languages(docs, dictionaries).collect()] == [("fr", False)]
+
+
 def test_texts_without_letters_have_no_language(spark):
     docs = spark.createDataFrame([(1, None), (2, ""), (3, "12 !"), (4, "hello there")], "doc_id long, text string")
     found = {r.doc_id: r.lang_pred for r in identify_languages(docs, {"en": b"hello there you", "fr": b"bonjour madame"}).collect()}
