@@ -1,4 +1,4 @@
-"""Mixing of sources to target weights, exact to the word.
+"""Mixing of sources to target weights, in whole documents.
 
 A source's documents are dealt into blocks. Its target is a number of whole passes over the
 blocks and a part of one more, which ends inside one block. The blocks to take are then
@@ -76,11 +76,11 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: f
     of their names' code points, null last, have the ``weights``, repeated in turn, and share
     the size of all documents; no source is taken more than ``most`` times over. ``docs`` needs
     ``doc_id``, ``text`` and ``source``; other columns are ignored. Returns one row per input
-    row: row (a hash of doc_id and text), doc_id, size, source_size, target, takes (an array of
-    the shard and the number of words for each time it is taken) and taken (the sum of those
-    words). A take has all words of the document, but for at most one per source, which is cut
-    where the target is reached. A rerun with one ``seed`` agrees. An empty table gives an
-    empty result. One row per source passes through the driver.
+    row: row (a hash of doc_id and text), doc_id, size, source_size, target, takes (the shard
+    for each time it is taken) and taken (its words over all takes). Documents are taken whole:
+    the one in which a source's target is reached is left out if that comes nearer to the
+    target. A rerun with one ``seed`` agrees. An empty table gives an empty result. One row per
+    source passes through the driver.
     """
     checkpoint_root(docs.sparkSession)
     rows = docs.select(F.xxhash64("doc_id", "text").alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "source",
@@ -90,9 +90,9 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: f
     sizes = [r["size"] for r in found]
     targets = target_sizes(sizes, [weights[i % len(weights)] for i in range(len(found))], most)
     words = [int(round(t)) for t in targets]
-    plan = [(r["source"], i, size, target, max(1, size // BLOCK_WORDS), word // size if size else 0, word % size if size else 0)
+    plan = [(r["source"], i, size, target, max(1, size // BLOCK_WORDS), word // size if size else 0, word % size if size else 0, int(most * size) - word)
             for i, (r, size, target, word) in enumerate(zip(found, sizes, targets, words))]
-    sources = docs.sparkSession.createDataFrame(plan, "name string, s int, source_size long, target double, blocks long, passes long, rest long")
+    sources = docs.sparkSession.createDataFrame(plan, "name string, s int, source_size long, target double, blocks long, passes long, rest long, spare long")
     placed = (rows.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("name"))).drop("name", "source")
               .withColumn("block", F.pmod(F.xxhash64("row", F.lit(seed)), F.col("blocks"))))
 
@@ -110,26 +110,23 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: f
     chosen = placed.join(taken, ["s", "block"], "left")
     within = Window.partitionBy("s", "block").orderBy(F.xxhash64("row", F.lit(seed + 1)), "row").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cut = (chosen.where("cut is not null")  # one block of each source at most
-           .withColumn("part", F.greatest(F.lit(0), F.least("size", F.col("cut.budget") - F.sum("size").over(within) + F.col("size")))))
-    takes = F.transform(F.coalesce("whole", F.array().cast("array<long>")), lambda shard: F.struct(shard.alias("shard"), F.col("size").alias("words")))
-    last = F.when(F.col("part") > 0, F.array(F.struct(F.col("cut.shard").alias("shard"), F.col("part").alias("words")))).otherwise(F.array().cast("array<struct<shard:long,words:long>>"))
+           .withColumn("over", F.sum("size").over(within) - F.col("cut.budget")))  # words above the target with this document
+    none = F.array().cast("array<long>")
+    takes = F.when(F.col("size") > 0, F.coalesce("whole", none)).otherwise(none)
+    last = F.when((F.col("size") > 0) & (2 * F.col("over") <= F.col("size")) & (F.col("over") <= F.greatest("spare", F.lit(0))), F.array("cut.shard")).otherwise(none)
     names = ["row", "doc_id", "size", "source_size", "target"]
     every = (chosen.where("cut is null").select(*names, takes.alias("takes"))
              .unionByName(cut.select(*names, F.concat(takes, last).alias("takes"))))
-    return every.withColumn("taken", F.aggregate("takes", F.lit(0).cast("long"), lambda total, take: total + take["words"]))
+    return every.withColumn("taken", F.size("takes") * F.col("size"))
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: each document as often as :func:`mix_sources` takes it, in shards.
 
-    Keeps the columns of ``docs``. A document that is cut keeps its first words,
-    joined by one space. Rows of one
-    shard lie together, in random order. Documents without words have nothing to take.
+    Keeps the columns of ``docs``, and texts as they are. Rows of one shard lie together, in
+    random order. Documents without words have nothing to take.
     """
-    plan = mix_sources(docs, **options).where("taken > 0").dropDuplicates(["row"]).select(F.col("row").alias("_row"), F.col("size").alias("_size"), F.explode("takes").alias("_take"))
+    plan = mix_sources(docs, **options).where("taken > 0").dropDuplicates(["row"]).select(F.col("row").alias("_row"), F.explode("takes").alias("_shard"))
     rows = docs.withColumn("_row", F.xxhash64("doc_id", "text")).join(plan, "_row")
-    first = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), F.lit(1), F.col("_take.words").cast("int")), " ")
-    text = F.when(F.col("_take.words") < F.col("_size"), first).otherwise(F.col("text"))
     shuffled = F.xxhash64("_row", F.monotonically_increasing_id())
-    return (rows.withColumn("text", text).withColumn("_order", shuffled).repartition(F.col("_take.shard"))
-            .sortWithinPartitions("_take.shard", "_order").select(*docs.columns))
+    return rows.withColumn("_order", shuffled).repartition("_shard").sortWithinPartitions("_shard", "_order").select(*docs.columns)

@@ -140,14 +140,16 @@ def test_mix_meets_its_targets(docs, rows):
     by = {}
     for r in found:
         by.setdefault(r.source, []).append(r)
-        assert r.taken <= 3 * r.size and r.taken == sum(t.words for t in r.takes)
+        assert r.taken <= 3 * r.size and r.taken == len(r.takes) * r.size
     sizes = [sum(r.size for r in by[s]) for s in ("a", "b", None)]
     for s, size, target in zip(("a", "b", None), sizes, target_sizes(sizes, [5, 2, 1], 3)):
-        assert {(r.source_size, round(r.target, 3)) for r in by[s]} == {(size, round(target, 3))} and abs(sum(r.taken for r in by[s]) - target) <= 1
+        assert {(r.source_size, round(r.target, 3)) for r in by[s]} == {(size, round(target, 3))}
+        assert abs(sum(r.taken for r in by[s]) - target) <= max(r.size for r in by[s]) / 2 + 1
     again = {r.doc_id: r.taken for r in mix_sources(docs.repartition(5)).collect()}
     assert again == {r.doc_id: r.taken for r in found}
     words = mixed_documents(docs).agg(F.sum(F.size(F.expr(r"regexp_extract_all(text, '[^ \\t-\\r]+', 0)")))).first()[0]
     assert words == sum(r.taken for r in found)
+    assert {r.text for r in mixed_documents(docs).select("text").collect()} <= {r[1] for r in rows}  # whole and unaltered
 
 
 def test_languages_of_held_out_texts(spark, data_root):
