@@ -12,7 +12,8 @@ paired with one centre, the node that shares most buckets with others, never wit
 corrected for registers that agree by chance, drops clearly different pairs; the full sets
 decide the rest. Buckets whose nodes are then still in different components go on: a few
 nodes outside the largest component are compared with all others, and a bucket with more of
-them is split by a second band before the same is done in its parts. Nothing is capped.
+them is split by every other band before the same is done in its parts. Between large buckets
+a pair must therefore share two bands, which one at 0.8 does with a probability of 0.99995.
 """
 
 from __future__ import annotations
@@ -35,9 +36,6 @@ BANDS = REGISTERS // ROWS
 #: With at most so many nodes outside its largest component, a bucket compares each of them
 #: with the other components' nodes; with more, it is split by a second band.
 FEW_OUTSIDE = 12
-#: A large bucket is split by each of so many of its nodes' next bands. A similar pair shares
-#: one of them with a probability of 0.96, in each of the ten buckets it shares on average.
-SECOND_BANDS = 8
 #: At most so many rows of one or two numbers (16 MB) are broadcast.
 FEW_ROWS = 1 << 20
 
@@ -182,6 +180,18 @@ def _with_centres(rows: DataFrame) -> DataFrame:
     return rows.where("node <> centre").select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b"))
 
 
+def _split(many: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Rows (node, key) with a key for each two bands that a node has, one of them a large bucket.
+
+    ``many`` has the nodes of large buckets and the bucket's key, ``outer``. Two large buckets
+    have one key together.
+    """
+    large = many.groupBy("node").agg(F.collect_set("outer").alias("large")).join(nodes, "node")
+    others = lambda outer: F.filter("bands", lambda band: (band > outer) | ((band < outer) & ~F.array_contains("large", band)))
+    keys = F.flatten(F.transform("large", lambda outer: F.transform(others(outer), lambda band: F.xxhash64(outer, band))))
+    return large.select("node", F.explode(keys).alias("key"))
+
+
 def _unsettled(rows: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Rows of keys whose nodes still lie in several components, and all components so far.
 
@@ -231,9 +241,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
                  .select(F.least("node", "x").alias("a"), F.greatest("node", "x").alias("b")))
         if most is not None:
             many = left.where(F.col("outside") > most).select("node", F.col("key").alias("outer"))
-            place = F.array_position("bands", F.col("outer")).cast("int")
-            next_bands = F.slice(F.concat("bands", "bands"), place + 1, F.lit(SECOND_BANDS))
-            rows = _starred(many.join(nodes, "node").select("node", "outer", F.explode(next_bands).alias("key")).select("node", F.xxhash64("outer", "key").alias("key")))
+            rows = _starred(_split(many, nodes))
             pairs = pairs.unionByName(_with_centres(rows))
         pairs = pairs.distinct().join(compared, ["a", "b"], "left_anti").checkpoint(eager=True)
         compared = compared.unionByName(pairs)

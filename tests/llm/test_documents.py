@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from feedloom.llm.languages import identify_languages, learn_dictionaries
 from feedloom.llm.mixing import mix_sources, mixed_documents, target_sizes
-from feedloom.llm.near_duplicates import near_duplicates
+from feedloom.llm.near_duplicates import BANDS, _split, near_duplicates
 from feedloom.llm.packing import best_two_fit, pack_documents
 from feedloom.llm.repeated_passages import without_repeated_passages
 from feedloom.llm.token_files import TokenFile, read_token_files, tokenizer_file, write_token_files
@@ -80,6 +80,19 @@ def test_near_duplicates_match_all_pairs(docs, rows):
     assert len(found) == len(rows)
 
 
+def test_large_buckets_are_split_by_every_other_band(spark):
+    """Two documents that share two bands far apart, in a bucket that counts as large."""
+    keys = {0: [100 + i for i in range(BANDS)], 1: [200 + i for i in range(BANDS)], 2: [300 + i for i in range(BANDS)]}
+    for band in (3, 20):
+        keys[1][band] = keys[0][band]
+    keys[2][3] = keys[0][3]
+    nodes = spark.createDataFrame(list(keys.items()), "node long, bands array<long>")
+    for large in ([3], [3, 20]):
+        many = spark.createDataFrame([(n, keys[0][b]) for n in keys for b in large if keys[n][b] == keys[0][b]], "node long, outer long")
+        found = _split(many, nodes).groupBy("key").agg(F.sort_array(F.collect_list("node")).alias("nodes")).where("size(nodes) > 1").collect()
+        assert [r.nodes for r in found] == [[0, 1]]
+
+
 def test_repeated_passages_match_every_window(docs, rows):
     seen, expected = set(), {}
     for i, text, *_ in sorted(rows):
