@@ -153,8 +153,10 @@ def _linked(cosine: float):
                 near = x @ y.T / np.outer(np.linalg.norm(x, axis=1), np.linalg.norm(y, axis=1)) >= cosine
                 nodes_x, nodes_y, copies_x, copies_y = (np.array(pair[k]) for k in ("nodes_x", "nodes_y", "copies_x", "copies_y"))
                 if pair["block_x"] == pair["block_y"]:
+                    np.fill_diagonal(near, True)  # rows and columns are the same vectors
+                    hubs = nodes_x[_stars(near)[0]]
                     np.fill_diagonal(near, False)
-                    nodes, links, hubs = nodes_x, near @ copies_x, nodes_x[_stars(near)[0]]
+                    nodes, links = nodes_x, near @ copies_x
                 else:
                     rows, columns = _stars(near)
                     hubs = np.concatenate((nodes_x[rows], nodes_x[np.minimum(columns, len(x) - 1)]))

@@ -37,6 +37,24 @@ def test_links_match_all_pairs(spark, vectors):
     assert {r.vec_id: (r.n_links, r.component_id) for r in found} == expected and all(r.kept == (r.vec_id == r.component_id) for r in found)
 
 
+def test_pairs_and_chains_of_vectors_are_joined(spark):
+    """Isolated pairs, chains whose ends are far apart, and a large cluster, all in one block."""
+    draw = np.random.default_rng(5)
+    starts, turns = draw.normal(size=(60, 24)), draw.normal(size=(60, 24))
+    starts /= np.linalg.norm(starts, axis=1, keepdims=True)
+    turns -= (turns * starts).sum(axis=1, keepdims=True) * starts
+    turns /= np.linalg.norm(turns, axis=1, keepdims=True)
+    rows = [np.cos(0.15 * step) * a + np.sin(0.15 * step) * b for i, (a, b) in enumerate(zip(starts, turns)) for step in range(2 if i < 40 else 6)]
+    rows += [starts[0] + 0.01 * v for v in draw.normal(size=(30, 24))]
+    m = np.array(rows, np.float32)[draw.permutation(len(rows))].astype(float)
+    norm = np.linalg.norm(m, axis=1)
+    near = m @ m.T / np.outer(norm, norm) >= 0.98
+    reach = np.linalg.matrix_power(near.astype(float) / len(m), 12) > 0
+    table = spark.createDataFrame([(i, v.tolist(), 1, "n", "l") for i, v in enumerate(m)], VECTORS)
+    found = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in near_vectors(table).collect()}
+    assert found == {i: (near[i].sum() - 1, int(reach[i].argmax()), int(reach[i].argmax()) == i) for i in range(len(m))}
+
+
 def test_search_matches_all_products(spark, vectors):
     sound, every = vectors
     table = spark.createDataFrame(every, VECTORS).where("vec_id < 2000")
