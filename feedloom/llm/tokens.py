@@ -16,14 +16,15 @@ from functools import lru_cache
 import regex
 from tokenizers import Tokenizer
 
-_WORDS = re.compile(rb"\s*\S+|\s+$")
+WORDS = rb"\s*\S+|\s+$"
+_words = re.compile(WORDS).findall
 #: White space outside ASCII, in UTF-8: it can join with the white space of the next word.
-_WIDE_SPACE = re.compile(rb"\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80")
+WIDE_SPACE = rb"\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80"
 #: How byte-level tokenizers split a text when they name no pattern of their own.
-_BYTE_LEVEL = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+BYTE_LEVEL = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Byte-level tokenizers write bytes as visible characters: those that are none in Latin-1
 #: become the characters from U+0100, in order.
-_VISIBLE = {byte: 256 + i for i, byte in enumerate([*range(33), *range(127, 161), 173])}
+VISIBLE = {byte: 256 + i for i, byte in enumerate([*range(33), *range(127, 161), 173])}
 #: The first byte of letters beyond the Latin ones, which are left to the tokenizer.
 _BEYOND_LATIN = 0xC9
 
@@ -35,7 +36,7 @@ class _Pieces(dict):
         self.tokenize = tokenizer.model.tokenize
 
     def __missing__(self, piece: str) -> bytes:
-        ids = self[piece] = array("I", [token.id for token in self.tokenize(piece.encode().decode("latin-1").translate(_VISIBLE))]).tobytes()
+        ids = self[piece] = array("I", [token.id for token in self.tokenize(piece.encode().decode("latin-1").translate(VISIBLE))]).tobytes()
         return ids
 
 
@@ -47,12 +48,12 @@ class TokenIds(dict):
         plan = json.loads(self.tokenizer.to_str())
         # the tokenizer finds these anywhere in a text, some of them after lower-casing it
         added = [re.escape(token["content"].encode()) for token in plan["added_tokens"]]
-        self.joined = re.compile(b"|".join([_WIDE_SPACE.pattern, *added]), re.IGNORECASE).search
+        self.joined = re.compile(b"|".join([WIDE_SPACE, *added]), re.IGNORECASE).search
         steps = plan["pre_tokenizer"].get("pretokenizers", [plan["pre_tokenizer"]])
         own = [step["pattern"]["Regex"] for step in steps if step["type"] == "Split"]
         # of the usual steps (composing, white space, lower case) only the last alters ASCII words
         self.normal = self.tokenizer.normalizer and self.tokenizer.normalizer.normalize_str
-        self.split = regex.compile(own[0] if own else _BYTE_LEVEL).findall
+        self.split = regex.compile(own[0] if own else BYTE_LEVEL).findall
         self.pieces = _Pieces(self.tokenizer)
 
     def _whole(self, text: bytes) -> bytes:
@@ -78,7 +79,7 @@ class TokenIds(dict):
             return b""
         if self.joined(text):
             return self._whole(text)
-        return b"".join(map(self.__getitem__, _WORDS.findall(text)))
+        return b"".join(map(self.__getitem__, _words(text)))
 
 
 @lru_cache(maxsize=1)
