@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.operators.upsert import VersionedTable
-from feedloom.plans import campaign, dimensions, engagement, estimates, extracts, files, incremental, launch, quality
+from feedloom.plans import campaign, dimensions, engagement, erasure, estimates, event_table, extracts, files, incremental, launch, quality, recipients
 from feedloom.session import work_folder
+from feedloom.sources.ingest import all_lines, ingest_landing, landed_days
 from feedloom.sources.listing import log_stray_count
+from feedloom.sources.store import PartitionStore
 from feedloom.sources.tables import FeedTables
 
 
@@ -82,10 +84,25 @@ def write_campaign_daily_report(spark: SparkSession, folder: str, out: str) -> D
     status = files.feed_day_status(t).cache()
     (status.repartition("dt").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("dt").parquet(f"{out.rstrip('/')}/_status"))
-    write_daily_csv(campaign.campaign_daily_report(t), out, sort_cols=["CAMPAIGN_ID"])
+    write_daily_csv(campaign.campaign_daily_report(t), out, sort_cols=["CAMPAIGN_ID"], days=t.facts().report_days)
     return status
 
 
+def campaign_daily_report_written(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write the campaign report and its feeds' status by day (see
+    :func:`write_campaign_daily_report`); return the report as written."""
+    out = out or work_folder(spark, "campaign-report")
+    write_campaign_daily_report(spark, folder, out)
+    return _written(spark, out, campaign_daily_report(spark, folder))
+
+
+def _written(spark: SparkSession, out: str, report: DataFrame) -> DataFrame:
+    from feedloom.sinks.csv import read_daily_csv
+
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in report.schema)
+    return read_daily_csv(spark, out, schema).select(*report.columns)
+
+
 # ---------------- Launch and content report, launch-grain reports
 
 def launch_content_report(spark: SparkSession, folder: str, start: date | None = None, end: date | None = None) -> DataFrame:
@@ -101,10 +118,18 @@ def write_launch_content_report(spark: SparkSession, folder: str, out: str) -> N
     rerunning replaces the days it writes."""
     from feedloom.sinks.csv import write_daily_csv
 
-    write_daily_csv(launch.launch_content_report(_tables(spark, folder)), out, compression="none",
+    t = _tables(spark, folder)
+    write_daily_csv(launch.launch_content_report(t), out, compression="none", days=t.facts().report_days,
                     sort_cols=["LAUNCH_ID", "DYNAMIC_CONTENT_SIGNATURE_ID", "REGION_NAME", "RULE_NAME", "CAMPAIGN_NAME"])
 
 
+def launch_content_report_written(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write the launch report by day; return it as written."""
+    out = out or work_folder(spark, "launch-report")
+    write_launch_content_report(spark, folder, out)
+    return _written(spark, out, launch_content_report(spark, folder))
+
+
 def distinct_launch_names(spark: SparkSession, folder: str) -> DataFrame:
     return launch.distinct_launch_names(_tables(spark, folder))
 
@@ -205,6 +230,10 @@ def feed_file_status(spark: SparkSession, folder: str) -> DataFrame:
     return files.feed_file_status(_tables(spark, folder))
 
 
+def delivery_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return files.delivery_reconciliation(_tables(spark, folder))
+
+
 def campaign_daily_report_with_status(spark: SparkSession, folder: str) -> DataFrame:
     return files.campaign_daily_report_with_status(_tables(spark, folder))
 
@@ -247,10 +276,18 @@ def report_restatement(spark: SparkSession, folder: str, since: str, out: str |
     days = files.day_list(changed)
     if days:
         write_daily_csv(campaign.campaign_daily_report(t.for_days(days)), out or work_folder(spark, "campaign-report"),
-                        sort_cols=["CAMPAIGN_ID"])
+                        sort_cols=["CAMPAIGN_ID"], days=days)
     return changed
 
 
+def landed_lines(spark: SparkSession, root: str, out: str | None = None, start: date | None = None, end: date | None = None) -> DataFrame:
+    """Ingest the landing area's gzip CSV files under ``root`` into the feed tables at ``out``,
+    with ``start`` or ``end`` only those of some file days; return all lines of the tables."""
+    out = out or work_folder(spark, "feeds")
+    ingest_landing(spark, root, out, days=None if start is None and end is None else landed_days(spark, root, start, end))
+    return all_lines(FeedTables.parquet(spark, out))
+
+
 # ---------------- Single-feed extracts
 
 def launch_name_extract(spark: SparkSession, folder: str) -> DataFrame:
@@ -296,6 +333,23 @@ def dedup_events(spark: SparkSession, folder: str, out: str | None = None) -> Da
     return back.select(*events.columns)
 
 
+def event_table_merge(spark: SparkSession, folder: str, table: str | None = None, start: date | None = None, end: date | None = None) -> DataFrame:
+    """Merge the lines of all file days, or of those from ``start`` to ``end``, into the stored
+    table of distinct events at ``table``; return the whole table."""
+    t = _tables(spark, folder)
+    days = None if start is None and end is None else files.listed_days(t, start or date.min, end or date.max)
+    return event_table.merge_event_days(t, PartitionStore(spark, table or work_folder(spark, "event-table")), days)
+
+
+def recipient_erasure(spark: SparkSession, folder: str, requests: DataFrame, table: str | None = None) -> DataFrame:
+    """Store all send and event lines by feed and day at ``table``, unless they are there
+    already, and erase the recipients that ``requests`` names (RIID); return what was erased."""
+    store = PartitionStore(spark, table or work_folder(spark, "lines"))
+    if not store.exists():
+        erasure.store_lines(_tables(spark, folder), store)
+    return erasure.erase_recipients(store, requests)
+
+
 def duplicate_event_report(spark: SparkSession, folder: str) -> DataFrame:
     return quality.duplicate_event_report(_tables(spark, folder))
 
@@ -344,6 +398,26 @@ def approx_conversion_lag_quantiles(spark: SparkSession, folder: str) -> DataFra
     return engagement.approx_conversion_lag_quantiles(_tables(spark, folder))
 
 
+def mailing_pressure_response(spark: SparkSession, folder: str) -> DataFrame:
+    return recipients.mailing_pressure_response(_tables(spark, folder))
+
+
+def recipient_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return recipients.recipient_cohort_retention(_tables(spark, folder))
+
+
+def last_click_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    return recipients.last_click_attribution(_tables(spark, folder))
+
+
+def content_rule_response(spark: SparkSession, folder: str) -> DataFrame:
+    return recipients.content_rule_response(_tables(spark, folder))
+
+
+def launch_open_forecast(spark: SparkSession, folder: str, cutoff: str) -> DataFrame:
+    return recipients.launch_open_forecast(_tables(spark, folder), cutoff)
+
+
 def top_launches_by_clicks(spark: SparkSession, folder: str) -> DataFrame:
     return engagement.top_launches_by_clicks(_tables(spark, folder))
 

@@ -13,18 +13,21 @@ from pyspark.sql import functions as F
 
 
 def latest_earlier(events: DataFrame, refs: DataFrame, keys: list[str], time_col: str,
-                   carry: tuple[str, ...] = ()) -> DataFrame:
+                   carry: tuple[str, ...] = (), value: str | None = None) -> DataFrame:
     """For each row of ``events``: ``matched_at``, the latest ``time_col`` among ``refs`` rows
     with the same keys and a time not after the event's (NULL when none), plus the event's
-    ``carry`` columns. Event rows keep duplicates.
+    ``carry`` columns. Event rows keep duplicates. With ``value``, ``matched_at`` holds that
+    column of the matched row instead of its time; it must not be NULL, and ``refs`` must have
+    one row per key and time.
 
     Callers should collapse copies first (distinct reference times, events counted per
     time), so that a key's window holds one row per distinct time, not per copy.
     """
-    ts_type = refs.schema[time_col].dataType
+    value = value or time_col
+    ts_type = refs.schema[value].dataType
     e = events.select(*keys, time_col, *carry, F.lit(1).alias("_kind"), F.lit(None).cast(ts_type).alias("_ref"))
     r = refs.select(*keys, time_col, *[F.lit(None).cast(events.schema[c].dataType).alias(c) for c in carry],
-                    F.lit(0).alias("_kind"), F.col(time_col).alias("_ref"))
+                    F.lit(0).alias("_kind"), F.col(value).alias("_ref"))
     w = (Window.partitionBy(*keys).orderBy(time_col, "_kind")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     both = e.unionByName(r).withColumn("matched_at", F.last("_ref", ignorenulls=True).over(w))

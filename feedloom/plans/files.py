@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.functions.ids import is_present, strict_integer
+from feedloom.functions.paths import day_of, feed_of
 from feedloom.plans import sql_parts as S
 from feedloom.sources.listing import feed_manifest, stray_paths
 from feedloom.sources.storage import qualified
@@ -53,7 +54,8 @@ def feed_catalog(t: FeedTables) -> DataFrame:
                                  ).select("feed", role.alias("role"), "first_dt", "last_dt", "files", "days")
 
 
-def _has_column(header: F.Column, name: str) -> F.Column:
+def has_column(header: F.Column, name: str) -> F.Column:
+    """Whether a header line names the column exactly; a missing header names none."""
     return F.coalesce(F.array_contains(F.split(header, ","), name), F.lit(False))
 
 
@@ -61,10 +63,10 @@ def feed_day_status(t: FeedTables, key: str = "CAMPAIGN_ID", probe: DataFrame |
     """Per report day and reported feed: ok, missing, missing_column, empty or corrupt,
     with files and lines.
 
-    'corrupt' needs the file probe of :func:`feedloom.sources.csv_feeds.read_feed_tables`, or
-    the status that ingestion keeps in the listing, since a plain listing cannot tell whether
-    a file is readable; a feed-day with an unreadable file is blanked whole, so it is reported
-    corrupt first.
+    Whether a file is readable comes from the file probe of
+    :func:`feedloom.sources.csv_feeds.read_feed_tables`, from the status that ingestion keeps in
+    the listing, or else from the platform's export record; files that none of them names
+    count as readable. One unreadable file makes its feed-day corrupt, whatever else landed.
     """
     lay = t.layout
     m = feed_manifest(t.feed_files, lay)
@@ -74,22 +76,27 @@ def feed_day_status(t: FeedTables, key: str = "CAMPAIGN_ID", probe: DataFrame |
     per_file = m.join(lines_per_file(t), "path", "left").withColumn("lines", F.coalesce("lines", F.lit(0)))
     if probe is None and "status" in t.feed_files.columns:
         probe = t.feed_files
+    bad = None
     if probe is not None:
-        per_file = per_file.join(probe.select("path", (F.col("status") == "corrupt").alias("_bad")), "path", "left")
+        bad = probe.select("path", (F.col("status") == "corrupt").alias("_bad"))
+    elif t.export_control is not None:
+        bad = t.export_control.select("path", (~F.col("readable")).alias("_bad"))
+    if bad is not None:
+        per_file = per_file.join(bad, "path", "left")
     else:
         per_file = per_file.withColumn("_bad", F.lit(False))
     nonempty = F.col("size_bytes") > 0
-    with_key = nonempty & _has_column(F.col("header"), key)
+    with_key = nonempty & has_column(F.col("header"), key)
     stats = per_file.groupBy("dt", "feed").agg(
         F.count(F.lit(1)).alias("files"),
         F.count(F.when(nonempty, 1)).alias("nonempty"),
         F.count(F.when(with_key, 1)).alias("with_key"),
         F.sum(F.when(with_key, F.col("lines")).otherwise(0)).alias("key_lines"),
         F.sum("lines").cast("bigint").alias("lines"),
-        F.max(F.coalesce("_bad", F.lit(False))).alias("corrupt"))
+        F.max(nonempty & F.coalesce("_bad", F.lit(False))).alias("corrupt"))
     g = grid.join(stats, ["dt", "feed"], "left")
-    status = (F.when(F.coalesce("corrupt", F.lit(False)), "corrupt")
-              .when(F.coalesce("nonempty", F.lit(0)) == 0, "missing")
+    status = (F.when(F.coalesce("nonempty", F.lit(0)) == 0, "missing")
+              .when(F.col("corrupt"), "corrupt")
               .when(F.col("with_key") == 0, "missing_column")
               .when(F.col("key_lines") == 0, "empty")
               .otherwise("ok"))
@@ -102,7 +109,7 @@ def feed_file_status(t: FeedTables, key: str = "CAMPAIGN_ID") -> DataFrame:
     """Per valid listed file: its feed, day, size, whether its header has the key column,
     its lines in the feed tables and its status (missing, missing_column, empty or ok)."""
     m = feed_manifest(t.feed_files, t.layout).join(lines_per_file(t), "path", "left")
-    has_key = _has_column(F.col("header"), key)
+    has_key = has_column(F.col("header"), key)
     lines = F.coalesce(F.col("lines"), F.lit(0)).cast("bigint")
     status = (F.when(F.col("size_bytes") == 0, "missing").when(~has_key, "missing_column")
               .when(lines == 0, "empty").otherwise("ok"))
@@ -110,6 +117,19 @@ def feed_file_status(t: FeedTables, key: str = "CAMPAIGN_ID") -> DataFrame:
                     status.alias("status"))
 
 
+def delivery_reconciliation(t: FeedTables) -> DataFrame:
+    """Per file that was exported or landed: the lines it should hold, those that were loaded,
+    and what became of it. Feeds that no report counts are left out."""
+    lay = t.layout
+    landed = t.feed_files.select("path", F.lit(True).alias("landed"))
+    declared = t.export_control.select("path", "records", "readable", F.lit(True).alias("declared"))
+    both = landed.join(declared, "path", "full").withColumn("feed", feed_of("path", lay)).withColumn("dt", day_of("path", lay))
+    files = both.where(F.col("feed").isNotNull() & ~F.col("feed").isin(list(lay.skipped))).join(lines_per_file(t), "path", "left").withColumn("lines", F.coalesce("lines", F.lit(0)))
+    status = (F.when(F.col("landed").isNull(), "not_landed").when(F.col("declared").isNull(), "not_declared").when(~F.col("readable"), "unreadable")
+              .when(F.col("records").isNull(), "uncounted").when(F.col("lines") < F.col("records"), "short").when(F.col("lines") > F.col("records"), "surplus").otherwise("ok"))
+    return files.select("path", "feed", "dt", "records", "lines", status.alias("status"))
+
+
 def campaign_daily_report_with_status(t: FeedTables) -> DataFrame:
     """The campaign report with, for each of its feeds, that day's feed status beside the
     counts (``<feed>_status``), so a NULL count is explained in place.
@@ -133,7 +153,7 @@ def feed_schema_drift(t: FeedTables, key: str = "CAMPAIGN_ID") -> DataFrame:
     return m.groupBy("feed", "header").agg(
         F.min("dt").alias("first_dt"), F.max("dt").alias("last_dt"), F.count(F.lit(1)).alias("files")
     ).select("feed", "header", F.split("header", ",").alias("columns"),
-             _has_column(F.col("header"), key).alias("has_campaign_id"), "first_dt", "last_dt", "files")
+             has_column(F.col("header"), key).alias("has_campaign_id"), "first_dt", "last_dt", "files")
 
 
 def feed_arrival_delay(t: FeedTables) -> DataFrame:
@@ -188,6 +208,11 @@ def restatement_days(t: FeedTables, since: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("changed_files"), F.array_sort(F.collect_set("feed")).alias("feeds")))
 
 
+def listed_days(t: FeedTables, start: date, end: date) -> list[date]:
+    """The file days from ``start`` to ``end`` in the listing, on the driver."""
+    return [day for day in day_list(feed_manifest(t.feed_files, t.layout).select("dt").distinct()) if start <= day <= end]
+
+
 def day_list(df: DataFrame) -> list[date]:
     """The days of a small per-day DataFrame, on the driver (one row per calendar day)."""
     return sorted(r["dt"] for r in df.select("dt").collect())
@@ -222,6 +247,8 @@ pf AS (SELECT m.dt, m.feed, m.size_bytes, list_contains(string_split(m.header, '
        coalesce(l.lines, 0) AS lines FROM manifest m LEFT JOIN lpf l ON l.path = m.path)
 SELECT g.dt, g.feed,
   CASE WHEN NOT EXISTS (SELECT 1 FROM pf WHERE pf.dt = g.dt AND pf.feed = g.feed AND size_bytes > 0) THEN 'missing'
+       WHEN EXISTS (SELECT 1 FROM manifest m JOIN export_control c ON c.path = m.path
+                    WHERE m.dt = g.dt AND m.feed = g.feed AND size_bytes > 0 AND NOT readable) THEN 'corrupt'
        WHEN NOT EXISTS (SELECT 1 FROM pf WHERE pf.dt = g.dt AND pf.feed = g.feed AND size_bytes > 0 AND has_key) THEN 'missing_column'
        WHEN (SELECT sum(lines) FROM pf WHERE pf.dt = g.dt AND pf.feed = g.feed AND size_bytes > 0 AND has_key) = 0 THEN 'empty'
        ELSE 'ok' END AS status,
@@ -237,6 +264,15 @@ f AS (SELECT m.path, m.feed, m.dt, m.size_bytes,
 SELECT *, CASE WHEN size_bytes = 0 THEN 'missing' WHEN NOT has_campaign_id THEN 'missing_column'
   WHEN lines = 0 THEN 'empty' ELSE 'ok' END AS status FROM f"""
 
+DELIVERY_RECONCILIATION_SQL = f"""WITH {_LINES_PER_FILE},
+f AS (SELECT coalesce(l.path, c.path) AS path, l.path IS NOT NULL AS landed, c.path IS NOT NULL AS declared, records, readable
+      FROM feed_files l FULL JOIN export_control c ON c.path = l.path)
+SELECT f.path, {S.feed_of('f.path')} AS feed, {S.dt_of('f.path')} AS dt, records, CAST(coalesce(lines, 0) AS BIGINT) AS lines,
+  CASE WHEN NOT landed THEN 'not_landed' WHEN NOT declared THEN 'not_declared' WHEN NOT readable THEN 'unreadable' WHEN records IS NULL THEN 'uncounted'
+       WHEN coalesce(lines, 0) < records THEN 'short' WHEN coalesce(lines, 0) > records THEN 'surplus' ELSE 'ok' END AS status
+FROM f LEFT JOIN lpf ON lpf.path = f.path WHERE {S.feed_of('f.path')} NOT IN ('customer', 'program', 'program_state')"""
+
+
 def _report_with_status_sql() -> str:
     from feedloom.plans.campaign import CAMPAIGN_DAILY_REPORT_SQL
 

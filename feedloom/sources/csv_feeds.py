@@ -15,9 +15,13 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+import pyarrow.compute
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from feedloom.config import DEFAULT_LAYOUT, FeedLayout
 from feedloom.sources.listing import feed_manifest, list_landing
@@ -29,8 +33,8 @@ CSV_READ = {"header": "true", "multiLine": "true", "escape": '"', "quote": '"',
 
 PROBE_SCHEMA = "path string, header string, lines long, status string, error string"
 
-# Columns each line table keeps, in addition to source_file; the tables of the two dimension
-# feeds also have line_no, as the order of their lines matters.
+# Columns each line table keeps, in addition to source_file and line_no. Tables that are read
+# for one report have line_no only for the two dimension feeds, as the order of their lines matters.
 TABLE_COLUMNS = {
     "sends": ["RIID", "CAMPAIGN_ID", "LAUNCH_ID", "DYNAMIC_CONTENT_SIGNATURE_ID", "EVENT_CAPTURED_DT"],
     "engagements": ["RIID", "CAMPAIGN_ID", "LAUNCH_ID", "EVENT_CAPTURED_DT", "LINK_URL"],
@@ -66,7 +70,6 @@ def _probe_headers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _probe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    import pyarrow as pa
     from pyarrow import csv as pacsv
 
     for batch in batches:
@@ -150,21 +153,35 @@ def _typed(lines: DataFrame) -> DataFrame:
 
 
 def _numbered(lines: DataFrame) -> DataFrame:
-    """Add line_no, from 1 in each file. A gzip file is read by one task, from start to end."""
-    in_file = Window.partitionBy("source_file").orderBy("_at")
-    return (lines.withColumn("_at", F.monotonically_increasing_id())
-            .withColumn("line_no", F.row_number().over(in_file).cast("bigint")).drop("_at"))
+    """Add line_no, from 1 in each file. A gzip file is read by one task, from start to end, so
+    its lines are counted as they pass, without a shuffle."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file, count = None, 0
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            files = pa.compute.run_end_encode(batch.column("source_file"))
+            starts = np.concatenate(([0], files.run_ends.to_numpy()[:-1]))
+            sizes = np.diff(starts, append=batch.num_rows)
+            before = np.zeros(len(starts), np.int64)
+            before[0] = count if files.values[0].as_py() == file else 0
+            numbers = np.arange(batch.num_rows) + np.repeat(before - starts, sizes) + 1
+            file, count = files.values[-1].as_py(), int(numbers[-1])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(numbers, pa.int64())], [*batch.schema.names, "line_no"])
+
+    return lines.mapInArrow(run, StructType([*lines.schema, StructField("line_no", LongType())]))
 
 
 def read_feed_tables(spark: SparkSession, root: str, layout: FeedLayout = DEFAULT_LAYOUT,
-                     days: list | None = None, verify: bool = True) -> tuple[FeedTables, DataFrame]:
+                     days: list | None = None, verify: bool = True, line_numbers: bool = False) -> tuple[FeedTables, DataFrame]:
     """Build the five input tables from the gzip CSV files under ``root``.
 
     Returns the tables and the per-file probe (header, lines, status). The distinct headers
     and the paths of each header group pass through the driver: one entry per file. With
     ``days``, only files of those days are probed and read (the listing keeps every file, so
     feeds are still discovered from the whole tree). ``verify`` False reads only headers up
-    front (see :func:`probe_files`).
+    front (see :func:`probe_files`). ``line_numbers`` adds line_no to the tables of all feeds.
     """
     from feedloom.functions.paths import day_of
 
@@ -193,7 +210,7 @@ def read_feed_tables(spark: SparkSession, root: str, layout: FeedLayout = DEFAUL
         df = _read_groups(spark, table_groups, TABLE_COLUMNS[name], root)
         if df is None:
             df = spark.createDataFrame([], "source_file string, " + ", ".join(f"`{c}` string" for c in TABLE_COLUMNS[name]))
-        tables[name] = _numbered(_typed(df)) if name in ("launch_states", "content_rules") else _typed(df)
+        tables[name] = _numbered(_typed(df)) if line_numbers or name in ("launch_states", "content_rules") else _typed(df)
     listing_table = files.select("path", "size_bytes", "modified_at", "header", "status")
     if days is not None:
         everything = full.select("path", "size_bytes", "modified_at", F.lit(None).cast("string").alias("header"),

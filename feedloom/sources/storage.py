@@ -57,3 +57,21 @@ class NewFile:
             self.store.move(self.part, self.path)
         else:
             self.store.delete_file(self.part)
+
+
+def _hadoop(spark: SparkSession, path: str):
+    """Spark's own client for a path, which reaches every store that Spark reads."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """Addresses of the files and folders that fit a pattern with ``*``, in order."""
+    store, path = _hadoop(spark, pattern)
+    return sorted(status.getPath().toString() for status in store.globStatus(path) or [])
+
+
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the calling run made itself."""
+    store, path = _hadoop(spark, folder)
+    store.delete(path, True)

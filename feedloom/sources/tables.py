@@ -18,13 +18,20 @@ from pyspark.sql import functions as F
 
 from feedloom.config import DEFAULT_LAYOUT, FeedLayout
 from feedloom.functions.paths import day_of, file_day_map, tag_by_map
+from feedloom.sources.storage import matching
+from feedloom.sources.store import PartitionStore
 
 TABLE_NAMES = ("sends", "engagements", "launch_states", "content_rules", "feed_files")
 
 
+def _if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    return spark.read.parquet(path) if matching(spark, path) else None
+
+
 @dataclass
 class FeedTables:
-    """The five inputs of the reports, as lazily read DataFrames.
+    """The five inputs of the reports, as lazily read DataFrames, and the platform's own record
+    of its exports (``export_control``), where there is one.
 
     A table may be given as a loader (a ``functools.partial`` returning a DataFrame); it is
     opened the first time a report touches it, so a report reading two tables does not
@@ -40,22 +47,27 @@ class FeedTables:
     day_range: tuple[date, date] | None = None
     days: tuple[date, ...] | None = None
     full_listing: DataFrame | None = field(default=None, repr=False)
+    export_control: DataFrame | None = field(default=None, repr=False)
     _file_map: list = field(default_factory=list, repr=False)
     _facts: list = field(default_factory=list, repr=False)
 
     def __getattribute__(self, name: str):
         value = object.__getattribute__(self, name)
-        if name in TABLE_NAMES and isinstance(value, partial):
+        if isinstance(value, partial):
             value = value()
             object.__setattr__(self, name, value)
         return value
 
     @classmethod
     def parquet(cls, spark: SparkSession, folder: str, layout: FeedLayout = DEFAULT_LAYOUT) -> "FeedTables":
-        """Read ``<folder>/<table>.parquet`` for the five tables, each when first used."""
+        """Read ``<folder>/<table>.parquet`` for the tables, each when first used. Of ingested
+        tables, the partitions that count now are read."""
         folder = folder.rstrip("/")
+        store = PartitionStore(spark, folder)
+        if store.exists():
+            return cls(layout=layout, **{name: partial(store.read, name) for name in TABLE_NAMES})
         loaders = {name: partial(spark.read.parquet, f"{folder}/{name}.parquet") for name in TABLE_NAMES}
-        return cls(layout=layout, **loaders)
+        return cls(layout=layout, export_control=partial(_if_present, spark, f"{folder}/export_control.parquet"), **loaders)
 
     def between(self, start: date, end: date) -> "FeedTables":
         """The same tables restricted to file days from ``start`` to ``end`` (inclusive).

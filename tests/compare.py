@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("sends", "engagements", "launch_states", "content_rules", "feed_files")
+TABLES = ("sends", "engagements", "launch_states", "content_rules", "feed_files", "export_control")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

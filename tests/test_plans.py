@@ -36,8 +36,10 @@ def test_campaign_report_plan(t, capsys):
 
 
 def test_day_restriction_reaches_the_scan(t, capsys):
+    """Lines of other days are dropped before anything is shuffled."""
     plan = _plan(campaign.campaign_daily_report(t.for_days([dt.date(2025, 5, 3)])), capsys)
-    assert "PushedFilters: [In(source_file" in plan or "In(source_file" in plan
+    exchange = plan.index("Exchange hashpartitioning(dt")
+    assert "2025-05-03" in plan[exchange:] and "2025-05-03" not in plan[:exchange]
 
 
 def test_top_launches_limits_before_the_global_ordering(t, capsys):

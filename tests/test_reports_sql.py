@@ -11,7 +11,7 @@ from feedloom import jobs
 from tests.compare import assert_same, duck
 
 MODULES = ["feedloom.plans.campaign", "feedloom.plans.launch", "feedloom.plans.files", "feedloom.plans.extracts",
-           "feedloom.plans.quality", "feedloom.plans.engagement", "feedloom.plans.dimensions"]
+           "feedloom.plans.quality", "feedloom.plans.engagement", "feedloom.plans.dimensions", "feedloom.plans.recipients"]
 WRITES = {"sent_file_summary", "null_key_quarantine", "dedup_events", "bounce_suppression_list",
           "launch_dimension_upsert", "content_rule_upsert"}
 

@@ -123,7 +123,7 @@ def test_write_campaign_report_job(spark, sf0001, tmp_path):
 
     out = str(tmp_path / "r1")
     status = jobs.write_campaign_daily_report(spark, sf0001, out)
-    assert {r["status"] for r in status.collect()} <= {"ok", "missing", "empty", "missing_column"}
+    assert {r["status"] for r in status.collect()} <= {"ok", "missing", "empty", "missing_column", "corrupt"}
     t = FeedTables.parquet(spark, sf0001)
     day_folders = [d for d in os.listdir(out) if d.startswith("dt=")]
     assert len(day_folders) == campaign.campaign_daily_report(t).select("dt").distinct().count()
