@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.operators.upsert import VersionedTable
-from feedloom.plans import campaign, dimensions, engagement, erasure, estimates, event_table, extracts, files, incremental, launch, quality, recipients
+from feedloom.plans import campaign, dimensions, engagement, erasure, estimates, event_table, extracts, files, incremental, launch, quality, recipients, revisions
 from feedloom.session import work_folder
 from feedloom.sources.ingest import all_lines, ingest_landing, landed_days
 from feedloom.sources.listing import log_stray_count
@@ -280,6 +280,28 @@ def report_restatement(spark: SparkSession, folder: str, since: str, out: str |
     return changed
 
 
+def report_revision_history(spark: SparkSession, folder: str) -> DataFrame:
+    return revisions.report_revision_history(_tables(spark, folder))
+
+
+def delivery_recall(spark: SparkSession, folder: str, recalled: DataFrame, table: str | None = None) -> DataFrame:
+    """Store the campaign report by day at ``table``, unless it is there already, and restate it
+    without the ``recalled`` files (path); return the restated days."""
+    t, store = _tables(spark, folder), PartitionStore(spark, table or work_folder(spark, "stored-report"))
+    if not store.exists():
+        revisions.store_report(t, store)
+    return revisions.recall_deliveries(t, store, recalled)
+
+
+def landed_file_summary(spark: SparkSession, folder: str, out: str | None = None, prefix: str = "") -> DataFrame:
+    """Summarise every file whose key starts with ``prefix``, whatever its feed, and write one
+    gzip CSV per file under ``out``."""
+    t = _tables(spark, folder)
+    summary = files.landed_file_summary(t, prefix)
+    files.write_landed_file_summaries(t, summary, out or work_folder(spark, "file-summaries"), prefix).agg(F.sum("rows")).collect()
+    return summary
+
+
 def landed_lines(spark: SparkSession, root: str, out: str | None = None, start: date | None = None, end: date | None = None) -> DataFrame:
     """Ingest the landing area's gzip CSV files under ``root`` into the feed tables at ``out``,
     with ``start`` or ``end`` only those of some file days; return all lines of the tables."""
@@ -418,6 +440,14 @@ def launch_open_forecast(spark: SparkSession, folder: str, cutoff: str) -> DataF
     return recipients.launch_open_forecast(_tables(spark, folder), cutoff)
 
 
+def campaign_audience_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    return recipients.campaign_audience_overlap(_tables(spark, folder))
+
+
+def frequency_cap_simulation(spark: SparkSession, folder: str) -> DataFrame:
+    return recipients.frequency_cap_simulation(_tables(spark, folder))
+
+
 def top_launches_by_clicks(spark: SparkSession, folder: str) -> DataFrame:
     return engagement.top_launches_by_clicks(_tables(spark, folder))
 

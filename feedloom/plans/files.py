@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -198,6 +199,23 @@ def write_sent_file_summaries(t: FeedTables, summary: DataFrame, out: str) -> Da
                            header=["CAMPAIGN_ID", "emails sent"], targets=inputs.select(target))
 
 
+def landed_file_summary(t: FeedTables, prefix: str = "") -> DataFrame:
+    """Per file and campaign, the lines of every file whose key starts with ``prefix``, whatever
+    its feed and whether or not its key fits the layout."""
+    tables = [x.where(F.col("source_file").startswith(prefix)).select("source_file", "CAMPAIGN_ID") for x in t.line_tables() if "CAMPAIGN_ID" in x.columns]
+    return reduce(DataFrame.unionByName, tables).where(is_present("CAMPAIGN_ID")).groupBy("source_file", "CAMPAIGN_ID").agg(F.count("*").alias("lines"))
+
+
+def write_landed_file_summaries(t: FeedTables, summary: DataFrame, out: str, prefix: str = "") -> DataFrame:
+    """Write one gzip CSV per listed file that isn't empty, under its own key below ``out``; a
+    file without a counted line gets the header alone. Returns (path, rows) per file written."""
+    from feedloom.sinks.csv import write_named_csv
+
+    target = F.concat(F.lit(qualified(t.spark, out).rstrip("/") + "/"), F.col("source_file")).alias("_target")
+    listed = t.feed_files.where((F.col("size_bytes") > 0) & F.col("path").startswith(prefix)).select(F.col("path").alias("source_file"))
+    return write_named_csv(summary.join(listed, "source_file", "left_semi").select(target, "CAMPAIGN_ID", "lines"), "_target", ["CAMPAIGN_ID", "lines"], targets=listed.select(target))
+
+
 def restatement_days(t: FeedTables, since: str) -> DataFrame:
     """Report days with a file of a reported feed modified after ``since``."""
     lay = t.layout
@@ -273,6 +291,11 @@ SELECT f.path, {S.feed_of('f.path')} AS feed, {S.dt_of('f.path')} AS dt, records
 FROM f LEFT JOIN lpf ON lpf.path = f.path WHERE {S.feed_of('f.path')} NOT IN ('customer', 'program', 'program_state')"""
 
 
+LANDED_FILE_SUMMARY_SQL = f"""SELECT source_file, CAMPAIGN_ID, count(*) AS lines
+FROM (SELECT source_file, CAMPAIGN_ID FROM sends UNION ALL SELECT source_file, CAMPAIGN_ID FROM engagements UNION ALL SELECT source_file, CAMPAIGN_ID FROM launch_states)
+WHERE {S.present('CAMPAIGN_ID')} GROUP BY ALL"""
+
+
 def _report_with_status_sql() -> str:
     from feedloom.plans.campaign import CAMPAIGN_DAILY_REPORT_SQL
 

@@ -7,6 +7,10 @@ launch with very many lines is collapsed before it is shuffled.
 
 from __future__ import annotations
 
+from collections import deque
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,14 +36,19 @@ def _with(feed: str) -> F.Column:
     return F.max((F.col("feed") == feed).cast("int"))
 
 
+def _mailings(t: FeedTables) -> DataFrame:
+    """Each mailing's first send, in microseconds, and whether it was opened (0 or 1)."""
+    lines = _activity(t, "RIID", "LAUNCH_ID", TS, feeds=["open"]).where(is_present("LAUNCH_ID"))
+    sent_at = F.min(F.when(F.col("feed") == t.layout.anchor, F.col(TS)))
+    mailings = lines.groupBy("RIID", "LAUNCH_ID").agg(sent_at.alias("at"), _with("open").alias("opened")).where("at is not null")
+    return mailings.withColumn("at", F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), F.col("at")))
+
+
 def mailing_pressure_response(t: FeedTables, days: int = 7) -> DataFrame:
     """Open share of mailings by the number of other mailings that reached the same recipient
     in the ``days`` days before, those at the same instant left out."""
-    lines = _activity(t, "RIID", "LAUNCH_ID", TS, feeds=["open"]).where(is_present("LAUNCH_ID"))
-    mailings = (lines.groupBy("RIID", "LAUNCH_ID").agg(F.min(F.when(F.col("feed") == t.layout.anchor, F.col(TS))).alias("at"), _with("open").alias("opened"))
-                .where("at is not null").withColumn("at", F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), F.col("at"))))
     before = Window.partitionBy("RIID").orderBy("at").rangeBetween(-days * 86_400_000_000, -1)
-    return (mailings.withColumn("recent_mailings", F.count("*").over(before)).groupBy("recent_mailings")
+    return (_mailings(t).withColumn("recent_mailings", F.count("*").over(before)).groupBy("recent_mailings")
             .agg(F.count("*").alias("mailings"), F.sum("opened").alias("opened")).withColumn("open_share", F.col("opened") / F.col("mailings")))
 
 
@@ -118,6 +127,52 @@ def launch_open_forecast(t: FeedTables, cutoff: str, early_hours: int = 24, tota
             .select("LAUNCH_ID", "start", "early_opens", (F.col("early_opens") * F.lit(growth).cast("double")).alias("predicted_opens"), actual.alias("actual_opens")))
 
 
+def campaign_audience_overlap(t: FeedTables) -> DataFrame:
+    """For every two campaigns with common recipients, how many they share and have.
+
+    Recipients with the same set of campaigns are counted together first, so pairs are made
+    once per set, not per recipient.
+    """
+    lines = t.sent_lines("RIID", "CAMPAIGN_ID").where(is_present("CAMPAIGN_ID"))
+    people = lines.groupBy("RIID").agg(F.array_sort(F.collect_set("CAMPAIGN_ID")).alias("campaigns"))
+    alike = people.groupBy("campaigns").agg(F.count("*").alias("n"))
+    sizes = alike.select("n", F.explode("campaigns").alias("campaign")).groupBy("campaign").agg(F.sum("n").alias("recipients"))
+    first = alike.select("n", "campaigns", F.posexplode("campaigns").alias("i", "campaign_a"))
+    later = F.explode(F.slice("campaigns", F.col("i") + 2, F.size("campaigns")))
+    shared = first.select("n", "campaign_a", later.alias("campaign_b")).groupBy("campaign_a", "campaign_b").agg(F.sum("n").alias("shared"))
+    for side in "ab":
+        shared = shared.join(sizes.select(F.col("campaign").alias(f"campaign_{side}"), F.col("recipients").alias(f"recipients_{side}")), f"campaign_{side}")
+    return shared.select("campaign_a", "campaign_b", "shared", "recipients_a", "recipients_b")
+
+
+def _capped(limit: int, span: int):
+    """Decide each recipient's mailings in order; only the last ``limit`` that went out are remembered."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        recipient, out = None, deque(maxlen=limit)
+        for batch in batches:
+            held = []
+            for who, at in zip(batch.column("RIID").to_pylist(), batch.column("at").to_pylist()):
+                if who != recipient:
+                    recipient = who
+                    out.clear()
+                held.append(len(out) == limit and at - out[0] < span)
+                if not held[-1]:
+                    out.append(at)
+            yield pa.RecordBatch.from_arrays([batch.column("LAUNCH_ID"), batch.column("opened"), pa.array(held, pa.bool_())], ["LAUNCH_ID", "opened", "held"])
+
+    return run
+
+
+def frequency_cap_simulation(t: FeedTables, limit: int = 2, days: int = 7) -> DataFrame:
+    """Per launch, the mailings and opens it would lose if no recipient got more than ``limit``
+    mailings in ``days`` days. Mailings held back don't count towards the limit."""
+    mailings = _mailings(t).repartition("RIID").sortWithinPartitions("RIID", "at", "LAUNCH_ID")
+    decided = mailings.select("RIID", "LAUNCH_ID", "at", "opened").mapInArrow(_capped(limit, days * 86_400_000_000), "LAUNCH_ID string, opened int, held boolean")
+    return decided.groupBy("LAUNCH_ID").agg(F.count("*").alias("mailings"), F.sum("opened").alias("opened"), F.count_if("held").alias("held_back"),
+                                            F.count_if(F.col("held") & (F.col("opened") == 1)).alias("opens_lost"))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _LINES = S.lines_cte("l", ["RIID", "LAUNCH_ID", "DYNAMIC_CONTENT_SIGNATURE_ID", TS], tables=("sends", "engagements"))
@@ -154,3 +209,8 @@ m AS (SELECT DISTINCT REGION_NAME, RULE_NAME, l.RIID, l.LAUNCH_ID FROM l JOIN ru
       AND l.DYNAMIC_CONTENT_SIGNATURE_ID = rules.SIGNATURE_ID)
 SELECT REGION_NAME, RULE_NAME, count(*) AS mailings, count(*) FILTER (WHERE opened) AS opened, count(*) FILTER (WHERE clicked) AS clicked, count(*) FILTER (WHERE converted) AS converted
 FROM m LEFT JOIN r USING (RIID, LAUNCH_ID) GROUP BY 1, 2"""
+
+CAMPAIGN_AUDIENCE_OVERLAP_SQL = f"""WITH s AS (SELECT DISTINCT RIID, CAMPAIGN_ID AS c FROM sends WHERE {S.feed_of('source_file')} = 'sent' AND {S.present('CAMPAIGN_ID')}),
+n AS (SELECT c, count(*) AS n FROM s GROUP BY c)
+SELECT a.c AS campaign_a, b.c AS campaign_b, count(*) AS shared, any_value(na.n) AS recipients_a, any_value(nb.n) AS recipients_b
+FROM s a JOIN s b ON a.RIID IS NOT DISTINCT FROM b.RIID AND a.c < b.c JOIN n na ON na.c = a.c JOIN n nb ON nb.c = b.c GROUP BY a.c, b.c"""

@@ -4,11 +4,12 @@ All lines are made up for the tests.
 """
 
 import datetime as dt
+import random
 from collections import Counter
 
 import pytest
 
-from feedloom.plans import erasure, event_table, quality, recipients
+from feedloom.plans import campaign, erasure, event_table, quality, recipients, revisions
 from feedloom.sinks.csv import read_daily_csv, write_daily_csv
 from feedloom.sources.store import PartitionStore
 from feedloom.sources.tables import FeedTables
@@ -130,3 +131,35 @@ def test_forecast_uses_no_later_line(spark):
     found = [{r.LAUNCH_ID: (r.early_opens, round(r.predicted_opens, 9)) for r in recipients.launch_open_forecast(_tables(spark, sends, opens + more), "2025-05-15 00:00:00").collect()}
              for more in ([], late)]
     assert found[0] == found[1] == {"new": (9, 36.0)}
+
+
+def test_capped_mailings_match_a_replay(spark):
+    draw = random.Random(6)
+    sends = [(1, draw.randint(1, 6), f"l{draw.randint(0, 30):02d}", 24 * draw.randint(0, 40)) for _ in range(400)]
+    opens = [("open", 1, draw.randint(1, 6), f"l{draw.randint(0, 30):02d}", 1) for _ in range(60)]
+    first, expected, sent = {}, {}, {}
+    for _, who, launch, hours in sends:
+        first[who, launch] = min(hours, first.get((who, launch), hours))
+    opened = {(who, launch) for _, _, who, launch, _ in opens}
+    for (who, launch), hours in sorted(first.items(), key=lambda item: (item[1], item[0][1])):
+        held = sum(hours - before < 168 for before in sent.setdefault(who, [])) >= 2
+        if not held:
+            sent[who].append(hours)
+        counts = expected.setdefault(launch, [0, 0, 0, 0])
+        for i, one in enumerate((True, (who, launch) in opened, held, held and (who, launch) in opened)):
+            counts[i] += one
+    assert {row[0]: list(row[1:]) for row in recipients.frequency_cap_simulation(_tables(spark, sends, opens)).collect()} == expected
+
+
+def test_recalled_files_leave_the_stored_report(spark, events, tmp_path):
+    store = PartitionStore(spark, str(tmp_path / "r"))
+    revisions.store_report(events, store)
+    untouched = store.parts("report")["dt=2025-05-03"]
+    recalled = spark.createDataFrame([(_file("sent", 1),), (_file("open", 2),), ("lake/unknown",)], "path string")
+    for before in ((1, 2), (0, 0)):  # the second time, nothing is left to take back
+        found = {row.dt.day: tuple(row[1:]) for row in revisions.recall_deliveries(events, store, recalled).collect()}
+        assert found == {1: (1, before[0], 0, before[1], 0), 2: (1, 1, 1, 2, 2)}
+    assert store.parts("report").keys() == {"dt=2025-05-02", "dt=2025-05-03"} and store.parts("report")["dt=2025-05-03"] == untouched
+    assert {row["open"] for row in store.read("report").where("dt = date'2025-05-02'").collect()} == {None}
+    third, report = "dt = date'2025-05-03'", campaign.campaign_daily_report(events)
+    assert _rows(report.where(third)) == _rows(store.read("report").where(third).select(report.columns))
