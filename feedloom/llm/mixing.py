@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -69,6 +70,22 @@ def _shards(quotas: list[int], seed: int):
     return run
 
 
+def _filled(block: pd.DataFrame) -> pd.DataFrame:
+    """Take the documents of a block that still fit its budget, the longest first, and the
+    smallest of the rest if that comes nearer to it."""
+    block = block.sort_values(["size", "order", "row"], ascending=[False, True, True], kind="stable").reset_index(drop=True)
+    left, chosen = int(block["budget"][0]), np.zeros(len(block), bool)
+    for i, size in enumerate(block["size"]):
+        if size <= left:
+            chosen[i], left = True, left - size
+    if not chosen.all():
+        rest = block["size"][~chosen]
+        if rest.min() < 2 * left and rest.min() - left <= max(block["spare"][0], 0):
+            chosen[rest.idxmin()] = True
+    block["takes"] = [[*takes, shard] if take else list(takes) for takes, shard, take in zip(block["takes"], block["shard"], chosen)]
+    return block[["row", "doc_id", "size", "source_size", "target", "takes"]]
+
+
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: float = 3, seed: int = 0) -> DataFrame:
     """Decide how often, and where in the mix, each document is taken.
 
@@ -78,8 +95,8 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: f
     ``doc_id``, ``text`` and ``source``; other columns are ignored. Returns one row per input
     row: row (a hash of doc_id and text), doc_id, size, source_size, target, takes (the shard
     for each time it is taken) and taken (its words over all takes). Documents are taken whole:
-    the one in which a source's target is reached is left out if that comes nearer to the
-    target. A rerun with one ``seed`` agrees. An empty table gives an empty result. One row per
+    where a source's target is reached, only those that still fit are taken, the longest first, and at last the
+    smallest of the others if that comes nearer to the target. A rerun with one ``seed`` agrees. An empty table gives an empty result. One row per
     source passes through the driver.
     """
     checkpoint_root(docs.sparkSession)
@@ -108,15 +125,14 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: f
              .groupBy("s", "block").agg(F.collect_list(F.when(F.col("budget") == F.col("words"), F.col("shard"))).alias("whole"),
                                         F.max(F.when(F.col("budget") < F.col("words"), F.struct("budget", "shard"))).alias("cut")))
     chosen = placed.join(taken, ["s", "block"], "left")
-    within = Window.partitionBy("s", "block").orderBy(F.xxhash64("row", F.lit(seed + 1)), "row").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cut = (chosen.where("cut is not null")  # one block of each source at most
-           .withColumn("over", F.sum("size").over(within) - F.col("cut.budget")))  # words above the target with this document
     none = F.array().cast("array<long>")
     takes = F.when(F.col("size") > 0, F.coalesce("whole", none)).otherwise(none)
-    last = F.when((F.col("size") > 0) & (2 * F.col("over") <= F.col("size")) & (F.col("over") <= F.greatest("spare", F.lit(0))), F.array("cut.shard")).otherwise(none)
     names = ["row", "doc_id", "size", "source_size", "target"]
-    every = (chosen.where("cut is null").select(*names, takes.alias("takes"))
-             .unionByName(cut.select(*names, F.concat(takes, last).alias("takes"))))
+    # one block of each source at most, and as many documents with words as its words allow
+    is_cut = F.col("cut").isNotNull() & (F.col("size") > 0)
+    cut = chosen.where(is_cut).select("s", *names, takes.alias("takes"), "cut.*", "spare", F.xxhash64("row", F.lit(seed + 1)).alias("order"))
+    every = (chosen.where(~is_cut).select(*names, takes.alias("takes"))
+             .unionByName(cut.groupBy("s").applyInPandas(_filled, chosen.select(*names, takes.alias("takes")).schema)))
     return every.withColumn("taken", F.size("takes") * F.col("size"))
 
 
@@ -126,7 +142,7 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     Keeps the columns of ``docs``, and texts as they are. Rows of one shard lie together, in
     random order. Documents without words have nothing to take.
     """
-    plan = mix_sources(docs, **options).where("taken > 0").dropDuplicates(["row"]).select(F.col("row").alias("_row"), F.explode("takes").alias("_shard"))
-    rows = docs.withColumn("_row", F.xxhash64("doc_id", "text")).join(plan, "_row")
-    shuffled = F.xxhash64("_row", F.monotonically_increasing_id())
-    return rows.withColumn("_order", shuffled).repartition("_shard").sortWithinPartitions("_shard", "_order").select(*docs.columns)
+    plan = mix_sources(docs, **options).where("taken > 0").dropDuplicates(["row"]).select("row", F.explode("takes").alias("shard"))
+    rows = docs.select(F.struct("*").alias("doc"), F.xxhash64("doc_id", "text").alias("row")).join(plan, "row")  # other columns can have any name
+    shuffled = F.xxhash64("row", F.monotonically_increasing_id())
+    return rows.withColumn("order", shuffled).repartition("shard").sortWithinPartitions("shard", "order").select("doc.*")

@@ -24,12 +24,13 @@ from pyspark.sql import functions as F
 
 from feedloom.llm.tokens import token_ids
 from feedloom.session import task_slots
-from feedloom.sources.storage import NewFile, open_store, qualified
+from feedloom.sources.storage import NewFile, matching, open_store, qualified
 
 SKIPPABLE, SEEK_TABLE, SEEKABLE = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 _ENTRY = np.dtype([("stored", "<u4"), ("size", "<u4"), ("checksum", "<u4")])
 #: With the flag for checksums set.
 _FOOTER = "<IBI"
+_DOCUMENTS = "doc_id long, start long, n_tokens long, ids_crc32 long"
 
 
 class TokenFile:
@@ -104,8 +105,9 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
     without documents.
     """
     folder = qualified(docs.sparkSession, folder)
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"), F.xxhash64("text").alias("tie"))
-    parts = rows.repartitionByRange(4 * task_slots(docs.sparkSession), "doc_id", "tie").sortWithinPartitions("doc_id", "tie")
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
+    # rows of one doc_id meet in one part, so only there their texts settle the order
+    parts = rows.repartitionByRange(4 * task_slots(docs.sparkSession), "doc_id").sortWithinPartitions("doc_id", F.xxhash64("text"))
     written = parts.select("doc_id", "text").mapInArrow(_write(folder, tokenizer, end_id, level), "path string, documents long")
     return written.count()
 
@@ -130,11 +132,13 @@ def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """What the files of a folder hold, per document: doc_id, start (ids of all documents
     before it), n_tokens and ids_crc32 (of its ids as little-endian unsigned 32-bit integers)."""
+    if not matching(spark, f"{folder}/*.tokens.zst"):  # an empty table may leave no file
+        return spark.createDataFrame([], _DOCUMENTS)
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.tokens.zst").load(qualified(spark, folder)).select("path")
     sized = files.repartition(task_slots(spark)).mapInArrow(_lengths, "path string, tokens long")
     before = F.coalesce(F.sum("tokens").over(Window.orderBy("path").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))  # one row per file
     placed = sized.select("path", before.alias("before"))
-    return placed.repartition(4 * task_slots(spark)).mapInArrow(_documents, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return placed.repartition(4 * task_slots(spark)).mapInArrow(_documents, _DOCUMENTS)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

@@ -36,14 +36,16 @@ class _Pieces(dict):
         self.tokenize = tokenizer.model.tokenize
 
     def __missing__(self, piece: str) -> bytes:
-        ids = self[piece] = array("I", [token.id for token in self.tokenize(piece.encode().decode("latin-1").translate(VISIBLE))]).tobytes()
+        plain = piece.isascii() and piece.isalnum()  # written as it is
+        visible = piece if plain else piece.encode().decode("latin-1").translate(VISIBLE)
+        ids = self[piece] = array("I", [token.id for token in self.tokenize(visible)]).tobytes()
         return ids
 
 
 class TokenIds(dict):
     """Encodes texts with a tokenizer file; at most ``limit`` words are remembered."""
 
-    def __init__(self, path: str, limit: int = 1 << 19):
+    def __init__(self, path: str, limit: int = 1 << 21):
         self.tokenizer, self.limit = Tokenizer.from_file(path), limit
         plan = json.loads(self.tokenizer.to_str())
         # the tokenizer finds these anywhere in a text, some of them after lower-casing it
@@ -54,6 +56,7 @@ class TokenIds(dict):
         # of the usual steps (composing, white space, lower case) only the last alters ASCII words
         self.normal = self.tokenizer.normalizer and self.tokenizer.normalizer.normalize_str
         self.split = regex.compile(own[0] if own else BYTE_LEVEL).findall
+        self.drops_space = bool(own)  # a pattern of its own leaves out the space before a word
         self.pieces = _Pieces(self.tokenizer)
 
     def _whole(self, text: bytes) -> bytes:
@@ -67,7 +70,11 @@ class TokenIds(dict):
             text = word.decode()
             if self.normal:
                 text = text.lower() if word.isascii() else self.normal(text)
-            ids = b"".join(map(self.pieces.__getitem__, self.split(text)))
+            letters = text.lstrip(" ") if self.drops_space else text.removeprefix(" ")
+            if letters.isalpha():  # one piece
+                ids = self.pieces[letters if self.drops_space else text]
+            else:
+                ids = b"".join(map(self.pieces.__getitem__, self.split(text)))
         else:
             ids = self._whole(word)
         self[word] = ids

@@ -157,7 +157,9 @@ def test_mix_meets_its_targets(docs, rows):
     sizes = [sum(r.size for r in by[s]) for s in ("a", "b", None)]
     for s, size, target in zip(("a", "b", None), sizes, target_sizes(sizes, [5, 2, 1], 3)):
         assert {(r.source_size, round(r.target, 3)) for r in by[s]} == {(size, round(target, 3))}
-        assert abs(sum(r.taken for r in by[s]) - target) <= max(r.size for r in by[s]) / 2 + 1
+        gap = target - sum(r.taken for r in by[s])
+        unused = [r.size for r in by[s] if r.size and r.taken <= (target // size) * r.size]
+        assert -max(r.size for r in by[s]) / 2 - 1 <= gap <= min(unused, default=0) / 2 + 1
     again = {r.doc_id: r.taken for r in mix_sources(docs.repartition(5)).collect()}
     assert again == {r.doc_id: r.taken for r in found}
     words = mixed_documents(docs).agg(F.sum(F.size(F.expr(r"regexp_extract_all(text, '[^ \\t-\\r]+', 0)")))).first()[0]
@@ -204,6 +206,19 @@ def test_repeated_and_missing_ids(odd_ids):
     assert pack_documents(odd_ids, tokenizer_file("byte_bpe_50k.json"), 2).count() == 6
 
 
+def test_small_documents_fill_the_gap(spark):
+    """Made up: the large document doesn't fit the source's target, the small ones behind it do."""
+    docs = spark.createDataFrame([(i, "w " * n, "a") for i, n in enumerate([900, *[10] * 30])] + [(100, "w " * 100, "b")], "doc_id long, text string, source string")
+    found = mix_sources(docs, weights=(1, 3)).join(docs.select("doc_id", "source"), "doc_id").where("source = 'a'").collect()
+    assert found[0].target == 1000 and abs(sum(r.taken for r in found) - 1000) <= 5
+
+
+def test_token_files_of_an_empty_table(spark, empty):
+    folder = work_folder(spark, "test-no-tokens")
+    write_token_files(empty, folder, tokenizer_file("word_bpe_49k.json"), end_id=1)
+    assert read_token_files(spark, folder).count() == 0
+
+
 def test_empty_tables(empty):
     for result in (near_duplicates(empty), without_repeated_passages(empty), mix_sources(empty), mixed_documents(empty),
                    pack_documents(empty, tokenizer_file("byte_bpe_50k.json"), 2), identify_languages(empty, learn_dictionaries(empty))):
