@@ -7,7 +7,7 @@ Parquet, so a stage that fails starts again from its own input.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.llm.languages import language_of, learn_dictionaries
@@ -24,10 +24,15 @@ def _like(docs: DataFrame, columns: list[str]) -> DataFrame:
     return (docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in columns else docs).select(*columns)
 
 
+def _beside(docs: DataFrame, **columns: Column) -> DataFrame:
+    """Each document as one column, ``doc``, beside new ones, so that its own can have any name."""
+    return docs.select(F.struct("*").alias("doc"), *[column.alias(name) for name, column in columns.items()])
+
+
 def identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents with a clear language; those without text or letters go."""
-    found = docs.withColumn("_language", language_of(learn_dictionaries(docs))("text"))
-    return found.where("not _language.rejected").drop("_language")
+    found = _beside(docs, language=language_of(learn_dictionaries(docs))("text"))
+    return found.where("not language.rejected").select("doc.*")
 
 
 def distinct(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -35,10 +40,10 @@ def distinct(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
     Of repeated rows one stays. Documents without doc_id stay, as no group can name them.
     """
-    kept = near_duplicates(docs, shingle_words=5, percent=80).where("kept and doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("_rows"))
-    named = docs.join(kept, "doc_id")
-    once = named.where("_rows = 1").unionByName(named.where("_rows > 1").dropDuplicates(["doc_id", "text"]))
-    return once.select(*docs.columns).unionByName(docs.where("doc_id is null"))
+    kept = near_duplicates(docs, shingle_words=5, percent=80).where("kept and doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("rows"))
+    named = _beside(docs, doc_id=F.col("doc_id"), text=F.xxhash64("text")).join(kept, "doc_id")
+    once = named.where("rows = 1").unionByName(named.where("rows > 1").dropDuplicates(["doc_id", "text"]))
+    return once.select("doc.*").unionByName(docs.where("doc_id is null"))
 
 
 def unrepeated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -46,9 +51,9 @@ def unrepeated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
     Texts that lose nothing stay as they are; documents that lose all their words go.
     """
-    changed = without_repeated_passages(docs, window=50).where("n_removed > 0").select(F.col("row").alias("_row"), F.col("kept_text").alias("_kept")).dropDuplicates(["_row"])
-    joined = docs.withColumn("_row", F.xxhash64("doc_id", "text")).join(changed, "_row", "left").where("_kept is null or _kept <> ''")
-    return _like(joined.withColumn("text", F.coalesce("_kept", "text")), docs.columns)
+    changed = without_repeated_passages(docs, window=50).where("n_removed > 0").select("row", "kept_text").dropDuplicates(["row"])
+    joined = _beside(docs, row=F.xxhash64("doc_id", "text")).join(changed, "row", "left").where("kept_text is null or kept_text <> ''")
+    return _like(joined.withColumn("doc", F.col("doc").withField("text", F.coalesce("kept_text", "doc.text"))).select("doc.*"), docs.columns)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
