@@ -38,6 +38,15 @@ def or_sentinel(c: Column | str, sentinel: str = "-1", tokens: tuple[str, ...] =
     return F.coalesce(clean(c, tokens), F.lit(sentinel))
 
 
+def plain_id(c: Column | str) -> Column:
+    """An id without spaces at its ends and, if only digits are left, without leading zeros.
+
+    A null token and an empty id are NULL, so ' 07', '7' and '007' are one id and 'NA ' none.
+    """
+    c = F.regexp_replace(F.trim(_col(c)), r"\A0+([0-9]+)\z", "$1")
+    return F.when(c != "", clean(c))
+
+
 def strict_integer(c: Column | str, what: str, dtype: str = "decimal(38,0)") -> Column:
     """Parse text as an integer; surrounding spaces and leading zeros are allowed.
 

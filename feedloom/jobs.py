@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.operators.upsert import VersionedTable
-from feedloom.plans import campaign, dimensions, engagement, erasure, estimates, event_table, extracts, files, incremental, launch, quality, recipients, revisions
+from feedloom.plans import campaign, dimensions, disclosure, engagement, erasure, estimates, event_table, extracts, files, incremental, launch, quality, recipients, recovery, revisions
 from feedloom.session import work_folder
 from feedloom.sources.ingest import all_lines, ingest_landing, landed_days
 from feedloom.sources.listing import log_stray_count
@@ -372,6 +372,21 @@ def recipient_erasure(spark: SparkSession, folder: str, requests: DataFrame, tab
     return erasure.erase_recipients(store, requests)
 
 
+def recipient_disclosure(spark: SparkSession, folder: str, requests: DataFrame, out: str | None = None) -> DataFrame:
+    """Write all stored events of each recipient that ``requests`` names (RIID) to a file of
+    their own under ``out``; return them read back."""
+    events = disclosure.stored_events(_tables(spark, folder), requests)
+    return disclosure.write_disclosures(events, out or work_folder(spark, "disclosures"))
+
+
+def campaign_id_recovery(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Store all tables at ``table`` with repaired campaign ids, ready for every report; return
+    the lines per day, feed and campaign with how many took their launch's campaign."""
+    store = PartitionStore(spark, table or work_folder(spark, "repaired"))
+    recovery.store_repaired_lines(_tables(spark, folder), store)
+    return recovery.recovered_lines(FeedTables.parquet(spark, store.root))
+
+
 def duplicate_event_report(spark: SparkSession, folder: str) -> DataFrame:
     return quality.duplicate_event_report(_tables(spark, folder))
 
@@ -529,6 +544,12 @@ def streaming_event_dedup(spark: SparkSession, folder: str, out: str | None = No
     return streaming.event_dedup(spark, folder, out or work_folder(spark, "stream-dedup"))
 
 
+def streaming_followup_audience(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    from feedloom.streaming import jobs as streaming
+
+    return streaming.followup_audience(spark, folder, out or work_folder(spark, "stream-followup"))
+
+
 # ---------------- Estimates, components and anomalies
 
 def approx_distinct_recipients_by_launch(spark: SparkSession, folder: str) -> DataFrame:

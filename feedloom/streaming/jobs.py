@@ -15,6 +15,10 @@ from feedloom.session import checkpoint_root
 from feedloom.streaming.io import partition_upsert, run_available, stream_table, table_exists
 
 TS = "EVENT_CAPTURED_DT"
+#: Feeds that show that a mailing needs no reminder.
+ANSWERS = ("open", "click", "convert", "bounce")
+#: The table of mailings is partitioned by a hash of the launch into so many parts.
+LAUNCH_PARTS = 64
 
 
 def _epoch() -> F.Column:
@@ -170,6 +174,43 @@ def event_dedup(spark: SparkSession, folder: str, out: str, within: str = "6 day
     return spark.read.parquet(f"{out}/table")
 
 
+def followup_audience(spark: SparkSession, folder: str, out: str, layout: FeedLayout = DEFAULT_LAYOUT,
+                      max_files: int | None = None) -> DataFrame:
+    """Keep every mailing (a recipient and launch) with whether it was answered, as lines
+    stream in; returns :func:`unanswered_mailings` after all available lines.
+
+    No line is dropped for arriving late, so the state has one row per mailing, like the table.
+    A micro-batch rewrites only the parts of the table that hold the launches it mentions.
+    Lines without a launch count for the stream's time alone, under a NULL key.
+    """
+    checkpoint_root(spark)
+    lines = _lines(spark, folder, ["sends", "engagements"], ["RIID", "LAUNCH_ID", TS], layout, max_files)
+    launch, feed = clean("LAUNCH_ID"), F.col("feed")
+    keyed = lines.select(F.when(launch.isNotNull(), F.col("RIID").cast("bigint")).alias("RIID"), launch.alias("LAUNCH_ID"), TS,
+                         (feed == layout.anchor).alias("sent"), F.coalesce(feed.isin(list(ANSWERS)), F.lit(False)).alias("answer"))
+    agg = keyed.groupBy("RIID", "LAUNCH_ID").agg(F.min(F.when(F.col("sent"), F.col(TS))).alias("sent_at"), F.max("answer").alias("answered"),
+                                                 F.max(TS).alias("latest"))
+    rows = agg.withColumn("part", F.coalesce(F.crc32("LAUNCH_ID") % LAUNCH_PARTS, F.lit(-1)).cast("int"))
+    run_available(rows.writeStream.outputMode("update").foreachBatch(partition_upsert(f"{out}/table", "part", ["RIID", "LAUNCH_ID"])),
+                  f"{out}/checkpoint")
+    return unanswered_mailings(spark, out)
+
+
+def unanswered_mailings(spark: SparkSession, out: str, hours: int = 48) -> DataFrame:
+    """The recipients to remind, as of the newest capture time that the stream has seen.
+
+    Reads the table that :func:`followup_audience` keeps under ``out``, so it can be called
+    between any two micro-batches: a mailing is listed once ``hours`` have passed since it was
+    first sent, and leaves the list when an answer arrives, however late.
+    """
+    if not table_exists(spark, f"{out}/table"):
+        return spark.createDataFrame([], "RIID bigint, LAUNCH_ID string, sent_at timestamp_ntz")
+    mailings = spark.read.parquet(f"{out}/table")
+    now = mailings.agg(F.max("latest")).first()[0]
+    due = F.col("sent_at") + F.expr(f"INTERVAL {int(hours)} HOURS") <= F.lit(now).cast("timestamp_ntz")
+    return mailings.where(F.col("LAUNCH_ID").isNotNull() & ~F.col("answered") & due).select("RIID", "LAUNCH_ID", "sent_at")
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 # What each stream's results table holds once every line has arrived, as a batch query.
 
@@ -188,3 +229,8 @@ SELECT feed, dt, count(*) AS files, CAST(sum(size_bytes) AS BIGINT) AS bytes, co
 STREAMING_SUPPRESSION_UPSERT_SQL = engagement.BOUNCE_SUPPRESSION_LIST_SQL
 
 STREAMING_EVENT_DEDUP_SQL = f"""SELECT feed, {", ".join(EVENT_COLUMNS)} FROM ({DEDUP_EVENTS_SQL})"""
+
+STREAMING_FOLLOWUP_AUDIENCE_SQL = f"""WITH {S.lines_cte('l', ['RIID', 'LAUNCH_ID', TS], tables=('sends', 'engagements'))},
+m AS (SELECT RIID, LAUNCH_ID, min({TS}) FILTER (WHERE feed = 'sent') AS sent_at, count(*) FILTER (WHERE feed IN {ANSWERS}) AS answers
+  FROM l WHERE {S.present('LAUNCH_ID')} GROUP BY ALL)
+SELECT RIID, LAUNCH_ID, sent_at FROM m WHERE answers = 0 AND sent_at + INTERVAL 48 HOURS <= (SELECT max({TS}) FROM l)"""

@@ -11,7 +11,8 @@ from feedloom import jobs
 from tests.compare import assert_same, duck
 
 MODULES = ["feedloom.plans.campaign", "feedloom.plans.launch", "feedloom.plans.files", "feedloom.plans.extracts",
-           "feedloom.plans.quality", "feedloom.plans.engagement", "feedloom.plans.dimensions", "feedloom.plans.recipients", "feedloom.plans.revisions"]
+           "feedloom.plans.quality", "feedloom.plans.engagement", "feedloom.plans.dimensions", "feedloom.plans.recipients",
+           "feedloom.plans.recovery", "feedloom.plans.revisions"]
 WRITES = {"sent_file_summary", "landed_file_summary", "null_key_quarantine", "dedup_events", "bounce_suppression_list",
           "launch_dimension_upsert", "content_rule_upsert"}
 

@@ -8,8 +8,9 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from feedloom.plans import campaign, erasure, event_table, quality, recipients, revisions
+from feedloom.plans import campaign, disclosure, erasure, event_table, quality, recipients, recovery, revisions
 from feedloom.sinks.csv import read_daily_csv, write_daily_csv
 from feedloom.sources.store import PartitionStore
 from feedloom.sources.tables import FeedTables
@@ -163,3 +164,31 @@ def test_recalled_files_leave_the_stored_report(spark, events, tmp_path):
     assert {row["open"] for row in store.read("report").where("dt = date'2025-05-02'").collect()} == {None}
     third, report = "dt = date'2025-05-03'", campaign.campaign_daily_report(events)
     assert _rows(report.where(third)) == _rows(store.read("report").where(third).select(report.columns))
+
+
+def test_disclosure_writes_one_file_per_recipient(spark, tmp_path):
+    t = _tables(spark, [(1, 1, "a", 0), (1, 1, "a", 0), (2, 2, "NA", 1), (2, 3, "a", 1)], [("open", 2, 1, "a", None), ("customer", 2, 2, None, 5)])
+    names = spark.createDataFrame([("a", "Zeta"), ("a", "Alpha"), ("a", None), ("a", "Zeta"), (None, "no launch")], "LAUNCH_ID string, CAMPAIGN_NAME string")
+    t.launch_states = names
+    asked = spark.createDataFrame([(1,), (1,), (2,), (99,), (None,)], "RIID long")
+    out = str(tmp_path / "d")
+    got = disclosure.write_disclosures(disclosure.stored_events(t, asked), out)
+    assert _rows(got.select("RIID", "feed", "LAUNCH_ID", F.concat_ws("|", "campaign_names"))) == Counter(
+        [(1, "sent", "a", "Alpha|Zeta"), (1, "open", "a", "Alpha|Zeta"), (2, "sent", "NA", ""), (2, "customer", None, "")])
+    files = spark.read.text(f"{out}/recipient=*").select(F.input_file_name().alias("file"), F.get_json_object("value", "$.RIID").alias("RIID"))
+    per_file = files.groupBy("file").agg(F.collect_set("RIID").alias("who")).collect()
+    assert sorted(row["who"] for row in per_file) == [["1"], ["2"]]
+
+
+def test_reports_run_on_repaired_lines(spark, tmp_path):
+    t = _tables(spark, [(1, 1, "5", 0), (1, 2, "05", 0), (1, 3, " 5", 0), (1, 4, "6", 0), (1, 5, None, 0)], [("open", 1, 1, "5", 1)])
+    ids = {1: "007", 2: "7 ", 3: "NA", 4: "", 5: " "}                   # one campaign typed in two ways, and ids that say nothing
+    t.sends = t.sends.withColumn("CAMPAIGN_ID", F.create_map(*[F.lit(x) for pair in ids.items() for x in pair])[F.col("RIID")])
+    t.engagements = t.engagements.withColumn("CAMPAIGN_ID", F.lit(None).cast("string"))
+    store = PartitionStore(spark, str(tmp_path / "s"))
+    recovery.store_repaired_lines(t, store)
+    repaired = FeedTables.parquet(spark, store.root)
+    assert _rows(recovery.recovered_lines(repaired).select("feed", "CAMPAIGN_ID", "lines", "recovered")) == Counter(
+        [("sent", "7", 3, 1), ("sent", None, 2, 0), ("open", "7", 1, 1)])
+    assert _rows(repaired.sends.select("RIID", recovery.ORIGINAL)) == Counter(ids.items())
+    assert _rows(campaign.campaign_daily_report(repaired).select("CAMPAIGN_ID", "sent", "open")) == Counter([("7", 3, 1)])

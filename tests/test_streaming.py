@@ -122,3 +122,33 @@ def test_suppression_stream_restart_changes_nothing(spark, sf0001, tmp_path):
     first = Counter(rows_of_spark(streaming.suppression_upsert(spark, landing, out, max_files=1)))
     again = Counter(rows_of_spark(streaming.suppression_upsert(spark, landing, out, max_files=1)))
     assert first == again
+
+
+def test_followup_audience_over_time(spark, tmp_path):
+    """All lines are made up. Day 2 lists what day 1 sent; late answers and sends change the list."""
+    import datetime as dt
+
+    from pyarrow import parquet
+
+    landing, out, start = str(tmp_path / "in"), str(tmp_path / "out"), dt.datetime(2025, 5, 1, 12)
+    os.makedirs(landing)
+
+    def land(table, number, rows):
+        lines = [(f"lake/group/v1/{feed}/2025/05/01/20250501_x_{feed}_v1.csv.gz", who, launch, None if hour is None else start + dt.timedelta(hours=hour))
+                 for feed, who, launch, hour in rows]
+        df = spark.createDataFrame(lines, "source_file string, RIID long, LAUNCH_ID string, EVENT_CAPTURED_DT timestamp_ntz")
+        parquet.write_table(df.toArrow(), os.path.join(landing, f"{table}-{number}.parquet"))
+
+    def listed():
+        rows = streaming.followup_audience(spark, landing, out).collect()
+        return {(r["RIID"], r["LAUNCH_ID"]): (r["sent_at"] - start).total_seconds() / 3600 for r in rows}
+
+    land("sends", 0, [("sent", 1, "07", 0), ("sent", 2, "07", 0), ("sent", 2, "07", 0), ("sent", 3, "7", 1), ("sent", 4, "7", None), ("sent", 5, "NA", 0)])
+    land("engagements", 0, [("open", 1, "7", 2), ("consent", 2, "07", 3)])
+    assert listed() == {}                                              # 48 hours have not passed yet
+    land("engagements", 1, [("open", None, None, 48)])                 # a line without a launch moves the time on
+    assert listed() == {(1, "07"): 0, (2, "07"): 0}
+    land("engagements", 2, [("click", 2, "07", None)])                 # an answer without a time, days late
+    land("sends", 1, [("sent", 3, "7", -1)])                           # an earlier send of a known mailing
+    assert listed() == {(1, "07"): 0, (3, "7"): -1}
+    assert listed() == {(1, "07"): 0, (3, "7"): -1}                    # a restart changes nothing
