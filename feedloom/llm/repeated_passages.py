@@ -6,6 +6,11 @@ runs of 50 words, wherever they start in their texts, hold an anchor at the same
 both, with 20 words after it inside the run. One hash per anchor finds the runs, at a fifth
 of a hash per word. Each shared anchor then extends to the windows around it, whose hashes
 tell exactly which windows an earlier document holds too.
+
+An anchor's smallest and largest doc_id say what a document needs it for: one with an earlier
+holder looks its windows up, one with a later holder offers them. The first of two documents
+only offers and the last only looks up, so most windows travel once. A last anchor stands for
+all words of a text: one that an earlier document shares extends to the whole text at once.
 """
 
 from __future__ import annotations
@@ -15,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,13 +31,23 @@ PERIOD = 31
 #: A perfect difference set modulo 31.
 COVER = (1, 5, 11, 24, 25, 27)
 _AT_COVER = np.isin(np.arange(PERIOD), COVER)
+#: An anchor's last bits say that an earlier or a later document has it, and that it stands for a whole text.
+EARLIER, LATER, WHOLE = 1, 2, 4
+_HASH = ~(EARLIER | LATER | WHOLE)
 
 
 def _anchors(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of a text's anchors and the hash of the words that follow each."""
+    """Positions of a text's anchors and the hash of the words that follow each, its last three bits 0."""
     hashes = window_hashes(words, window - PERIOD + 1) if len(words) >= window else np.empty(0, np.uint64)
     at = np.flatnonzero(np.resize(_AT_COVER, len(hashes))) if len(hashes) else np.empty(0, np.intp)
-    return at, hashes[at]
+    return at, hashes[at] & np.uint64(_HASH % (1 << 64))
+
+
+def _distinct_anchors(words: np.ndarray, window: int) -> np.ndarray:
+    """A text's different anchors, that of all its words included; none for a text without a window."""
+    _, anchors = _anchors(words, window)
+    whole = [xxhash.xxh3_64_intdigest(words.tobytes()) & _HASH | WHOLE] if len(words) >= window else []
+    return np.concatenate((np.unique(anchors), np.array(whole, np.uint64))).view(np.int64)
 
 
 def _rows(row_ids, values: list[np.ndarray], *more: list[np.ndarray], names: list[str]) -> pa.RecordBatch:
@@ -45,14 +61,14 @@ def _rows(row_ids, values: list[np.ndarray], *more: list[np.ndarray], names: lis
 def _emit_anchors(window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [np.unique(_anchors(word_hashes(text.as_py()), window)[1]).view(np.int64) for text in batch.column("words")]
-            yield _rows([batch.column("row")], found, names=["row", "anchor"])
+            found = [_distinct_anchors(word_hashes(text.as_py()), window) for text in batch.column("words")]
+            yield _rows([batch.column("row"), batch.column("doc_id")], found, names=["row", "doc_id", "anchor"])
 
     return run
 
 
-def _emit_windows(window: int):
-    """Hashes of the windows around each text's shared anchors."""
+def _emit_windows(window: int, use: int):
+    """Hashes of the windows around those anchors of each text that have the bit ``use``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -60,7 +76,8 @@ def _emit_windows(window: int):
             for text, shared in zip(batch.column("words"), batch.column("anchors")):
                 words = word_hashes(text.as_py())
                 at, anchors = _anchors(words, window)
-                at = at[np.isin(anchors.view(np.int64), shared.values.to_numpy())]
+                shared = shared.values.to_numpy()
+                at = at[np.isin(anchors.view(np.int64), shared[shared & use > 0] & _HASH)]
                 ends = np.zeros(len(words) + 2, np.int64)
                 np.add.at(ends, np.maximum(at - PERIOD + 1, 0), 1)
                 np.add.at(ends, at + 1, -1)
@@ -79,7 +96,9 @@ def _clean(window: int):
             for text, starts in zip(batch.column("words"), batch.column("starts")):
                 words = (text.as_py() or b"").split()
                 counts.append(len(words))
-                if starts.is_valid:
+                if starts.is_valid and not len(starts):  # no starts stand for all
+                    words = []
+                elif starts.is_valid:
                     covered = np.zeros(len(words) + 1, np.int64)
                     at = starts.values.to_numpy()
                     np.add.at(covered, at, 1)
@@ -113,12 +132,18 @@ def without_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     key = F.xxhash64("doc_id", "text").alias("row")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").select(key, "doc_id", F.col("text").cast("binary").alias("words"))
     compared = texts.where("doc_id is not null and words is not null")
-    anchors = compared.mapInArrow(_emit_anchors(window), "row long, anchor long")
-    shared = anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    anchors = compared.mapInArrow(_emit_anchors(window), "row long, doc_id long, anchor long")
+    shared = anchors.groupBy("anchor").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    use = F.when(F.col("first") < F.col("doc_id"), EARLIER).otherwise(0) + F.when(F.col("last") > F.col("doc_id"), LATER).otherwise(0)
     # the anchors of one row: at most a fifth of its words
-    marked = anchors.join(shared, "anchor").groupBy("row").agg(F.collect_set("anchor").alias("anchors")).checkpoint(eager=True)
-    windows = texts.join(marked, "row").mapInArrow(_emit_windows(window), "row long, doc_id long, hash long, start long")
-    first = windows.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").select("hash", "first")
-    repeated = windows.join(first, "hash").where("doc_id > first").groupBy("row").agg(F.collect_set("start").alias("starts"))
+    marked = (anchors.join(shared, "anchor").select("row", F.col("anchor").bitwiseOR(use).alias("anchor"))
+              .groupBy("row").agg(F.collect_set("anchor").alias("anchors")).checkpoint(eager=True))
+    copied = F.exists("anchors", lambda anchor: anchor.bitwiseAND(F.lit(WHOLE | EARLIER)) == WHOLE | EARLIER)
+    around = texts.join(marked.where(~copied), "row")
+    schema = "row long, doc_id long, hash long, start long"
+    first = around.mapInArrow(_emit_windows(window, LATER), schema).groupBy("hash").agg(F.min("doc_id").alias("first"))
+    repeated = (around.mapInArrow(_emit_windows(window, EARLIER), schema).join(first, "hash").where("doc_id > first")
+                .groupBy("row").agg(F.collect_set("start").alias("starts"))
+                .unionByName(marked.where(copied).select("row", F.array().cast("array<long>").alias("starts"))))
     return texts.join(repeated, "row", "left").mapInArrow(
         _clean(window), "row long, doc_id long, n_words long, n_removed long, kept_text string, kept_sha256 string")

@@ -5,6 +5,7 @@ import random
 import zlib
 from array import array
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -223,3 +224,18 @@ def test_empty_tables(empty):
     for result in (near_duplicates(empty), without_repeated_passages(empty), mix_sources(empty), mixed_documents(empty),
                    pack_documents(empty, tokenizer_file("byte_bpe_50k.json"), 2), identify_languages(empty, learn_dictionaries(empty))):
         assert result.count() == 0
+
+
+def test_copies_of_texts_and_of_their_parts(spark):
+    """Made up: whole copies, parts of other texts and texts that several others hold, in any order of ids."""
+    random = np.random.default_rng(5)
+    parts = [[f"w{n}" for n in random.integers(0, 10**6, size)] for size in (49, 50, 51, 80, 120, 200)]
+    texts = [[word for part in random.integers(0, len(parts), random.integers(1, 4)) for word in parts[part]] for _ in range(60)]
+    texts += [texts[i] for i in (3, 3, 7, 9)] + [["x", *texts[5]], [*texts[8], "x"]]
+    seen, expected = set(), {}
+    for i, words in enumerate(texts):
+        windows = [tuple(words[j : j + 50]) for j in range(len(words) - 49)]
+        expected[i] = len({k for j, window in enumerate(windows) if window in seen for k in range(j, j + 50)})
+        seen.update(windows)
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id long, text string")
+    assert {r.doc_id: r.n_removed for r in without_repeated_passages(docs).collect()} == expected
