@@ -10,6 +10,7 @@ from feedloom.functions.ids import is_present
 from feedloom.operators.graph import components
 from feedloom.operators.sketches import heavy_hitters, hll_estimate
 from feedloom.plans import files
+from feedloom.sources.listing import feed_manifest
 from feedloom.sources.tables import FeedTables
 
 
@@ -92,18 +93,26 @@ def feed_volume_anomalies(t: FeedTables, history: int = 7, min_history: int = 3,
     Expected volume is the mean of the feed's previous ``history`` file days with files.
     A day is flagged 'low' below ``low`` times that (truncated or partial delivery),
     'high' above ``high`` times it, or 'outlier' beyond ``z`` standard deviations;
-    days with fewer than ``min_history`` earlier days are not judged.
+    days with fewer than ``min_history`` earlier days are not judged. A day on which a feed
+    that has delivered before has no file at all is 'missing', up to the last day listed.
     """
+    last = feed_manifest(t.feed_files, t.layout).agg(F.max("dt")).first()[0]
     vol = files.feed_daily_volume(t)
-    w = Window.partitionBy("feed").orderBy("dt").rowsBetween(-history, -1)
-    v = (vol.withColumn("history_days", F.count(F.lit(1)).over(w))
+    span = F.sequence(F.min("dt"), F.lit(last).cast("date"))
+    days = vol.groupBy("feed").agg(span.alias("days")).select("feed", F.explode("days").alias("dt")).join(vol, ["feed", "dt"], "left")
+    # days with files have even places and gaps odd ones, so a range of places is a number of days with files
+    place = 2 * F.count("files").over(Window.partitionBy("feed").orderBy("dt")) + F.when(F.col("files").isNull(), 1).otherwise(0)
+    w = Window.partitionBy("feed").orderBy("place").rangeBetween(-2 * history, -1)
+    v = (days.withColumn("place", place).withColumn("history_days", F.count("files").over(w))
          .withColumn("expected_lines", F.avg("lines").over(w))
-         .withColumn("stddev_lines", F.stddev_samp("lines").over(w)))
+         .withColumn("stddev_lines", F.stddev_samp("lines").over(w))
+         .withColumn("missing", F.col("files").isNull()).fillna(0, ["files", "lines"]))
     ratio = F.when(F.col("expected_lines") > 0, F.col("lines") / F.col("expected_lines"))
     zscore = F.when(F.col("stddev_lines") > 0, (F.col("lines") - F.col("expected_lines")) / F.col("stddev_lines"))
     v = v.withColumn("ratio", ratio).withColumn("zscore", zscore)
     judged = F.col("history_days") >= min_history
     reason = (F.when(~judged, None)
+              .when(F.col("missing"), "missing")
               .when(F.col("ratio") < low, "low")
               .when(F.col("ratio") > high, "high")
               .when(F.abs(F.col("zscore")) > z, "outlier"))

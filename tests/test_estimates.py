@@ -2,9 +2,11 @@
 
 import bisect
 import random
+from dataclasses import replace
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from feedloom.operators.graph import components
 from feedloom.operators.sketches import heavy_hitters
@@ -90,6 +92,8 @@ def test_identity_components_against_union_find(spark, tables):
 
 def test_volume_anomalies_against_pandas(spark, tables):
     got = estimates.feed_volume_anomalies(tables).toPandas().sort_values(["feed", "dt"]).reset_index(drop=True)
+    gaps, got = got[got["files"] == 0], got[got["files"] > 0]
+    assert set(gaps["reason"].dropna()) <= {"missing"} and not gaps["lines"].any()
     vol = files.feed_daily_volume(tables).toPandas().sort_values(["feed", "dt"]).reset_index(drop=True)
     exp = []
     for feed, g in vol.groupby("feed", sort=True):
@@ -112,6 +116,16 @@ def test_volume_anomalies_against_pandas(spark, tables):
     assert [None if (r is None or r != r) else r for r in got["reason"]] == exp
 
 
+def test_days_without_a_delivery_are_flagged(spark, tables):
+    """Two of a feed's days are taken out of the listing, the last one included."""
+    days = sorted(r["dt"] for r in files.feed_daily_volume(tables).where("feed = 'open'").collect())
+    gone = [days[5], days[-1]]
+    kept = [~F.col("path").contains(f"/open/{day:%Y/%m/%d}/") for day in gone]
+    left = replace(tables, feed_files=tables.feed_files.where(kept[0] & kept[1]), _file_map=[], _facts=[])
+    found = {r["dt"]: r["reason"] for r in estimates.feed_volume_anomalies(left).where("feed = 'open' and files = 0").collect()}
+    assert found == {day: "missing" for day in gone}
+
+
 def test_conversion_lag_quantile_ranks(spark, tables):
     m = engagement.matched_conversions(tables).where("matched_at IS NOT NULL").toPandas()
     m = m.loc[m.index.repeat(m["n"])]
