@@ -25,7 +25,7 @@ from feedloom.session import checkpoint_root
 LINKS_TOGETHER = 1 << 20
 
 
-def _contracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def contracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One link from each node to the smallest node that the partition's links connect it with."""
     batches = list(batches)
     if not batches:
@@ -77,7 +77,7 @@ def linked_components(links: DataFrame, together: int = LINKS_TOGETHER) -> DataF
             break
         mark = row
         parts = row[0] // together + 1
-        edges = edges.repartition(parts, "a", "b").mapInArrow(_contracted, edges.schema)
+        edges = edges.repartition(parts, "a", "b").mapInArrow(contracted, edges.schema)
         if parts == 1:
             edges = edges.checkpoint(eager=True)
             break
