@@ -8,12 +8,17 @@ documents that share a band are candidates. A pair with a similarity of 0.8 shar
 one of the 32 bands with a probability of 0.999997, and more similar pairs more often.
 
 Documents with equal sets are one node from the start. In each band's bucket every node is
-paired with one centre, the node that shares most buckets with others, never with all. The similarity estimated from the registers,
-corrected for registers that agree by chance, drops clearly different pairs; the full sets
-decide the rest. Buckets whose nodes are then still in different components go on: a few
-nodes outside the largest component are compared with all others, and a bucket with more of
-them is split by every other band before the same is done in its parts. Between large buckets
-a pair must therefore share two bands, which one at 0.8 does with a probability of 0.99995.
+first paired with one centre, the node that shares most buckets with others, never with all.
+The similarity estimated from the registers, corrected for registers that agree by chance,
+drops clearly different pairs; the full sets decide the rest. In most buckets this settles
+which nodes belong together.
+
+The other buckets still hold nodes outside their largest component, and each of those may be
+similar to any node. Such a bucket's nodes are dealt over blocks of bounded size, and the
+outsiders' blocks meet all others. A task compares two blocks at once with array operations:
+estimates from the sketches first, then exact counts of shared shingles where an estimate
+allows a link. It returns at most one link per node, so what leaves a bucket grows with its
+nodes and not with its pairs.
 """
 
 from __future__ import annotations
@@ -28,14 +33,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.llm.text import mixed, window_hashes, word_hashes
-from feedloom.operators.graph import linked_components
+from feedloom.operators.graph import contracted, linked_components
 from feedloom.session import checkpoint_root
 
 REGISTERS, ROWS, MANTISSA = 160, 5, 10
 BANDS = REGISTERS // ROWS
-#: With at most so many nodes outside its largest component, a bucket compares each of them
-#: with the other components' nodes; with more, it is split by a second band.
-FEW_OUTSIDE = 12
+#: A block of nodes weighs about so much: each node its shingles and NODE_WEIGHT.
+BLOCK_WEIGHT, NODE_WEIGHT = 1 << 20, 1000
+#: The compared part of a block's nodes and shingles has at most so many cells (16 MB).
+CELLS = 1 << 22
 #: At most so many rows of one or two numbers (16 MB) are broadcast.
 FEW_ROWS = 1 << 20
 
@@ -46,6 +52,7 @@ _RANKS = np.argsort(_TRIES, axis=1).astype(np.uint8)
 _TRIES = np.ascontiguousarray(_TRIES.T)
 _FACTORS = _random.integers(1 << 62, 1 << 63, BANDS * ROWS, dtype=np.uint64) | np.uint64(1)
 _BAND = np.arange(BANDS, dtype=np.uint64) << np.uint64(48)
+_NO_LINKS = pa.schema([("a", pa.int64()), ("b", pa.int64())]).empty_table()
 
 
 def shingle_set(text: bytes | None, size: int) -> np.ndarray:
@@ -85,17 +92,42 @@ def band_keys(sketch: np.ndarray) -> np.ndarray:
     return mixed(rows.reshape(BANDS, ROWS).sum(axis=1) ^ _BAND)
 
 
-def chance_agreement(size_a: int, size_b: int) -> float:
-    """How often registers of disjoint sets of these sizes agree."""
+def chance_agreement(sizes_a: np.ndarray, sizes_b: np.ndarray) -> np.ndarray:
+    """How often registers of disjoint sets of these sizes agree: a row for each of ``sizes_a``."""
     scale = 2.0 ** -np.arange(0, 64)
-    at = [np.exp(-n / REGISTERS * scale / 2) - np.exp(-n / REGISTERS * scale) for n in (size_a, size_b)]
-    return float((at[0] * at[1]).sum()) / (1 << MANTISSA)
+    at = [np.exp(-sizes[:, None] / REGISTERS * scale / 2) - np.exp(-sizes[:, None] / REGISTERS * scale) for sizes in (sizes_a, sizes_b)]
+    return at[0] @ at[1].T / (1 << MANTISSA)
 
 
-def estimated_similarity(a: np.ndarray, b: np.ndarray, size_a: int, size_b: int) -> float:
-    """Jaccard similarity from two sketches, corrected for agreement by chance."""
-    chance = chance_agreement(size_a, size_b)
-    return (float((a == b).mean()) - chance) / (1 - chance)
+def estimated_similarity(a: np.ndarray, b: np.ndarray, sizes_a: np.ndarray, sizes_b: np.ndarray) -> np.ndarray:
+    """Jaccard similarities of all sketches ``a`` with all ``b``, corrected for agreement by chance."""
+    agree = np.zeros((len(a), len(b)), np.uint8)
+    for left, right in zip(a.T, np.ascontiguousarray(b.T)):
+        agree += left[:, None] == right
+    chance = chance_agreement(sizes_a, sizes_b)
+    return (agree / REGISTERS - chance) / (1 - chance)
+
+
+def shared_shingles(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many shingles the sets at ``left`` share with other ones at ``right``, by
+    products of matrices that say which set holds which shingle.
+
+    Shingles that only one set holds are left out, so a set's count with itself means nothing.
+    """
+    shingles = np.concatenate(sets)
+    order = np.argsort(shingles, kind="stable")
+    holder = np.repeat(np.arange(len(sets)), [len(s) for s in sets])[order]
+    column = np.cumsum(np.diff(shingles[order], prepend=~shingles[order[:1]]) != 0) - 1
+    repeated = np.bincount(column) > 1
+    holder, column = holder[repeated[column]], (np.cumsum(repeated) - 1)[column[repeated[column]]]
+    counts = np.zeros((len(left), len(right)), np.int64)
+    width = max(1, CELLS // len(sets))
+    for start in range(0, int(repeated.sum()), width):
+        part = slice(*np.searchsorted(column, (start, start + width)))
+        held = np.zeros((len(sets), width), np.float32)
+        held[holder[part], column[part] - start] = 1
+        counts += (held[left] @ held[right].T).astype(np.int64)
+    return counts
 
 
 def _node(shingles: np.ndarray) -> int | None:
@@ -130,16 +162,18 @@ def _sets(size: int):
     return run
 
 
-def _similar(percent: int):
-    def parts(value: pa.Scalar) -> tuple[np.ndarray, np.ndarray]:
-        data = value.as_buffer()
-        return np.frombuffer(data, np.uint16, REGISTERS), np.frombuffer(data, np.uint64, offset=2 * REGISTERS)
+def _parts(value: pa.Scalar) -> tuple[np.ndarray, np.ndarray]:
+    """A node's sketch and set."""
+    data = value.as_buffer()
+    return np.frombuffer(data, np.uint16, REGISTERS), np.frombuffer(data, np.uint64, offset=2 * REGISTERS)
+
 
+def _similar(percent: int):
     def linked(left: pa.Scalar, right: pa.Scalar) -> bool:
-        (sketch_a, a), (sketch_b, b) = parts(left), parts(right)
+        (sketch_a, a), (sketch_b, b) = _parts(left), _parts(right)
         if 100 * min(len(a), len(b)) < percent * max(len(a), len(b)):
             return False
-        if estimated_similarity(sketch_a, sketch_b, len(a), len(b)) < 0.0075 * percent:
+        if estimated_similarity(sketch_a[None], sketch_b[None], np.array([len(a)]), np.array([len(b)]))[0, 0] < 0.0075 * percent:
             return False
         both = np.sort(np.concatenate((a, b)))
         shared = int(np.count_nonzero(both[1:] == both[:-1]))
@@ -153,6 +187,31 @@ def _similar(percent: int):
     return run
 
 
+def _linked_blocks(percent: int):
+    """Links between the nodes of two blocks, or within one, that lie in different components."""
+    def run(rows: pa.Table) -> pa.Table:
+        sketches, sets = zip(*map(_parts, rows.column("shingles").combine_chunks()))
+        sketches, sizes = np.stack(sketches), np.array([len(s) for s in sets])
+        node, component, block = (rows.column(name).to_numpy() for name in ("node", "component", "block"))
+        left, right = np.flatnonzero(block == block.min()), np.flatnonzero(block == block.max())
+        if rows.column("i")[0] != rows.column("j")[0] and block.min() == block.max():
+            return _NO_LINKS  # the other block got no node
+        a, b = sizes[left, None], sizes[right]
+        possible = (component[left, None] != component[right]) & (100 * np.minimum(a, b) >= percent * np.maximum(a, b))
+        possible &= estimated_similarity(sketches[left], sketches[right], sizes[left], sizes[right]) >= 0.0075 * percent
+        rows_left, rows_right = possible.any(axis=1), possible.any(axis=0)
+        if not rows_left.any():
+            return _NO_LINKS
+        left, right, possible = left[rows_left], right[rows_right], possible[rows_left][:, rows_right]
+        used, at = np.unique(np.concatenate((left, right)), return_inverse=True)
+        shared = shared_shingles([sets[i] for i in used], at[: len(left)], at[len(left) :])
+        x, y = np.nonzero(possible & (100 * shared >= percent * (sizes[left, None] + sizes[right] - shared)))
+        links = pa.record_batch({"a": node[left[x]], "b": node[right[y]]})
+        return pa.Table.from_batches(contracted(iter([links])), _NO_LINKS.schema)
+
+    return run
+
+
 def _checked(rows: DataFrame) -> DataFrame:
     """Short checkpointed rows, sent to every executor if they are few; else joined by a shuffle."""
     return F.broadcast(rows) if rows.count() <= FEW_ROWS else rows
@@ -180,29 +239,34 @@ def _with_centres(rows: DataFrame) -> DataFrame:
     return rows.where("node <> centre").select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b"))
 
 
-def _split(many: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Rows (node, key) with a key for each two bands that a node has, one of them a large bucket.
-
-    ``many`` has the nodes of large buckets and the bucket's key, ``outer``. Two large buckets
-    have one key together.
-    """
-    large = many.groupBy("node").agg(F.collect_set("outer").alias("large")).join(nodes, "node")
-    others = lambda outer: F.filter("bands", lambda band: (band > outer) | ((band < outer) & ~F.array_contains("large", band)))
-    keys = F.flatten(F.transform("large", lambda outer: F.transform(others(outer), lambda band: F.xxhash64(outer, band))))
-    return large.select("node", F.explode(keys).alias("key"))
+def _unsettled(rows: DataFrame, links: DataFrame) -> DataFrame:
+    """Rows of keys whose nodes still lie in several components, with the key's largest, ``main``."""
+    labels = linked_components(links)
+    placed = rows.join(labels, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
+    keys = (placed.groupBy("key", "component").agg(F.count("*").alias("n")).groupBy("key")
+            .agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("components"), F.sum("n").alias("nodes"))
+            .where("components > 1 and nodes > 2").select("key", "main"))
+    return placed.join(keys, "key").checkpoint(eager=True)
 
 
-def _unsettled(rows: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Rows of keys whose nodes still lie in several components, and all components so far.
+def _compared_in_blocks(left: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between different components of the same key, at most one per node and pair of blocks.
 
-    ``main`` is the key's largest component and ``outside`` counts the nodes not in it.
+    A key whose nodes fit one block is compared in one task. Otherwise its main component and
+    its outsiders have blocks of their own, and only blocks of outsiders meet others.
     """
-    labels = linked_components(links).checkpoint(eager=True)
-    placed = rows.join(labels, "node", "left").select("key", "node", "centre", F.coalesce("component", "node").alias("component"))
-    keys = (placed.groupBy("key", "component").agg(F.count("*").alias("n")).groupBy("key")
-            .agg(F.max_by("component", F.struct("n", "component")).alias("main"), (F.sum("n") - F.max("n")).alias("outside"), F.sum("n").alias("nodes"))
-            .where("outside > 0 and nodes > 2").drop("nodes"))
-    return placed.join(keys, "key").checkpoint(eager=True), labels
+    placed = left.join(nodes.select("node", (F.col("size") + NODE_WEIGHT).alias("weight")), "node").withColumn("outside", F.expr("component <> main"))
+    blocks = lambda weight: F.ceil(F.sum(weight) / BLOCK_WEIGHT)
+    keys = placed.groupBy("key").agg(blocks(F.col("weight")).alias("all"), blocks(F.when(F.col("outside"), 0).otherwise(F.col("weight"))).alias("inner"),
+                                     blocks(F.when(F.col("outside"), F.col("weight")).otherwise(0)).alias("outer"))
+    own = lambda count: F.pmod(F.xxhash64("node", "key"), count)
+    dealt = placed.join(keys, "key").select(
+        "key", "node", "component", F.when(F.col("all") == 1, 0).when(F.col("outside"), F.col("inner") + own(F.col("outer"))).otherwise(own(F.col("inner"))).alias("block"),
+        F.when((F.col("all") == 1) | F.col("outside"), 0).otherwise(F.col("inner")).alias("first"),
+        F.when(F.col("all") == 1, 0).otherwise(F.col("inner") + F.col("outer") - 1).alias("last"))
+    met = dealt.join(sets, "node").withColumn("other", F.explode(F.sequence("first", "last")))
+    return (met.select("key", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "component", "node", "shingles")
+            .groupBy("key", "i", "j").applyInArrow(_linked_blocks(percent), "a long, b long").checkpoint(eager=True))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -221,7 +285,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     sketches = (texts.mapInArrow(_sketched(shingle_words), "doc_id long, n_shingles long, node long, bands array<long>")
                 .persist(StorageLevel.DISK_ONLY))
     # equal sets have equal sketches, so any one of a node's bands will do
-    nodes = sketches.where("node is not null").groupBy("node").agg(F.first("bands").alias("bands"))
+    nodes = sketches.where("node is not null").groupBy("node").agg(F.first("bands").alias("bands"), F.first("n_shingles").alias("size"))
     rows = _starred(nodes.select("node", F.explode("bands").alias("key")))
 
     # one text for each node that shares a band; texts are read again rather than kept as sets
@@ -229,24 +293,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
               .agg(F.min("doc_id").alias("doc_id")).checkpoint(eager=True))
     sets = (texts.join(_checked(wanted), "doc_id").select("node", "text").mapInArrow(_sets(shingle_words), "node long, shingles binary")
             .persist(StorageLevel.DISK_ONLY))
-    compared = _with_centres(rows).distinct().checkpoint(eager=True)
-    links = _links(compared, sets, percent)
-    left, labels = _unsettled(rows, links)
-    for most in (FEW_OUTSIDE, None):  # large buckets are split first, and compared when split
-        if left.isEmpty():
-            break
-        few = left if most is None else left.where(F.col("outside") <= most)
-        outsiders = few.where("component <> main and node <> centre").select("key", F.col("node").alias("x"), F.col("component").alias("own"))
-        pairs = (few.where("node <> centre").join(outsiders, "key").where("component <> own")
-                 .select(F.least("node", "x").alias("a"), F.greatest("node", "x").alias("b")))
-        if most is not None:
-            many = left.where(F.col("outside") > most).select("node", F.col("key").alias("outer"))
-            rows = _starred(_split(many, nodes))
-            pairs = pairs.unionByName(_with_centres(rows))
-        pairs = pairs.distinct().join(compared, ["a", "b"], "left_anti").checkpoint(eager=True)
-        compared = compared.unionByName(pairs)
-        links = links.unionByName(_links(pairs, sets, percent))
-        left, labels = _unsettled(rows, links)
+    links = _links(_with_centres(rows).distinct().checkpoint(eager=True), sets, percent)
+    left = _unsettled(rows, links)
+    labels = linked_components(links.unionByName(_compared_in_blocks(left, nodes, sets, percent))).checkpoint(eager=True)
 
     named = sketches.select("doc_id", "n_shingles", "node").join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     names = named.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))

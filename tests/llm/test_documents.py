@@ -10,9 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from feedloom.llm import near_duplicates as near
 from feedloom.llm.languages import identify_languages, learn_dictionaries
 from feedloom.llm.mixing import mix_sources, mixed_documents, target_sizes
-from feedloom.llm.near_duplicates import BANDS, _split, near_duplicates
+from feedloom.llm.near_duplicates import near_duplicates
 from feedloom.llm.packing import best_two_fit, pack_documents
 from feedloom.llm.repeated_passages import without_repeated_passages
 from feedloom.llm.token_files import TokenFile, read_token_files, tokenizer_file, write_token_files
@@ -67,31 +68,49 @@ def test_near_duplicates_match_all_pairs(docs, rows):
     for i, text, *_ in rows:
         w = (text or "").encode().lower().split()
         sets[i] = {tuple(w[j : j + 2]) for j in range(max(1, len(w) - 1))} if w else set()
-    component = {i: i for i in sets}
-    changed = True
-    while changed:
-        changed = False
-        for a in sets:
-            for b in sets:
-                both = len(sets[a] & sets[b])
-                if component[b] < component[a] and both and 100 * both >= 80 * len(sets[a] | sets[b]):
-                    component[a], changed = component[b], True
+    component = _components(sets)
     found = near_duplicates(docs, shingle_words=2).collect()
     assert {(r.doc_id, r.n_shingles, r.component_id, r.kept) for r in found} == {(i, len(s), component[i], component[i] == i) for i, s in sets.items()}
     assert len(found) == len(rows)
 
 
-def test_large_buckets_are_split_by_every_other_band(spark):
-    """Two documents that share two bands far apart, in a bucket that counts as large."""
-    keys = {0: [100 + i for i in range(BANDS)], 1: [200 + i for i in range(BANDS)], 2: [300 + i for i in range(BANDS)]}
-    for band in (3, 20):
-        keys[1][band] = keys[0][band]
-    keys[2][3] = keys[0][3]
-    nodes = spark.createDataFrame(list(keys.items()), "node long, bands array<long>")
-    for large in ([3], [3, 20]):
-        many = spark.createDataFrame([(n, keys[0][b]) for n in keys for b in large if keys[n][b] == keys[0][b]], "node long, outer long")
-        found = _split(many, nodes).groupBy("key").agg(F.sort_array(F.collect_list("node")).alias("nodes")).where("size(nodes) > 1").collect()
-        assert [r.nodes for r in found] == [[0, 1]]
+def _components(sets: dict[int, set]) -> dict[int, int]:
+    """The smallest id reachable over pairs with a similarity of 0.8 or more."""
+    component, changed = {i: i for i in sets}, True
+    while changed:
+        changed = False
+        for a in sets:
+            for b in sets:
+                if component[b] < component[a] and 100 * (both := len(sets[a] & sets[b])) >= 80 * len(sets[a] | sets[b]) and both:
+                    component[a], changed = component[b], True
+    return component
+
+
+@pytest.mark.parametrize("weight", [near.BLOCK_WEIGHT, 6000])
+def test_a_large_group_of_copies_is_compared_whole(spark, monkeypatch, weight):
+    """Copies of one made-up text, many of them just too different from it but not from each other."""
+    monkeypatch.setattr(near, "BLOCK_WEIGHT", weight)
+    draw = random.Random(11)
+    text, sets, rows = [f"w{i}" for i in range(150)], {}, []
+    families = [dict.fromkeys(draw.sample(range(150), 9), f"f{k}") for k in range(12)]
+    for i in range(160):
+        changes = dict(families[i % 12]) if i % 3 else {}
+        changes |= {at: f"e{i}" for at in draw.sample(range(150), draw.randint(0, 9))}
+        words = [changes.get(at, word) for at, word in enumerate(text)]
+        sets[i] = set(zip(words, words[1:]))
+        rows.append((i, " ".join(words)))
+    expected = _components(sets)
+    assert 3 < len(set(expected.values())) < 150
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), shingle_words=2).collect()
+    assert {r.doc_id: r.component_id for r in found} == expected
+
+
+def test_shared_shingles_are_counted_exactly(monkeypatch):
+    monkeypatch.setattr(near, "CELLS", 40)  # a few shingles at a time
+    draw = np.random.default_rng(3)
+    sets = [np.unique(draw.integers(0, 60, n).astype(np.uint64)) for n in (1, 5, 30, 80, 200)]
+    left, right = np.array([0, 2, 4]), np.array([1, 3])
+    assert near.shared_shingles(sets, left, right).tolist() == [[len(np.intersect1d(sets[a], sets[b])) for b in right] for a in left]
 
 
 def test_repeated_passages_match_every_window(docs, rows):
