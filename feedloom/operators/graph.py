@@ -77,7 +77,9 @@ def linked_components(links: DataFrame, together: int = LINKS_TOGETHER) -> DataF
             break
         mark = row
         parts = row[0] // together + 1
-        edges = edges.repartition(parts, "a", "b").mapInArrow(contracted, edges.schema)
+        # all links of the last contraction must meet in one task, however Spark deals exchanges
+        edges = edges.coalesce(1) if parts == 1 else edges.repartition(parts, "a", "b")
+        edges = edges.mapInArrow(contracted, edges.schema)
         if parts == 1:
             edges = edges.checkpoint(eager=True)
             break
