@@ -10,6 +10,7 @@ are skipped with all that they hold. Only the block pairs left are compared in f
 **Search** keeps, for each block of vectors, the postings of every component. A block of
 queries works through one component at a time and adds its weighted postings to dense score
 arrays; a partition of each array selects its best, and the blocks' selections are merged.
+Blocks are dealt over groups, and every group gets a copy of all queries by a shuffle.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ from feedloom.session import checkpoint_root, task_slots
 
 #: Vectors in one block of the sorted sequence, and blocks or intervals in one interval.
 BLOCK, FANOUT = 1024, 8
+#: At most so many groups of vectors are searched side by side: each needs a copy of the queries.
+GROUPS = 256
 #: Principal directions that order the vectors, and those that bound blocks and intervals.
 LEADING, BOUNDING = 6, 16
 
@@ -220,12 +223,21 @@ def _gathered(size: int):
                 for start in range(0, part.num_rows, size):
                     rows = part.slice(start, size).combine_chunks()
                     weights = rows["weights"].combine_chunks().flatten().to_numpy()
+                    if len(weights) and -(1 << 15) <= weights.min() and weights.max() < 1 << 15:
+                        weights = weights.astype(np.int16)
                     yield pa.RecordBatch.from_arrays([pa.array([length], pa.int32()), pa.array([rows["vec_id"].to_numpy().tobytes()]), pa.array([weights.tobytes()])],
                                                      ["length", "ids", "weights"])
 
     return run
 
 
+def _unpacked(ids: bytes, weights: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of a block and, for each component, the weights of all its vectors."""
+    ids = np.frombuffer(ids, np.int64)
+    small = len(weights) == 2 * len(ids) * length
+    return ids, np.ascontiguousarray(np.frombuffer(weights, np.int16 if small else np.int64).reshape(len(ids), length).T, np.int64)
+
+
 def _scores(terms: np.ndarray, postings: np.ndarray) -> np.ndarray:
     """Dense scores of some queries, one component's postings after the other."""
     scores = np.zeros((terms.shape[1], postings.shape[1]), np.int64)
@@ -256,13 +268,23 @@ def _best(k: int, at_once: int = 32):
         query, at = query[keep], at[keep]
         return pa.RecordBatch.from_arrays([pa.array(v) for v in (queries[query], ids[at], scores[query, at])], ["query_id", "vec_id", "score"])
 
+    def merged(found: list[pa.RecordBatch]) -> pa.RecordBatch:
+        query, vector, score = (np.concatenate([part.column(i).to_numpy() for part in found]) for i in range(3))
+        order = np.lexsort((vector, -score, query))
+        first = np.flatnonzero(np.diff(query[order], prepend=~query[order[:1]]))
+        rank = np.arange(len(order)) - np.repeat(first, np.diff(first, append=len(order)))
+        keep = order[rank < k]
+        return pa.RecordBatch.from_arrays([pa.array(v[keep]) for v in (query, vector, score)], found[0].schema.names)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            found = []
             for pair in batch.to_pylist():
-                queries, terms, ids, postings = (np.frombuffer(pair[c], np.int64) for c in ("query_ids", "query_weights", "ids", "weights"))
-                terms, postings = (np.ascontiguousarray(v.reshape(-1, pair["length"]).T) for v in (terms, postings))
-                for i in range(0, len(queries), at_once):
-                    yield select(queries[i : i + at_once], terms[:, i : i + at_once], ids, postings)
+                queries, terms = _unpacked(pair["query_ids"], pair["query_weights"], pair["length"])
+                ids, postings = _unpacked(pair["ids"], pair["weights"], pair["length"])
+                found += [select(queries[i : i + at_once], terms[:, i : i + at_once], ids, postings) for i in range(0, len(queries), at_once)]
+            if found:
+                yield merged(found)
 
     return run
 
@@ -285,9 +307,11 @@ def top_inner_products(queries: DataFrame, table: DataFrame, k: int = 5, scale:
     packed = "length int, ids binary, weights binary"
     asked = asked.mapInArrow(_gathered(256), packed).select("length", F.col("ids").alias("query_ids"), F.col("weights").alias("query_weights"))
     blocks = table.where(sound).select(F.col("vec_id").cast("long").alias("vec_id"), weights).mapInArrow(_gathered(4096), packed)
-    groups = 2 * task_slots(table.sparkSession)  # every group of blocks meets all queries
+    groups = min(2 * task_slots(table.sparkSession), GROUPS)  # every group of blocks meets all queries
     blocks = blocks.withColumn("group", F.pmod(F.xxhash64("ids"), F.lit(groups)))
     asked = asked.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1)).cast("array<long>")))
-    scored = blocks.join(asked, ["group", "length"]).drop("group").mapInArrow(_best(k), "query_id long, vec_id long, score long")
+    # merge: Spark's size estimate does not count the copies, so it would broadcast them all. A
+    # block of queries meets its group's blocks one after the other, and their selections merge
+    scored = asked.join(blocks.hint("merge"), ["group", "length"]).drop("group").mapInArrow(_best(k), "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

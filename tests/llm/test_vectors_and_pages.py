@@ -67,6 +67,15 @@ def test_search_matches_all_products(spark, vectors):
         assert found[q] == [(i, scores[i]) for i in sorted(set(range(300)) - {q}, key=lambda i: (-scores[i], i))[:5]]
 
 
+def test_queries_are_not_broadcast(spark):
+    """Each group of vectors gets a copy of the queries, together too much for one process."""
+    table = spark.range(200).selectExpr("id AS vec_id", "array(id * 1000.0D, -1.0D) AS embedding")  # beyond 16 bits
+    found = top_inner_products(table.where("vec_id = 50"), table, k=2)
+    assert [(r.vec_id, r.score) for r in found.orderBy("rank").collect()] == [(i, 256 * 256 * (i * 50 * 1000**2 + 1)) for i in (199, 198)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
+
+
 def test_vectors_of_an_empty_table(spark):
     table = spark.createDataFrame([], VECTORS)
     assert near_vectors(table).count() == 0 and top_inner_products(table, table).count() == 0
