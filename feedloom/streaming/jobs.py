@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +15,7 @@ from feedloom.plans import engagement
 from feedloom.plans import sql_parts as S
 from feedloom.plans.quality import DEDUP_EVENTS_SQL, EVENT_COLUMNS
 from feedloom.session import checkpoint_root
+from feedloom.sources.storage import matching
 from feedloom.streaming.io import partition_upsert, run_available, stream_table, table_exists
 
 TS = "EVENT_CAPTURED_DT"
@@ -153,25 +157,43 @@ def suppression_upsert(spark: SparkSession, folder: str, out: str, layout: FeedL
     return engagement.suppression_list(table)
 
 
+def _batches(spark: SparkSession, table: str) -> dict[int, str]:
+    """The folder of each micro-batch whose rows are complete in an append-only table."""
+    done = [re.search(r"/batch=(\d+)/run=(\w+)/_SUCCESS$", path) for path in matching(spark, f"{table}/batch=*/run=*/_SUCCESS")]
+    return {int(found[1]): f"{table}/batch={found[1]}/run={found[2]}" for found in done}
+
+
 def event_dedup(spark: SparkSession, folder: str, out: str, within: str = "6 days",
                 layout: FeedLayout = DEFAULT_LAYOUT, max_files: int | None = None) -> DataFrame:
     """Pass each distinct send or event line on once, to an append-only parquet table.
 
-    Copies are equal in feed and every event column (NULL equal to NULL). The state of an
-    event is kept for ``within`` of arrival time (the micro-batch time), so copies arriving
-    up to that far apart are dropped, while a first copy is never dropped as late however
-    old its capture time. The file sink's commit log makes a restart emit nothing twice.
+    Copies are equal in feed and every event column (NULL equal to NULL). A micro-batch is
+    compared with the events that were passed on ``within`` this time before it arrived, so
+    copies arriving up to that far apart are dropped, while a first copy is never dropped as
+    late however old its capture time. Each micro-batch has a folder that counts once it is
+    complete, so a restart emits nothing twice. No state is kept besides the table.
     """
     checkpoint_root(spark)
+    table, columns = f"{out}/table", ["feed", *EVENT_COLUMNS]
     lines = _lines(spark, folder, ["sends", "engagements"], EVENT_COLUMNS, layout, max_files)
-    ev = (lines.where(F.col("feed").isNotNull())
-          .withColumn("RIID", F.col("RIID").cast("bigint"))
-          .withColumn("_arrived", F.current_timestamp())
-          .withWatermark("_arrived", within))
-    distinct = ev.dropDuplicatesWithinWatermark(["feed", *EVENT_COLUMNS]).select("feed", *EVENT_COLUMNS)
-    run_available(distinct.writeStream.outputMode("append").format("parquet").option("path", f"{out}/table"),
-                  f"{out}/checkpoint")
-    return spark.read.parquet(f"{out}/table")
+    arriving = (lines.where(F.col("feed").isNotNull()).withColumn("RIID", F.col("RIID").cast("bigint"))
+                .select(*columns, F.current_timestamp().alias("arrived")))
+
+    def append(batch: DataFrame, number: int) -> None:
+        session, done = batch.sparkSession, _batches(batch.sparkSession, table)
+        first = None if number in done else batch.select("arrived").first()
+        if first is None:
+            return
+        rows = batch.withColumn("known", F.lit(False))
+        if done:
+            recent = F.col("arrived") >= F.lit(first["arrived"]) - F.expr(f"INTERVAL {within}")
+            rows = rows.unionByName(session.read.parquet(*done.values()).where(recent).withColumn("known", F.lit(True)))
+        new = rows.groupBy(*columns).agg(F.max("arrived").alias("arrived"), F.max("known").alias("known")).where("not known")
+        new.drop("known").write.parquet(f"{table}/batch={number}/run={uuid.uuid4().hex}")
+
+    run_available(arriving.writeStream.foreachBatch(append), f"{out}/checkpoint")
+    done = _batches(spark, table)
+    return spark.read.parquet(*done.values()).select(*columns) if done else spark.createDataFrame([], arriving.schema).select(*columns)
 
 
 def followup_audience(spark: SparkSession, folder: str, out: str, layout: FeedLayout = DEFAULT_LAYOUT,

@@ -44,6 +44,20 @@ def test_event_dedup_stream_restart(spark, sf0001, tmp_path):
     assert again.count() == first.count()
 
 
+def test_event_dedup_compares_with_its_table_and_keeps_no_state(spark, sf0001, tmp_path):
+    landing, out = str(tmp_path / "in"), str(tmp_path / "out")
+    _copy_tables(sf0001, landing, ["sends", "engagements"])
+    first = streaming.event_dedup(spark, landing, out)
+    assert not os.path.exists(os.path.join(out, "checkpoint", "state"))
+    before = Counter(rows_of_spark(first))
+    shutil.copytree(os.path.join(out, "table", "batch=0"), os.path.join(out, "table", "batch=1"))   # a run that was stopped while it wrote
+    for path in (tmp_path / "out" / "table" / "batch=1").glob("run=*/_SUCCESS"):
+        path.unlink()
+    shutil.copy(os.path.join(landing, "sends.parquet"), os.path.join(landing, "sends-again.parquet"))
+    again = streaming.event_dedup(spark, landing, out)
+    assert os.path.exists(os.path.join(out, "checkpoint", "commits", "1")) and Counter(rows_of_spark(again)) == before
+
+
 def test_hourly_and_arrivals(spark, sf0001, tmp_path):
     landing = str(tmp_path / "in")
     _copy_tables(sf0001, landing, ["sends", "engagements", "feed_files"])
