@@ -44,8 +44,10 @@ def merge_event_days(t: FeedTables, store: PartitionStore, days: list[date] | No
     task slot.
     """
     lines = event_lines(t if days is None else t.for_days(days)).where("dt is not null")
-    daily = lines.groupBy("feed", "dt", *EVENT_COLUMNS).agg(F.count("*").alias("copies")).withColumn("event", F.xxhash64("feed", *EVENT_COLUMNS))
     bucketed = {"daily": store.buckets("daily") or (buckets or task_slots(t.spark), "event")}
+    # dealt as the buckets are, so lines are shuffled once for counting and writing
+    dealt = lines.withColumn("event", F.xxhash64("feed", *EVENT_COLUMNS)).repartition(*bucketed["daily"])
+    daily = dealt.groupBy("feed", "dt", *EVENT_COLUMNS, "event").agg(F.count("*").alias("copies"))
     if days is None:
         store.replace({"daily": daily}, ["dt"], lambda part: True, bucketed)
         parts = None

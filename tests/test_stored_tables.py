@@ -86,6 +86,19 @@ def test_days_merge_in_any_order_without_moving_history(spark, events, tmp_path,
     assert _rows(event_table.merge_event_days(fewer, store, [day(1)])) == _rows(quality.dedup_events(fewer))
 
 
+def test_merged_lines_are_shuffled_once(spark, events, tmp_path, monkeypatch):
+    plans, write = [], PartitionStore._write
+
+    def look(self, rows, folder, keys, bucketed):
+        if bucketed:
+            plans.append(rows.repartition(*bucketed)._jdf.queryExecution().executedPlan().toString())
+        write(self, rows, folder, keys, bucketed)
+
+    monkeypatch.setattr(PartitionStore, "_write", look)
+    event_table.merge_event_days(events, PartitionStore(spark, str(tmp_path / "e")), buckets=3)
+    assert [plan.count("Exchange hashpartitioning(event") for plan in plans] == [1] and "hashpartitioning(feed" not in plans[0]
+
+
 def test_a_stopped_merge_is_completed_by_the_next(spark, events, tmp_path, monkeypatch):
     store, day = PartitionStore(spark, str(tmp_path / "e")), lambda d: dt.date(2025, 5, d)
     event_table.merge_event_days(events, store)
