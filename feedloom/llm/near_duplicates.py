@@ -32,7 +32,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.llm.text import mixed, window_hashes, word_hashes
+from feedloom.llm.text import in_slices, mixed, window_hashes, word_hashes
 from feedloom.operators.graph import contracted, linked_components
 from feedloom.session import checkpoint_root
 
@@ -138,7 +138,7 @@ def _sketched(size: int):
     schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("node", pa.int64()), ("bands", pa.list_(pa.int64()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             counts, nodes, bands = [], [], []
             for text in batch.column(1):
                 shingles = shingle_set(text.as_py(), size)
@@ -153,7 +153,7 @@ def _sketched(size: int):
 def _sets(size: int):
     """Each node's sketch and set; rows that only share the doc_id of a node's text are left out."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             found = [shingle_set(text.as_py(), size) for text in batch.column(1)]
             same = [_node(shingles) == node.as_py() for shingles, node in zip(found, batch.column(0))]
             sets = pa.array([registers(s).tobytes() + s.tobytes() if len(s) else b"" for s in found], pa.binary())

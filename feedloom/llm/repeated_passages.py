@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.llm.text import window_hashes, word_hashes
+from feedloom.llm.text import in_slices, window_hashes, word_hashes
 from feedloom.session import checkpoint_root
 
 PERIOD = 31
@@ -60,7 +60,7 @@ def _rows(row_ids, values: list[np.ndarray], *more: list[np.ndarray], names: lis
 
 def _emit_anchors(window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             found = [_distinct_anchors(word_hashes(text.as_py()), window) for text in batch.column("words")]
             yield _rows([batch.column("row"), batch.column("doc_id")], found, names=["row", "doc_id", "anchor"])
 
@@ -71,7 +71,7 @@ def _emit_windows(window: int, use: int):
     """Hashes of the windows around those anchors of each text that have the bit ``use``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             found, starts = [], []
             for text, shared in zip(batch.column("words"), batch.column("anchors")):
                 words = word_hashes(text.as_py())
@@ -91,7 +91,7 @@ def _emit_windows(window: int, use: int):
 
 def _clean(window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             counts, removed, kept = [], [], []
             for text, starts in zip(batch.column("words"), batch.column("starts")):
                 words = (text.as_py() or b"").split()

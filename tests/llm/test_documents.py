@@ -6,6 +6,7 @@ import zlib
 from array import array
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -258,3 +259,12 @@ def test_copies_of_texts_and_of_their_parts(spark):
         seen.update(windows)
     docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id long, text string")
     assert {r.doc_id: r.n_removed for r in without_repeated_passages(docs).collect()} == expected
+
+
+def test_anchors_of_many_texts_come_in_short_batches():
+    """They take up to as much memory as the texts."""
+    from feedloom.llm.repeated_passages import _emit_anchors
+
+    texts = pa.record_batch({"row": pa.array(range(1000)), "doc_id": pa.array(range(1000)), "words": pa.array([b"%d " % i * 60 for i in range(1000)])})
+    found = [batch.column("doc_id").to_pylist() for batch in _emit_anchors(50)(iter([texts]))]
+    assert {i for ids in found for i in ids} == set(range(1000)) and max(len(set(ids)) for ids in found) <= 256
