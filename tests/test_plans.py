@@ -59,3 +59,14 @@ def test_dedup_collapses_copies_before_the_exchange(t, capsys):
     plan = _plan(quality.dedup_events(t), capsys)
     exchange = plan.index("Exchange hashpartitioning")
     assert "partial_min" in plan[exchange:] and "partial_count" in plan[exchange:]
+
+
+def test_dedup_partitions_grow_in_number_with_the_lines(t, capsys, monkeypatch):
+    """A task remembers the events of one partition, however large the scanned files are."""
+    from feedloom.plans import quality
+
+    monkeypatch.setattr(quality, "LINES_PER_TASK", 500)
+    wanted = (t.sends.count() + t.engagements.count()) // 500 + 1
+    for report in (quality.dedup_events, quality.duplicate_event_report):
+        below_count = rf"partial_count\(1\)\]\)\n[ :]*\+- Exchange hashpartitioning\([^\n]*, {wanted}\), REPARTITION_BY_NUM"
+        assert re.search(below_count, _plan(report(t), capsys))
