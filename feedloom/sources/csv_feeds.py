@@ -140,7 +140,8 @@ def _read_group(spark: SparkSession, uris: list[str], header: str, keep: list[st
     names = header.split(",")
     schema = ", ".join(f"`{n}` string" for n in names)
     df = spark.read.options(**CSV_READ).schema(schema).csv(uris)
-    key = F.regexp_replace(F.col("_metadata.file_path"), "^file:(//)?", "")
+    path = F.col("_metadata.file_path")  # on every line, so it is cut without a pattern
+    key = F.when(path.startswith("file://"), path.substr(8, 1 << 20)).when(path.startswith("file:"), path.substr(6, 1 << 20)).otherwise(path)
     source = F.when(key.startswith(root_parent), key.substr(len(root_parent) + 1, 1 << 20)).otherwise(key)
     return df.select(source.alias("source_file"),
                      *[F.col(f"`{c}`") if c in names else F.lit(None).cast("string").alias(c) for c in keep])

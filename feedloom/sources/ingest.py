@@ -57,7 +57,9 @@ def ingest_landing(spark: SparkSession, root: str, out: str, days: list | None =
     tables, probe = read_feed_tables(spark, root, layout=layout, days=days, verify=verify, line_numbers=True)
     listing = tables.feed_files.withColumn("status", F.when(F.col("status") == "missing", "empty")
                                            .when((F.col("status") == "ok") & ~has_column(F.col("header"), "CAMPAIGN_ID"), "missing_column").otherwise(F.col("status")))
-    frames = {name: getattr(tables, name).withColumn("file_day", day_of(F.col("source_file"), layout)) for name in LINE_TABLES}
+    # one row per file, parsed there and not on every line; their paths pass through the driver anyway
+    file_days = F.broadcast(listing.select(F.col("path").alias("source_file"), day_of(F.col("path"), layout).alias("file_day")))
+    frames = {name: getattr(tables, name).join(file_days, "source_file", "left") for name in LINE_TABLES}
     frames["feed_files"] = listing.withColumn("file_day", day_of(F.col("path"), layout))
     stale = None if days is None else {f"file_day={day}" for day in days}
     PartitionStore(spark, out).replace(frames, ["file_day"], lambda part: stale is None or part in stale)

@@ -232,3 +232,10 @@ def test_every_sent_file_and_report_day_gets_a_file(spark, landing, tmp_path):
     incremental.publish_daily_reports(t, str(tmp_path / "published"))
     with gzip.open(tmp_path / "published/2019/10/16" / ("20191016" + incremental.REPORT_SUFFIX), "rt") as f:
         assert f.read().startswith("dt,CAMPAIGN_ID,sent,") and not f.readline()
+
+
+def test_file_keys_are_not_matched_with_a_pattern_on_every_line(spark, landing):
+    t, _ = read_feed_tables(spark, landing, line_numbers=True)
+    for table in t.line_tables():
+        assert "regexp" not in table._jdf.queryExecution().optimizedPlan().toString()
+    assert {r[0] for r in t.sends.select("source_file").distinct().collect()} == {_key("sent"), _key("sent", tag="_2")}
